@@ -292,3 +292,316 @@ SQL_BY_QUERY = {
     "twr_by_period": TWR_BY_PERIOD_SQL,
     "forward_filled_prices": FORWARD_FILLED_PRICES_SQL,
 }
+
+
+def _on_orders(body: str) -> str:
+    return _with(*_CHAIN) + "\n" + body.strip("\n")
+
+
+_DIMS = ("role", "sector", "currency", "platforms", "region")
+
+ALLOCATION_BY_DIMENSION_SQL = _on_orders(
+    """
+, dims AS ("""
+    + "\n  UNION ALL\n".join(
+        f"  SELECT portfolio_id, '{d}' AS dimension, coalesce({d}, 'Unassigned') AS grp, mv, weight_pct FROM orders"
+        for d in _DIMS
+    )
+    + """),
+g AS (
+  SELECT portfolio_id, dimension, grp, sum(mv) AS mv, sum(weight_pct) AS weight_pct,
+         count(*) AS positions
+  FROM dims GROUP BY portfolio_id, dimension, grp
+  UNION ALL
+  SELECT t.portfolio_id, d.dimension, 'Cash', t.cash,
+         CASE WHEN t.total <> 0 THEN t.cash / t.total * 100 ELSE 0.0 END, 1
+  FROM totals t CROSS JOIN (VALUES """
+    + ", ".join(f"('{d}')" for d in _DIMS)
+    + """) d(dimension)
+  WHERE t.cash > 0)
+SELECT portfolio_id, dimension, grp, mv, weight_pct, positions,
+  row_number() OVER (PARTITION BY portfolio_id, dimension ORDER BY mv DESC, grp) AS rank
+FROM g"""
+).replace("\n, dims AS", ",\ndims AS")
+
+HOLDINGS_ALLOCATION_SQL = _on_orders(
+    """
+, h AS (SELECT portfolio_id, CASE WHEN weight_pct >= 1 THEN ticker END AS t, mv, weight_pct
+        FROM orders),
+g AS (
+  SELECT portfolio_id, coalesce(t, 'Other (' || count(*) || ')') AS grp,
+         sum(mv) AS mv, sum(weight_pct) AS weight_pct
+  FROM h GROUP BY portfolio_id, t
+  UNION ALL
+  SELECT portfolio_id, 'Cash', cash, CASE WHEN total <> 0 THEN cash / total * 100 ELSE 0.0 END
+  FROM totals WHERE cash > 0)
+SELECT portfolio_id, grp, mv, weight_pct,
+  row_number() OVER (PARTITION BY portfolio_id ORDER BY mv DESC, grp) AS rank
+FROM g"""
+).replace("\n, h AS", ",\nh AS")
+
+ALLOCATION_HIERARCHY_SQL = _on_orders(
+    """
+, leaves AS (
+  SELECT o.portfolio_id, coalesce(o.role, 'Unassigned') AS role, o.ticker, o.mv, o.pnl_pct,
+         o.denominator FROM orders o),
+roles AS (
+  SELECT portfolio_id, role, sum(mv) AS mv,
+    CASE WHEN sum(mv) <> 0 THEN sum(mv * pnl_pct) / sum(mv) END AS pnl_pct
+  FROM leaves GROUP BY portfolio_id, role
+  UNION ALL
+  SELECT portfolio_id, 'Cash', cash, 0.0 FROM totals WHERE cash > 0),
+nodes AS (
+  SELECT portfolio_id, 1 AS level, role, NULL AS ticker, mv, pnl_pct,
+    sum(mv) OVER (PARTITION BY portfolio_id) AS parent FROM roles
+  UNION ALL
+  SELECT portfolio_id, 2, role, ticker, mv, pnl_pct,
+    sum(mv) OVER (PARTITION BY portfolio_id, role) FROM leaves)
+SELECT n.portfolio_id, n.level, n.role, n.ticker, n.mv,
+  CASE WHEN t.total > 0 THEN n.mv / t.total * 100 ELSE 0.0 END AS weight_pct,
+  CASE WHEN n.parent <> 0 THEN n.mv / n.parent * 100 END AS parent_pct,
+  n.pnl_pct
+FROM nodes n JOIN totals t USING (portfolio_id)"""
+).replace("\n, leaves AS", ",\nleaves AS")
+
+BUCKETS_CTE = """
+b0 AS (
+  SELECT portfolio_id, coalesce(role, 'Unassigned') AS bucket, sum(mv) AS mv,
+    sum(weight_pct) AS current_pct, coalesce(sum(target_pct), 0.0) AS targets_pct,
+    count(*) AS positions
+  FROM orders GROUP BY portfolio_id, coalesce(role, 'Unassigned')
+  UNION ALL
+  SELECT portfolio_id, 'Cash', cash, CASE WHEN total > 0 THEN cash / total * 100 ELSE 0.0 END,
+    NULL, 1 FROM totals),
+buckets AS (
+  SELECT b.portfolio_id, b.bucket, b.mv, b.current_pct, b.targets_pct, b.positions,
+    s.strategic_pct,
+    b.current_pct - s.strategic_pct AS gap_pct,
+    (b.current_pct - s.strategic_pct) / 100 * t.total AS gap,
+    s.strategic_pct - b.targets_pct AS dry_powder_pct,
+    (s.strategic_pct - b.targets_pct) / 100 * t.total AS dry_powder
+  FROM b0 b JOIN totals t USING (portfolio_id)
+  LEFT JOIN bucket_targets s ON s.bucket = b.bucket)"""
+
+BUCKET_ROLLUP_SQL = _with(*_CHAIN, BUCKETS_CTE) + "\nSELECT * FROM buckets"
+
+TOTAL_DRY_POWDER_SQL = _with(*_CHAIN, BUCKETS_CTE) + """
+SELECT t.portfolio_id, amount, amount > 1000 AS flagged FROM (
+  SELECT t.portfolio_id,
+    coalesce(sum(CASE WHEN b.dry_powder > 0 THEN b.dry_powder ELSE 0.0 END)
+             FILTER (WHERE b.bucket IN ('Core', 'Growth', 'Tactical')), 0.0) AS amount
+  FROM totals t LEFT JOIN buckets b USING (portfolio_id) GROUP BY t.portfolio_id) t"""
+
+THEME_CONCENTRATION_SQL = _on_orders(
+    """
+SELECT portfolio_id, theme, mv, weight_pct, positions,
+  row_number() OVER (PARTITION BY portfolio_id ORDER BY mv DESC, theme) AS rank
+FROM (SELECT portfolio_id, coalesce(sector, 'Unassigned') AS theme, sum(mv) AS mv,
+        sum(weight_pct) AS weight_pct, count(*) AS positions
+      FROM orders GROUP BY portfolio_id, coalesce(sector, 'Unassigned'))"""
+)
+
+RANKED_CTE = """
+ranked AS (SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY mv DESC, ticker) AS rn
+           FROM orders)"""
+
+RISK_STATUS_SQL = _with(*_CHAIN, RANKED_CTE) + """
+SELECT portfolio_id, top3_pct, cash_pct, invested_pct, positions,
+  CASE WHEN top3_pct > 45 OR cash_pct < 5 THEN 'ELEVATED'
+       WHEN top3_pct > 35 OR cash_pct < 8 THEN 'WATCH' ELSE 'NORMAL' END AS status
+FROM (
+  SELECT t.portfolio_id,
+    CASE WHEN t.total <> 0 THEN coalesce(p.top3, 0.0) / t.total * 100 ELSE 0.0 END AS top3_pct,
+    CASE WHEN t.total <> 0 THEN t.cash / t.total * 100 ELSE 0.0 END AS cash_pct,
+    CASE WHEN t.total <> 0 THEN t.equity / t.total * 100 ELSE 0.0 END AS invested_pct,
+    coalesce(p.n, 0) AS positions
+  FROM totals t LEFT JOIN (
+    SELECT portfolio_id, sum(mv) FILTER (WHERE rn <= 3) AS top3, count(*) AS n
+    FROM ranked GROUP BY portfolio_id) p USING (portfolio_id))"""
+
+TOP_POSITIONS_SQL = _with(*_CHAIN, RANKED_CTE) + """
+SELECT portfolio_id, rn AS rank, ticker, mv, weight_pct,
+  sum(mv) OVER (PARTITION BY portfolio_id) AS top_mv,
+  CASE WHEN denominator > 0 THEN sum(mv) OVER (PARTITION BY portfolio_id) / denominator * 100
+       ELSE 0.0 END AS top_pct
+FROM ranked WHERE rn <= 10"""
+
+LARGEST_POSITION_SQL = _with(*_CHAIN, RANKED_CTE) + """
+SELECT r.portfolio_id, r.ticker, r.mv, r.mv / t.total * 100 AS pct_of_total
+FROM ranked r JOIN totals t USING (portfolio_id) WHERE r.rn = 1 AND t.total <> 0"""
+
+RISK_EXPOSURES_SQL = _on_orders(
+    """
+, ex AS (
+  SELECT portfolio_id, 'high_beta' AS exposure, mv, denominator, ticker, coalesce(high_beta, false) AS hit FROM orders
+  UNION ALL SELECT portfolio_id, 'JPY', mv, denominator, ticker, coalesce(currency = 'JPY', false) FROM orders
+  UNION ALL SELECT portfolio_id, 'USD', mv, denominator, ticker, coalesce(currency = 'USD', false) FROM orders)
+SELECT portfolio_id, exposure, mv, CASE WHEN den > 0 THEN mv / den * 100 ELSE 0.0 END AS pct, n,
+  tickers
+FROM (
+  SELECT portfolio_id, exposure, coalesce(sum(mv) FILTER (WHERE hit), 0.0) AS mv,
+    max(denominator) AS den, count(*) FILTER (WHERE hit) AS n,
+    coalesce(array_to_string(list_sort(list(ticker) FILTER (WHERE hit)), ', '), '') AS tickers
+  FROM ex GROUP BY portfolio_id, exposure)"""
+).replace("\n, ex AS", ",\nex AS")
+
+CONCENTRATION_HHI_SQL = _on_orders(
+    """
+SELECT portfolio_id, hhi, 1 / hhi AS effective_n,
+  CASE WHEN hhi < 0.10 THEN 'DIVERSIFIED' WHEN hhi < 0.18 THEN 'MODERATE'
+       ELSE 'CONCENTRATED' END AS state
+FROM (SELECT p.portfolio_id, sum((p.mv / t.equity) * (p.mv / t.equity)) AS hhi
+      FROM positions p JOIN totals t USING (portfolio_id) WHERE t.equity > 0
+      GROUP BY p.portfolio_id)"""
+)
+
+DAY_PNL_SQL = _on_orders(
+    """
+SELECT p.portfolio_id, sum(p.day_pct / 100 * p.mv) AS day_pnl
+FROM positions p JOIN totals t USING (portfolio_id) WHERE t.equity > 0
+GROUP BY p.portfolio_id"""
+)
+
+DAILY_MOVERS_SQL = _on_orders(
+    """
+, moved AS (SELECT * FROM positions WHERE portfolio_id IN
+            (SELECT portfolio_id FROM positions WHERE day_pct <> 0))
+SELECT portfolio_id, 'top' AS side, rank, ticker, day_pct FROM (
+  SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY day_pct DESC, ticker) AS rank
+  FROM moved) WHERE rank <= 3
+UNION ALL
+SELECT portfolio_id, 'bottom', rank, ticker, day_pct FROM (
+  SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY day_pct ASC, ticker) AS rank
+  FROM moved) WHERE rank <= 3"""
+).replace("\n, moved AS", ",\nmoved AS")
+
+DQ_MISSING_FIELDS_SQL = _on_orders(
+    """
+SELECT portfolio_id, 'no_price' AS "check", ticker FROM positions WHERE price_missing
+UNION ALL SELECT portfolio_id, 'no_target', ticker FROM positions WHERE target_weight IS NULL
+UNION ALL SELECT portfolio_id, 'no_sector', ticker FROM positions WHERE sector IS NULL
+UNION ALL SELECT portfolio_id, 'no_role', ticker FROM positions WHERE role IS NULL"""
+)
+
+DQ_DUPLICATE_LOTS_SQL = _with(LOTS_CTE) + """
+SELECT portfolio_id, ticker, platform, count(*) AS n FROM lots
+WHERE row_kind = 'security' AND platform IS NOT NULL
+GROUP BY portfolio_id, ticker, platform HAVING count(*) > 1"""
+
+DQ_RECONCILIATION_SQL = _on_orders(
+    """
+SELECT portfolio_id, parts, total, parts - total AS diff, abs(parts - total) < 1 AS ok FROM (
+  SELECT t.portfolio_id, coalesce(sum(p.mv), 0.0) + t.cash AS parts, t.total
+  FROM totals t LEFT JOIN positions p USING (portfolio_id)
+  GROUP BY t.portfolio_id, t.cash, t.total)"""
+)
+
+DQ_TARGET_BUDGET_SQL = _on_orders(
+    """
+SELECT portfolio_id, target_sum, strategic_sum, strategic_sum - target_sum AS unallocated FROM (
+  SELECT t.portfolio_id, coalesce(sum(coalesce(p.target_weight, 0.0) * 100), 0.0) AS target_sum,
+    (SELECT coalesce(sum(strategic_pct), 0.0) FROM bucket_targets WHERE bucket <> 'Cash')
+      AS strategic_sum
+  FROM totals t LEFT JOIN positions p USING (portfolio_id) GROUP BY t.portfolio_id)"""
+)
+
+EXPORT_REPORT_SQL = _on_orders(
+    """
+, body AS (
+  SELECT portfolio_id, 0 AS section, ticker, role, sector, currency, platforms, shares,
+    avg_cost_native, price, cost, mv, pnl, pnl_pct, weight_pct, target_pct, drift_pct, rebalance
+  FROM orders
+  UNION ALL
+  SELECT portfolio_id, 1, 'Cash', NULL, NULL, NULL, NULL, NULL, NULL, NULL, cash, cash, NULL,
+    NULL, NULL, NULL, NULL, NULL FROM totals
+  UNION ALL
+  SELECT t.portfolio_id, 2, 'TOTAL', NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+    coalesce((SELECT sum(o.cost) FROM orders o WHERE o.portfolio_id = t.portfolio_id), 0.0) + t.cash,
+    t.total, t.lifetime_pnl, NULL, NULL, NULL, NULL, NULL FROM totals t)
+SELECT portfolio_id,
+  row_number() OVER (PARTITION BY portfolio_id ORDER BY section, mv DESC, ticker) AS line_no,
+  ticker, role, sector, currency, platforms, shares, avg_cost_native, price, cost, mv, pnl,
+  pnl_pct, weight_pct, target_pct, drift_pct, rebalance
+FROM body"""
+).replace("\n, body AS", ",\nbody AS")
+
+FILLED_CTE = f"""
+fpc AS (SELECT DISTINCT symbol, price_date, close FROM prices
+        WHERE close IS NOT NULL AND price_date BETWEEN DATE '2024-06-30' AND {AS_OF}),
+fcal AS (SELECT DISTINCT price_date FROM fpc),
+ffirst AS (SELECT symbol, min(price_date) AS d0 FROM fpc GROUP BY symbol),
+filled AS (
+  SELECT f.symbol, c.price_date,
+    (SELECT arg_max(p.close, p.price_date) FROM fpc p
+     WHERE p.symbol = f.symbol AND p.price_date <= c.price_date) AS close
+  FROM ffirst f JOIN fcal c ON c.price_date >= f.d0),
+inst AS (SELECT DISTINCT ticker, coalesce(currency, 'AUD') AS currency FROM positions),
+base_series AS (
+  SELECT i.ticker, i.currency, f.price_date,
+    CASE WHEN i.currency = 'AUD'
+           OR NOT EXISTS (SELECT 1 FROM filled h WHERE h.symbol = 'AUD' || i.currency || '=X')
+         THEN f.close ELSE f.close / x.close END AS close_base
+  FROM inst i JOIN filled f ON f.symbol = i.ticker
+  LEFT JOIN filled x ON x.symbol = 'AUD' || i.currency || '=X' AND x.price_date = f.price_date
+  WHERE i.currency = 'AUD'
+     OR NOT EXISTS (SELECT 1 FROM filled h WHERE h.symbol = 'AUD' || i.currency || '=X')
+     OR (x.close IS NOT NULL AND x.close <> 0)),
+pstarts AS (SELECT * FROM (VALUES ('WTD', DATE '2025-06-30'), ('MTD', DATE '2025-06-01'),
+  ('QTD', DATE '2025-04-01'), ('YTD', DATE '2025-01-01'), ('1Y', DATE '2024-06-30')) v(period, start)),
+inst_returns AS (
+  SELECT ticker, currency, period,
+    CASE WHEN base > 0 THEN (last / base - 1) * 100 ELSE 0.0 END AS return_pct
+  FROM (
+    SELECT s.ticker, s.currency, p.period,
+      coalesce(arg_max(s.close_base, s.price_date) FILTER (WHERE s.price_date < p.start),
+               arg_min(s.close_base, s.price_date)) AS base,
+      arg_max(s.close_base, s.price_date) AS last
+    FROM base_series s CROSS JOIN pstarts p GROUP BY s.ticker, s.currency, p.period)),
+returns AS (
+  SELECT p.portfolio_id, p.ticker, r.period, r.return_pct
+  FROM positions p JOIN inst_returns r
+    ON r.ticker = p.ticker AND r.currency = coalesce(p.currency, 'AUD'))"""
+
+PRICES_IN_BASE_SERIES_SQL = _with(*_CHAIN, FILLED_CTE) + "\nSELECT * FROM base_series"
+
+POSITION_RETURNS_SQL = _with(*_CHAIN, FILLED_CTE) + "\nSELECT * FROM returns"
+
+PRICE_PULSE_SQL = _with(*_CHAIN, FILLED_CTE) + """
+SELECT portfolio_id, period,
+  CASE WHEN sw > 0.5 THEN swr / sw END AS pulse_pct, sw * 100 AS coverage_pct
+FROM (
+  SELECT p.portfolio_id, s.period,
+    coalesce(sum(p.mv / t.equity) FILTER (WHERE r.return_pct IS NOT NULL), 0.0) AS sw,
+    sum(p.mv / t.equity * r.return_pct) AS swr
+  FROM positions p JOIN totals t USING (portfolio_id)
+  CROSS JOIN pstarts s
+  LEFT JOIN returns r ON r.portfolio_id = p.portfolio_id AND r.ticker = p.ticker
+    AND r.period = s.period
+  WHERE t.equity <> 0
+  GROUP BY p.portfolio_id, s.period)"""
+
+SQL_BY_QUERY.update(
+    {
+        "allocation_by_dimension": ALLOCATION_BY_DIMENSION_SQL,
+        "holdings_allocation": HOLDINGS_ALLOCATION_SQL,
+        "allocation_hierarchy": ALLOCATION_HIERARCHY_SQL,
+        "bucket_rollup": BUCKET_ROLLUP_SQL,
+        "total_dry_powder": TOTAL_DRY_POWDER_SQL,
+        "theme_concentration": THEME_CONCENTRATION_SQL,
+        "risk_status": RISK_STATUS_SQL,
+        "top_positions": TOP_POSITIONS_SQL,
+        "largest_position": LARGEST_POSITION_SQL,
+        "risk_exposures": RISK_EXPOSURES_SQL,
+        "concentration_hhi": CONCENTRATION_HHI_SQL,
+        "day_pnl": DAY_PNL_SQL,
+        "daily_movers": DAILY_MOVERS_SQL,
+        "dq_missing_fields": DQ_MISSING_FIELDS_SQL,
+        "dq_duplicate_lots": DQ_DUPLICATE_LOTS_SQL,
+        "dq_reconciliation": DQ_RECONCILIATION_SQL,
+        "dq_target_budget": DQ_TARGET_BUDGET_SQL,
+        "export_report": EXPORT_REPORT_SQL,
+        "prices_in_base_series": PRICES_IN_BASE_SERIES_SQL,
+        "position_returns": POSITION_RETURNS_SQL,
+        "price_pulse": PRICE_PULSE_SQL,
+    }
+)

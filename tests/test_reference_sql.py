@@ -21,6 +21,27 @@ KEY_LEN = {
     "ledger_flows": 2,
     "twr_by_period": 2,
     "forward_filled_prices": 2,
+    "allocation_by_dimension": 3,
+    "holdings_allocation": 2,
+    "allocation_hierarchy": 4,
+    "bucket_rollup": 2,
+    "total_dry_powder": 1,
+    "theme_concentration": 2,
+    "risk_status": 1,
+    "top_positions": 2,
+    "largest_position": 1,
+    "risk_exposures": 2,
+    "concentration_hhi": 1,
+    "day_pnl": 1,
+    "daily_movers": 3,
+    "dq_missing_fields": 3,
+    "dq_duplicate_lots": 3,
+    "dq_reconciliation": 1,
+    "dq_target_budget": 1,
+    "export_report": 2,
+    "prices_in_base_series": 3,
+    "position_returns": 3,
+    "price_pulse": 2,
 }
 
 
