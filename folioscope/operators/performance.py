@@ -110,58 +110,72 @@ def reporting_periods(series: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     return first.select("portfolio_id", F.inline(rows))
 
 
-def _chain(baselines: DataFrame, series: DataFrame, flows: DataFrame, keys) -> DataFrame:
-    """Chain growth over the steps after each baseline.
+def _steps(series: DataFrame) -> DataFrame:
+    """Series rows with their growth factor (null on the first row) and first date."""
+    w = Window.partitionBy("portfolio_id").orderBy("step")
+    prev_cap = F.lag("capital").over(w)
+    denom = F.lag("total_value").over(w) + F.col("capital") - prev_cap
+    return series.select(
+        "portfolio_id",
+        "step",
+        "snap_date",
+        F.when(denom > 0, F.col("total_value") / denom).alias("growth"),
+        F.min("snap_date").over(Window.partitionBy("portfolio_id")).alias("_first"),
+    )
 
-    ``baselines`` holds ``keys`` and ``start``. The baseline is the last row
-    on or before start, else the first row. Returns keys, twr_pct, base_date.
+
+def _chain(rows: DataFrame, keys) -> DataFrame:
+    """Chain growth after each baseline, in one aggregate per ``keys``.
+
+    ``rows`` are series rows (with growth) tagged with a period ``start``.
+    The baseline is the last row on or before start, else the first row; in
+    both cases the steps after it are exactly the rows dated after start
+    with step >= 2, so no second pass over the series is needed.
     """
-    base = baselines.join(series.select("portfolio_id", "step", "snap_date"), "portfolio_id").groupBy(
-        *keys
-    ).agg(
-        F.coalesce(
-            F.max(F.when(F.col("snap_date") <= F.col("start"), F.col("step"))), F.lit(1)
-        ).alias("base_step"),
+    after = (F.col("snap_date") > F.col("start")) & (F.col("step") >= 2)
+    agg = rows.groupBy(*keys).agg(
         F.count("*").alias("_rows"),
+        F.count_if(after).alias("_steps"),
+        F.count_if(after & F.col("growth").isNull()).alias("_bad"),
+        F.product(F.when(after, F.col("growth"))).alias("_prod"),
+        F.max(F.when(F.col("snap_date") <= F.col("start"), F.col("snap_date"))).alias("_base"),
+        F.min("snap_date").alias("_first"),
     )
-    dates = series.select(
-        "portfolio_id", F.col("step").alias("base_step"), F.col("snap_date").alias("base_date")
-    )
-    base = base.join(dates, ["portfolio_id", "base_step"])
-    steps = base.join(flows.select("portfolio_id", "step", "growth"), "portfolio_id").filter(
-        F.col("step") > F.col("base_step")
-    )
-    chained = steps.groupBy(*keys).agg(
-        F.product("growth").alias("_prod"),
-        F.count("*").alias("_steps"),
-        F.max(F.col("growth").isNull().cast("int")).alias("_bad"),
-    )
-    out = base.join(chained, list(keys), "left")
     ok = (F.col("_rows") >= 2) & (F.col("_steps") > 0) & (F.col("_bad") == 0)
-    return out.select(
+    return agg.select(
         *keys,
         F.when(ok, (F.col("_prod") - 1) * 100).alias("twr_pct"),
-        "base_date",
+        F.coalesce(F.col("_base"), F.col("_first")).alias("base_date"),
     )
 
 
-def twr_from_date(series: DataFrame, flows: DataFrame, start: dt.date) -> DataFrame:
+def twr_from_date(series: DataFrame, start: dt.date) -> DataFrame:
     """Time-weighted return per portfolio from ``start`` to the end of its series."""
-    baselines = series.select("portfolio_id").distinct().withColumn("start", F.lit(start))
-    return _chain(baselines, series, flows, ["portfolio_id"])
+    rows = _steps(series).withColumn("start", F.lit(start))
+    return _chain(rows, ["portfolio_id"])
 
 
-def twr_by_period(
-    periods: DataFrame, series: DataFrame, flows: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> DataFrame:
-    """Time-weighted return for each reporting period, with a late-start flag."""
-    chained = _chain(periods, series, flows, ["portfolio_id", "period"])
-    out = periods.join(chained, ["portfolio_id", "period"], "left")
+def twr_by_period(series: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Time-weighted return for each reporting period, with a late-start flag.
+
+    Each series row is tagged with the six periods (a fixed fan-out), so the
+    whole report is one window pass and one aggregate, both clustered by
+    portfolio.
+    """
+    starts = period_starts(policy.as_of)
+    periods = F.array(
+        *[F.struct(F.lit(p).alias("period"), F.lit(starts[p]).alias("start")) for p in PRICE_PERIODS],
+        F.struct(F.lit(SINCE_START).alias("period"), F.col("_first").alias("start")),
+    )
+    rows = _steps(series).select("portfolio_id", "step", "snap_date", "growth", F.inline(periods))
+    chained = _chain(rows, ["portfolio_id", "period", "start"])
     late = F.when(
         F.col("twr_pct").isNotNull(),
         F.datediff(F.col("base_date"), F.col("start")) > policy.late_start_days,
     )
-    return out.select("portfolio_id", "period", "start", "twr_pct", "base_date", late.alias("late_start"))
+    return chained.select(
+        "portfolio_id", "period", "start", "twr_pct", "base_date", late.alias("late_start")
+    )
 
 
 def instrument_pairs(positions: DataFrame, base_currency: str = "AUD") -> DataFrame:

@@ -310,13 +310,11 @@ def reporting_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def twr_from_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = _series(_run(spark, tables_dir))
-    return perf.twr_from_date(s, perf.ledger_flows(s), TWR_START)
+    return perf.twr_from_date(_series(_run(spark, tables_dir)), TWR_START)
 
 
 def _twr_periods(r: PortfolioRun) -> DataFrame:
-    s = _series(r)
-    return perf.twr_by_period(perf.reporting_periods(s, r.policy), s, perf.ledger_flows(s), r.policy)
+    return perf.twr_by_period(_series(r), r.policy)
 
 
 def twr_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:

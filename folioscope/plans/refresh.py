@@ -92,9 +92,7 @@ def run_daily_refresh(
     )
 
     def performance():
-        series = perf.ledger_with_live(snapshots, totals, policy)
-        flows = perf.ledger_flows(series)
-        twr = perf.twr_by_period(perf.reporting_periods(series, policy), series, flows, policy)
+        twr = perf.twr_by_period(perf.ledger_with_live(snapshots, totals, policy), policy)
         filled = market.forward_filled_prices(run.table("prices"), policy)
         base = perf.prices_in_base(
             filled, perf.instrument_pairs(positions, policy.base_currency), policy.base_currency

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.operators import market, positions as pos, rebalance as reb, valuation as val
@@ -39,11 +40,24 @@ class PortfolioRun:
         tables_dir: str | None = None,
         policy: Policy = DEFAULT_POLICY,
         tables: dict[str, DataFrame] | None = None,
+        persist: bool = True,
     ):
         self.spark = spark
         self.policy = policy
         self._given = dict(tables or {})
         self._tables = Tables(spark, tables_dir) if tables_dir else None
+        self._persist = persist
+        self._orders: dict[str, DataFrame] = {}
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Persist a stage that several reports of the run read.
+
+        Valued lots, positions, totals and orders feed most reports; keeping
+        them (memory, spilling to disk) computes each once per run instead of
+        once per branch of every composite report. Lineage stays intact, so a
+        lost executor's blocks are recomputed.
+        """
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
 
     def table(self, name: str) -> DataFrame:
         if name in self._given:
@@ -125,8 +139,8 @@ class PortfolioRun:
     @cached_property
     def valued_all(self) -> DataFrame:
         """Every current lot with price, rate and money (capital rows unpriced)."""
-        return val.value_all_lots(
-            self.lots, self.quotes_dim, self.pairs, self.fx_fallback, self.policy
+        return self._keep(
+            val.value_all_lots(self.lots, self.quotes_dim, self.pairs, self.fx_fallback, self.policy)
         )
 
     @property
@@ -135,15 +149,20 @@ class PortfolioRun:
 
     @cached_property
     def positions(self) -> DataFrame:
-        return pos.consolidate_positions(self.valued_all, self.high_beta)
+        return self._keep(pos.consolidate_positions(self.valued_all, self.high_beta))
 
     @cached_property
     def totals(self) -> DataFrame:
-        return val.portfolio_totals(self.valued_all)
+        return self._keep(val.portfolio_totals(self.valued_all))
 
     def weights(self, basis: str | None = None) -> DataFrame:
         return pos.position_weights(self.positions, self.totals, basis or self.policy.basis)
 
     def orders(self, basis: str | None = None) -> DataFrame:
         """Weighted positions with drift, orders, action and label."""
-        return reb.rebalance_orders(self.weights(basis), self.pairs, self.fx_fallback, self.policy)
+        basis = basis or self.policy.basis
+        if basis not in self._orders:
+            self._orders[basis] = self._keep(
+                reb.rebalance_orders(self.weights(basis), self.pairs, self.fx_fallback, self.policy)
+            )
+        return self._orders[basis]

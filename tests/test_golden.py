@@ -204,9 +204,7 @@ def test_buckets_and_dry_powder(run):
 
 def test_time_weighted_returns(run):
     series = perf.ledger_with_live(run.snapshots, run.totals, run.policy)
-    flows = perf.ledger_flows(series)
-    periods = perf.reporting_periods(series, run.policy)
-    twr = by(perf.twr_by_period(periods, series, flows, run.policy), "period")
+    twr = by(perf.twr_by_period(series, run.policy), "period")
     want = {
         "WTD": ("2024-05-13", "2024-05-13", 25.0, False),
         "MTD": ("2024-05-01", "2024-05-01", 29.198966, False),

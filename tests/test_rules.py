@@ -169,7 +169,7 @@ def _twr(run):
     s = perf.ledger_with_live(run.snapshots, run.totals, run.policy)
     return {
         r.period: r.twr_pct
-        for r in perf.twr_by_period(perf.reporting_periods(s, run.policy), s, perf.ledger_flows(s), run.policy).collect()
+        for r in perf.twr_by_period(s, run.policy).collect()
     }
 
 
