@@ -605,3 +605,292 @@ SQL_BY_QUERY.update(
         "price_pulse": PRICE_PULSE_SQL,
     }
 )
+
+SYMBOL_UNIVERSE_SQL = _with(LOTS_CTE) + """
+SELECT DISTINCT ticker AS symbol, 'security' AS kind FROM lots WHERE row_kind = 'security'
+UNION
+SELECT DISTINCT 'AUD' || currency || '=X', 'fx' FROM lots
+WHERE row_kind IN ('security', 'cash') AND currency IS NOT NULL AND currency <> 'AUD'"""
+
+PRICE_HISTORY_WINDOW_SQL = _with(LOTS_CTE) + f"""
+SELECT DISTINCT p.symbol, p.price_date, p.close FROM prices p
+WHERE p.close IS NOT NULL AND p.price_date BETWEEN DATE '2024-06-30' AND {AS_OF}
+  AND p.symbol IN (
+    SELECT ticker FROM lots WHERE row_kind = 'security'
+    UNION
+    SELECT 'AUD' || currency || '=X' FROM lots
+    WHERE row_kind = 'security' AND currency IS NOT NULL AND currency <> 'AUD')"""
+
+VALUE_AT_COST_SQL = _with(LOTS_CTE) + """
+SELECT portfolio_id, row_seq, row_kind, ticker, avg_cost AS price, avg_cost * shares AS mv,
+  avg_cost * shares AS cost, 0.0 AS pnl, 0.0 AS day_pct, row_kind = 'security' AS price_missing
+FROM lots WHERE row_kind <> 'capital'"""
+
+CONTRIBUTED_CAPITAL_SQL = _with(*_CHAIN[:6]) + "\nSELECT portfolio_id, capital FROM totals"
+
+POSITION_WEIGHTS_SQL = _on_orders(
+    "SELECT portfolio_id, ticker, basis, denominator, mv, weight_pct FROM weights"
+)
+
+POSITION_NOTES_SQL = _on_orders(
+    """
+SELECT portfolio_id,
+  row_number() OVER (PARTITION BY portfolio_id ORDER BY mv DESC, ticker) AS rank,
+  ticker, role, platforms, shares, avg_cost_native, price, day_pct, currency, mv, pnl, pnl_pct,
+  weight_pct, target_pct, drift_pct, stop_price, stop_dist_pct,
+  CASE WHEN target_pct IS NULL THEN 'SET_TARGET' WHEN stop_dist_pct < 5 THEN 'NEAR_STOP'
+       WHEN rebalance < -1000 THEN 'TRIM' WHEN rebalance > 1000 THEN 'ADD' ELSE 'HOLD' END AS note
+FROM orders"""
+)
+
+FILTER_POSITIONS_SQL = _on_orders(
+    """
+SELECT portfolio_id, ticker, role, currency, mv, weight_pct, target_pct, drift_pct, rebalance,
+  action FROM orders WHERE role = 'Core'"""
+)
+
+SEARCH_POSITIONS_SQL = _on_orders(
+    """
+SELECT portfolio_id, ticker, name, mv, weight_pct, drift_pct, action FROM orders
+WHERE regexp_matches(ticker, '(?i)fund|^b')
+   OR coalesce(regexp_matches(name, '(?i)fund|^b'), false)"""
+)
+
+WATCHLIST_POSITIONS_SQL = _on_orders(
+    """
+SELECT portfolio_id, ticker, shares, target_pct, rebalance, rebalance_native, order_label
+FROM orders WHERE target_pct IS NOT NULL AND shares <= 0"""
+)
+
+UNTARGETED_POSITIONS_SQL = _on_orders(
+    "SELECT portfolio_id, ticker, mv, weight_pct FROM orders WHERE target_pct IS NULL"
+)
+
+POSITION_FACETS_SQL = _on_orders(
+    """
+SELECT DISTINCT portfolio_id, 'role' AS facet, role AS value FROM positions WHERE role IS NOT NULL
+UNION
+SELECT DISTINCT portfolio_id, 'currency', currency FROM positions WHERE currency IS NOT NULL"""
+)
+
+CANDIDATES_CTE = """
+trims AS (
+  SELECT portfolio_id,
+    row_number() OVER (PARTITION BY portfolio_id ORDER BY rebalance ASC, ticker) AS rank,
+    ticker, drift_pct, rebalance, rebalance_native, order_label
+  FROM orders WHERE rebalance < -1000),
+adds AS (
+  SELECT portfolio_id,
+    row_number() OVER (PARTITION BY portfolio_id ORDER BY rebalance DESC, ticker) AS rank,
+    ticker, drift_pct, rebalance, rebalance_native, order_label
+  FROM orders WHERE rebalance > 1000),
+stops AS (
+  SELECT portfolio_id,
+    row_number() OVER (PARTITION BY portfolio_id ORDER BY stop_dist_pct ASC, ticker) AS rank,
+    ticker, price, stop_price, stop_dist_pct
+  FROM positions WHERE stop_dist_pct IS NOT NULL AND stop_dist_pct < 10)"""
+
+TRIM_CANDIDATES_SQL = _with(*_CHAIN, CANDIDATES_CTE) + "\nSELECT * FROM trims"
+ADD_CANDIDATES_SQL = _with(*_CHAIN, CANDIDATES_CTE) + "\nSELECT * FROM adds"
+NEAR_STOP_SQL = _with(*_CHAIN, CANDIDATES_CTE) + "\nSELECT * FROM stops"
+
+DRIFT_RANKING_SQL = _on_orders(
+    """
+SELECT portfolio_id, ticker, drift_pct,
+  row_number() OVER (PARTITION BY portfolio_id ORDER BY abs(drift_pct) DESC NULLS LAST, ticker)
+    AS abs_rank,
+  CASE WHEN drift_pct IS NOT NULL THEN row_number() OVER (
+    PARTITION BY portfolio_id, drift_pct IS NULL ORDER BY drift_pct ASC, ticker) END AS signed_rank
+FROM orders"""
+)
+
+REBALANCE_EXECUTION_PLAN_SQL = _with(*_CHAIN, CANDIDATES_CTE) + """
+SELECT portfolio_id, 'TRIM' AS list, rank, ticker, rebalance AS amount, order_label,
+  NULL::DOUBLE AS stop_dist_pct FROM trims
+UNION ALL
+SELECT portfolio_id, 'ADD', rank, ticker, rebalance, order_label, NULL FROM adds
+UNION ALL
+SELECT portfolio_id, 'NEAR_STOP', rank, ticker, NULL, NULL, stop_dist_pct FROM stops
+UNION ALL
+SELECT portfolio_id, 'WATCHLIST',
+  row_number() OVER (PARTITION BY portfolio_id ORDER BY ticker), ticker, rebalance, order_label, NULL
+FROM orders WHERE target_pct IS NOT NULL AND shares <= 0
+UNION ALL
+SELECT portfolio_id, 'NO_TARGET',
+  row_number() OVER (PARTITION BY portfolio_id ORDER BY ticker), ticker, NULL, NULL, NULL
+FROM orders WHERE target_pct IS NULL"""
+
+CASH_BAND_SQL = _with(*_CHAIN[:6]) + """
+SELECT portfolio_id, cash, cash_pct,
+  CASE WHEN cash_pct < 5 THEN 'BELOW_FLOOR' WHEN cash_pct <= 15 THEN 'WITHIN_BAND'
+       ELSE 'ABOVE_BAND' END AS cash_state
+FROM totals"""
+
+PORTFOLIO_KPIS_SQL = (
+    RISK_STATUS_SQL.replace(
+        "\nSELECT portfolio_id, top3_pct, cash_pct, invested_pct, positions,",
+        ",\nstatus AS (SELECT portfolio_id, top3_pct, cash_pct, invested_pct, positions,",
+        1,
+    )
+    + """),
+day AS (SELECT p.portfolio_id, sum(p.day_pct / 100 * p.mv) AS day_pnl
+        FROM positions p JOIN totals t USING (portfolio_id) WHERE t.equity > 0
+        GROUP BY p.portfolio_id),
+largest AS (SELECT r.portfolio_id, r.ticker, r.mv / t.total * 100 AS pct
+            FROM ranked r JOIN totals t USING (portfolio_id) WHERE r.rn = 1 AND t.total <> 0)
+SELECT t.portfolio_id, t.total, t.equity, t.cash, t.cash_pct, t.lifetime_pnl, t.lifetime_pnl_pct,
+  d.day_pnl, l.ticker AS largest_ticker, l.pct AS largest_pct, s.top3_pct, s.positions, s.status
+FROM totals t LEFT JOIN day d USING (portfolio_id) LEFT JOIN largest l USING (portfolio_id)
+LEFT JOIN status s USING (portfolio_id)"""
+)
+
+REPORTING_PERIODS_SQL = _with(*_CHAIN[:6], LEDGER_CTE, SERIES_CTE) + "\nSELECT * FROM periods"
+
+TWR_FROM_DATE_SQL = _with(*_CHAIN[:6], LEDGER_CTE, SERIES_CTE) + """
+, b1 AS (
+  SELECT portfolio_id, coalesce(max(step) FILTER (WHERE snap_date <= DATE '2025-01-01'), 1)
+    AS base_step, count(*) AS n_rows
+  FROM series GROUP BY portfolio_id)
+SELECT b.portfolio_id,
+  CASE WHEN b.n_rows >= 2 AND count(f.step) > 0 AND bool_and(f.growth IS NOT NULL)
+       THEN (product(f.growth) - 1) * 100 END AS twr_pct,
+  (SELECT s.snap_date FROM series s WHERE s.portfolio_id = b.portfolio_id
+     AND s.step = b.base_step) AS base_date
+FROM b1 b LEFT JOIN flows f ON f.portfolio_id = b.portfolio_id AND f.step > b.base_step
+GROUP BY b.portfolio_id, b.n_rows, b.base_step""".replace("\n, b1 AS", ",\nb1 AS")
+
+RETURNS_MATRIX_SQL = _with(*_CHAIN, FILLED_CTE) + """
+SELECT portfolio_id, ticker,
+  max(return_pct) FILTER (WHERE period = 'WTD') AS wtd,
+  max(return_pct) FILTER (WHERE period = 'MTD') AS mtd,
+  max(return_pct) FILTER (WHERE period = 'QTD') AS qtd,
+  max(return_pct) FILTER (WHERE period = 'YTD') AS ytd,
+  max(return_pct) FILTER (WHERE period = '1Y') AS one_year
+FROM returns GROUP BY portfolio_id, ticker"""
+
+DQ_SCORECARD_SQL = _on_orders(
+    """
+, missing AS (
+  SELECT portfolio_id, 'no_price' AS chk, ticker FROM positions WHERE price_missing
+  UNION ALL SELECT portfolio_id, 'no_target', ticker FROM positions WHERE target_weight IS NULL
+  UNION ALL SELECT portfolio_id, 'no_sector', ticker FROM positions WHERE sector IS NULL
+  UNION ALL SELECT portfolio_id, 'no_role', ticker FROM positions WHERE role IS NULL),
+dups AS (
+  SELECT portfolio_id, ticker || ' (' || platform || ')' AS item FROM lots
+  WHERE row_kind = 'security' AND platform IS NOT NULL
+  GROUP BY portfolio_id, ticker, platform HAVING count(*) > 1),
+recon AS (
+  SELECT t.portfolio_id, abs(coalesce(sum(p.mv), 0.0) + t.cash - t.total) < 1 AS ok
+  FROM totals t LEFT JOIN positions p USING (portfolio_id) GROUP BY t.portfolio_id, t.cash, t.total),
+fails AS (
+  SELECT portfolio_id, chk, array_to_string(list_sort(list(ticker)), ', ') AS offenders
+  FROM missing GROUP BY portfolio_id, chk
+  UNION ALL
+  SELECT portfolio_id, 'duplicate_lots', array_to_string(list_sort(list(item)), ', ')
+  FROM dups GROUP BY portfolio_id
+  UNION ALL
+  SELECT portfolio_id, 'reconciliation', '' FROM recon WHERE NOT ok),
+grid AS (
+  SELECT t.portfolio_id, c.chk FROM totals t CROSS JOIN (VALUES ('no_price'), ('no_target'),
+    ('no_sector'), ('no_role'), ('duplicate_lots'), ('reconciliation')) c(chk))
+SELECT g.portfolio_id, g.chk AS "check", f.offenders IS NULL AS passed,
+  coalesce(f.offenders, '') AS offenders,
+  count(f.offenders) OVER (PARTITION BY g.portfolio_id) AS issues
+FROM grid g LEFT JOIN fails f USING (portfolio_id, chk)"""
+).replace("\n, missing AS", ",\nmissing AS")
+
+SQL_BY_QUERY.update(
+    {
+        "symbol_universe": SYMBOL_UNIVERSE_SQL,
+        "price_history_window": PRICE_HISTORY_WINDOW_SQL,
+        "value_at_cost": VALUE_AT_COST_SQL,
+        "contributed_capital": CONTRIBUTED_CAPITAL_SQL,
+        "position_weights": POSITION_WEIGHTS_SQL,
+        "position_notes": POSITION_NOTES_SQL,
+        "filter_positions": FILTER_POSITIONS_SQL,
+        "search_positions": SEARCH_POSITIONS_SQL,
+        "watchlist_positions": WATCHLIST_POSITIONS_SQL,
+        "untargeted_positions": UNTARGETED_POSITIONS_SQL,
+        "position_facets": POSITION_FACETS_SQL,
+        "trim_candidates": TRIM_CANDIDATES_SQL,
+        "add_candidates": ADD_CANDIDATES_SQL,
+        "near_stop": NEAR_STOP_SQL,
+        "drift_ranking": DRIFT_RANKING_SQL,
+        "rebalance_execution_plan": REBALANCE_EXECUTION_PLAN_SQL,
+        "cash_band": CASH_BAND_SQL,
+        "portfolio_kpis": PORTFOLIO_KPIS_SQL,
+        "reporting_periods": REPORTING_PERIODS_SQL,
+        "twr_from_date": TWR_FROM_DATE_SQL,
+        "returns_matrix": RETURNS_MATRIX_SQL,
+        "dq_scorecard": DQ_SCORECARD_SQL,
+    }
+)
+
+RISK_REPORT_SQL = (
+    RISK_STATUS_SQL.replace(
+        "\nSELECT portfolio_id, top3_pct, cash_pct, invested_pct, positions,",
+        ",\nstatus AS (SELECT portfolio_id, top3_pct, cash_pct, invested_pct, positions,",
+        1,
+    )
+    + """),
+top10 AS (SELECT portfolio_id, CASE WHEN max(denominator) > 0
+            THEN sum(mv) / max(denominator) * 100 ELSE 0.0 END AS top10_pct
+          FROM ranked WHERE rn <= 10 GROUP BY portfolio_id),
+hhi AS (SELECT portfolio_id, hhi, 1 / hhi AS effective_n,
+          CASE WHEN hhi < 0.10 THEN 'DIVERSIFIED' WHEN hhi < 0.18 THEN 'MODERATE'
+               ELSE 'CONCENTRATED' END AS hhi_state
+        FROM (SELECT p.portfolio_id, sum((p.mv / t.equity) * (p.mv / t.equity)) AS hhi
+              FROM positions p JOIN totals t USING (portfolio_id) WHERE t.equity > 0
+              GROUP BY p.portfolio_id)),
+expo AS (SELECT portfolio_id,
+           CASE WHEN max(denominator) > 0 THEN coalesce(sum(mv) FILTER (WHERE high_beta), 0.0)
+                / max(denominator) * 100 ELSE 0.0 END AS high_beta_pct,
+           CASE WHEN max(denominator) > 0 THEN coalesce(sum(mv) FILTER (WHERE currency = 'JPY'), 0.0)
+                / max(denominator) * 100 ELSE 0.0 END AS jpy_pct,
+           CASE WHEN max(denominator) > 0 THEN coalesce(sum(mv) FILTER (WHERE currency = 'USD'), 0.0)
+                / max(denominator) * 100 ELSE 0.0 END AS usd_pct
+         FROM orders GROUP BY portfolio_id),
+day AS (SELECT p.portfolio_id, sum(p.day_pct / 100 * p.mv) AS day_pnl
+        FROM positions p JOIN totals t USING (portfolio_id) WHERE t.equity > 0
+        GROUP BY p.portfolio_id),
+themes AS (SELECT portfolio_id, count(DISTINCT coalesce(sector, 'Unassigned')) AS n
+           FROM orders GROUP BY portfolio_id)
+SELECT t.portfolio_id, coalesce(x.top10_pct, 0.0) AS top10_pct, h.hhi, h.effective_n, h.hhi_state,
+  t.cash_pct,
+  CASE WHEN t.cash_pct < 5 THEN 'BELOW_FLOOR' WHEN t.cash_pct <= 15 THEN 'WITHIN_BAND'
+       ELSE 'ABOVE_BAND' END AS cash_state,
+  coalesce(e.high_beta_pct, 0.0) AS high_beta_pct, coalesce(e.jpy_pct, 0.0) AS jpy_pct,
+  coalesce(e.usd_pct, 0.0) AS usd_pct, d.day_pnl, coalesce(th.n, 0) AS theme_count, s.status
+FROM totals t LEFT JOIN top10 x USING (portfolio_id) LEFT JOIN hhi h USING (portfolio_id)
+LEFT JOIN expo e USING (portfolio_id) LEFT JOIN day d USING (portfolio_id)
+LEFT JOIN themes th USING (portfolio_id) LEFT JOIN status s USING (portfolio_id)"""
+)
+
+PERFORMANCE_REPORT_SQL = _with(*_CHAIN, FILLED_CTE, LEDGER_CTE, SERIES_CTE) + """
+, tw AS (
+  SELECT portfolio_id, period, twr_pct, base_date,
+    CASE WHEN twr_pct IS NOT NULL THEN date_diff('day', start, base_date) > 3 END AS late_start
+  FROM twr),
+pulse AS (
+  SELECT portfolio_id, period, CASE WHEN sw > 0.5 THEN swr / sw END AS pulse_pct,
+    sw * 100 AS coverage_pct
+  FROM (
+    SELECT p.portfolio_id, s.period,
+      coalesce(sum(p.mv / t.equity) FILTER (WHERE r.return_pct IS NOT NULL), 0.0) AS sw,
+      sum(p.mv / t.equity * r.return_pct) AS swr
+    FROM positions p JOIN totals t USING (portfolio_id) CROSS JOIN pstarts s
+    LEFT JOIN returns r ON r.portfolio_id = p.portfolio_id AND r.ticker = p.ticker
+      AND r.period = s.period
+    WHERE t.equity <> 0 GROUP BY p.portfolio_id, s.period))
+SELECT coalesce(tw.portfolio_id, pulse.portfolio_id) AS portfolio_id,
+  coalesce(tw.period, pulse.period) AS period, tw.twr_pct, tw.base_date, tw.late_start,
+  pulse.pulse_pct, pulse.coverage_pct
+FROM tw FULL OUTER JOIN pulse ON tw.portfolio_id = pulse.portfolio_id AND tw.period = pulse.period
+""".replace("\n, tw AS", ",\ntw AS")
+
+SQL_BY_QUERY.update(
+    {
+        "risk_report": RISK_REPORT_SQL,
+        "performance_report": PERFORMANCE_REPORT_SQL,
+    }
+)

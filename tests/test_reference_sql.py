@@ -42,6 +42,30 @@ KEY_LEN = {
     "prices_in_base_series": 3,
     "position_returns": 3,
     "price_pulse": 2,
+    "symbol_universe": 1,
+    "price_history_window": 2,
+    "value_at_cost": 2,
+    "contributed_capital": 1,
+    "position_weights": 2,
+    "position_notes": 3,
+    "filter_positions": 2,
+    "search_positions": 2,
+    "watchlist_positions": 2,
+    "untargeted_positions": 2,
+    "position_facets": 3,
+    "trim_candidates": 3,
+    "add_candidates": 3,
+    "near_stop": 3,
+    "drift_ranking": 2,
+    "rebalance_execution_plan": 4,
+    "cash_band": 1,
+    "portfolio_kpis": 1,
+    "reporting_periods": 2,
+    "twr_from_date": 1,
+    "returns_matrix": 2,
+    "dq_scorecard": 2,
+    "risk_report": 1,
+    "performance_report": 2,
 }
 
 
