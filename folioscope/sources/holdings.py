@@ -7,7 +7,7 @@ portfolio are the lines of its latest export, each counted once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.functions.exprs import clean_text, parse_decimal
@@ -35,21 +35,33 @@ LOT_COLUMNS = [
 ]
 
 
+def export_flags(raw: DataFrame) -> DataFrame:
+    """One row per portfolio: its latest export and whether that export fills stop_price.
+
+    Two map-side-combined aggregates (per export, then per portfolio), so a
+    portfolio or an export with a huge number of lines is reduced before
+    any shuffle instead of landing whole in one task.
+    """
+    per_export = raw.groupBy("portfolio_id", "exported_at").agg(
+        F.max(F.col("stop_price").isNotNull()).alias("has_stop_column")
+    )
+    latest = F.max_by(F.struct("exported_at", "has_stop_column"), F.col("exported_at"))
+    return per_export.groupBy("portfolio_id").agg(latest.alias("_e")).select(
+        "portfolio_id", "_e.exported_at", "_e.has_stop_column"
+    )
+
+
 def latest_export(raw: DataFrame) -> DataFrame:
     """Lines of each portfolio's latest export, redelivered lines counted once.
 
-    The window and the de-duplication both cluster on ``portfolio_id``, so the
-    input is shuffled once and every later per-portfolio step reuses that
-    partitioning. Lines equal in (portfolio_id, exported_at, row_seq) are
-    whole copies, so a hash ``distinct`` removes them.
+    The lines are joined to the small per-portfolio table of latest exports
+    on (portfolio_id, exported_at); adaptive execution broadcasts that table
+    when it is small and otherwise splits a skewed key of the join. Lines
+    equal in (portfolio_id, exported_at, row_seq) are whole copies, so a
+    hash ``distinct`` (combined map-side) removes them. Adds
+    ``has_stop_column``.
     """
-    by_portfolio = Window.partitionBy("portfolio_id")
-    return (
-        raw.withColumn("_latest", F.max("exported_at").over(by_portfolio))
-        .filter(F.col("exported_at") == F.col("_latest"))
-        .drop("_latest")
-        .distinct()
-    )
+    return raw.join(export_flags(raw), ["portfolio_id", "exported_at"]).distinct()
 
 
 def target_fraction(c, honour_percent_sign: bool = False):
@@ -64,16 +76,15 @@ def target_fraction(c, honour_percent_sign: bool = False):
 def clean_lines(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Clean text and numbers of raw sheet lines and classify each row.
 
-    Keeps ``exported_at`` and every line, null tickers included; callers split
+    Expects ``has_stop_column`` from :func:`latest_export`. Keeps
+    ``exported_at`` and every line, null tickers included; callers split
     those off. The stop level comes from ``stop_price`` when any line of the
     same export fills that column, else from ``stop_loss_price``.
     """
-    by_export = Window.partitionBy("portfolio_id", "exported_at")
     ticker = clean_text("ticker")
     shares = F.coalesce(parse_decimal("shares"), F.lit(0.0))
     avg_cost = F.coalesce(parse_decimal("avg_cost"), F.lit(0.0))
-    has_stop_column = F.max(F.col("stop_price").isNotNull().cast("int")).over(by_export) == 1
-    stop = F.when(has_stop_column, parse_decimal("stop_price")).otherwise(
+    stop = F.when(F.col("has_stop_column"), parse_decimal("stop_price")).otherwise(
         parse_decimal("stop_loss_price")
     )
     cleaned = lines.select(

@@ -71,15 +71,13 @@ def test_plans_stay_in_the_jvm_and_avoid_cartesian_products(spark, sf0001, name)
         assert bad not in plan, bad
 
 
-def test_lots_are_shuffled_once_before_positions_and_totals(spark, sf0001):
+def test_ingest_has_no_per_portfolio_window_and_combines_map_side(spark, sf0001):
     run = PortfolioRun(spark, sf0001)
-    df = run.weights()
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    final = plan.split("== Initial Plan ==")[0]
-    # The holdings are shuffled by portfolio once; neither aggregation nor the
-    # join between positions and totals adds another exchange on the key.
-    assert final.count("Exchange hashpartitioning(portfolio_id") == 1
+    plan = run.lots._jdf.queryExecution().executedPlan().toString()
+    # A window partitioned by portfolio would put a huge portfolio in one task;
+    # the latest export is found with aggregates combined before the shuffle.
+    assert "Window" not in plan
+    assert "partial_max" in plan
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
