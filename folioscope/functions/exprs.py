@@ -29,10 +29,13 @@ def strip_space(c) -> Column:
     return F.regexp_replace(_col(c), _EDGE_SPACE, "")
 
 
-def clean_text(c) -> Column:
-    """Strip white space; an empty cell or the text ``nan`` becomes null."""
+def clean_text(c, empty_tokens=tuple(_EMPTY_TOKENS)) -> Column:
+    """Strip white space; a cell equal to one of ``empty_tokens`` becomes null.
+
+    The default tokens are the empty text and ``nan``.
+    """
     s = strip_space(c)
-    return F.when(~s.isin(*_EMPTY_TOKENS), s)
+    return F.when(~s.isin(*empty_tokens), s)
 
 
 def parse_decimal(c, remove: str = ",", allow_exponent: bool = True, trim: bool = False) -> Column:
@@ -120,21 +123,28 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))
 
 
-def session_label(ts, offset_hours: float = -5.0) -> Column:
-    """Market session of an instant on a clock at a fixed UTC offset.
+def session_label(ts, offset_hours: float = -5.0, zone: str | None = None) -> Column:
+    """Market session of an instant on a local exchange clock.
 
-    WEEKEND on local Saturday and Sunday; otherwise PRE_MARKET in
-    [04:00, 09:30), OPEN in [09:30, 16:00), POST_MARKET in [16:00, 20:00) and
-    OVERNIGHT for the rest. Computed from epoch seconds, so the result does
-    not depend on the session time zone.
+    The clock is a fixed UTC offset (default UTC-5, no daylight saving), or
+    the named time zone ``zone`` (for example ``America/New_York``) when
+    given. WEEKEND on local Saturday and Sunday; otherwise PRE_MARKET in
+    [04:00, 09:30), OPEN in [09:30, 16:00), POST_MARKET in [16:00, 20:00)
+    and OVERNIGHT for the rest. The result does not depend on the session
+    time zone.
     """
-    local = F.unix_seconds(_col(ts)) + F.lit(int(round(offset_hours * 3600)))
-    days = F.floor(local / 86400)
-    # 1970-01-01 was a Thursday: (days + 3) mod 7 gives 0 for Monday.
-    dow = F.pmod(days + 3, F.lit(7))
-    minute_of_day = F.floor(F.pmod(local, F.lit(86400)) / 60)
+    if zone is not None:
+        # Local wall-clock time in the zone, as a zone-less timestamp.
+        wall = F.convert_timezone(None, F.lit(zone), _col(ts).cast("timestamp_ntz"))
+        weekend = F.dayofweek(wall).isin(1, 7)
+        minute_of_day = F.hour(wall) * 60 + F.minute(wall)
+    else:
+        local = F.unix_seconds(_col(ts)) + F.lit(int(round(offset_hours * 3600)))
+        # 1970-01-01 was a Thursday: (days + 3) mod 7 gives 0 for Monday.
+        weekend = F.pmod(F.floor(local / 86400) + 3, F.lit(7)) >= 5
+        minute_of_day = F.floor(F.pmod(local, F.lit(86400)) / 60)
     return (
-        F.when(dow >= 5, "WEEKEND")
+        F.when(weekend, "WEEKEND")
         .when((minute_of_day >= 240) & (minute_of_day < 570), "PRE_MARKET")
         .when((minute_of_day >= 570) & (minute_of_day < 960), "OPEN")
         .when((minute_of_day >= 960) & (minute_of_day < 1200), "POST_MARKET")

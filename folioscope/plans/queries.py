@@ -124,6 +124,16 @@ def rebalance_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(orders, work_path(spark, "orders"))
 
 
+def rebalance_orders_invested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drift and orders against invested equity instead of total value.
+
+    Investors who treat cash as outside the plan size positions against what
+    is invested; targets are not rescaled, so the same target fraction asks
+    for a smaller order when the portfolio holds cash.
+    """
+    return _run(spark, tables_dir).orders("invested").select(*reb.ORDER_COLUMNS)
+
+
 def position_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _run(spark, tables_dir)
     return reb.position_notes(r.orders(), r.policy)
@@ -196,6 +206,12 @@ def allocation_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alloc.allocation_by_dimension(r.weights(), r.totals, r.policy.basis)
 
 
+def allocation_by_dimension_invested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allocation per dimension against invested equity; no cash group."""
+    r = _run(spark, tables_dir)
+    return alloc.allocation_by_dimension(r.weights("invested"), r.totals, "invested")
+
+
 def holdings_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _run(spark, tables_dir)
     return alloc.holdings_allocation(r.weights(), r.totals, r.policy, r.policy.basis)

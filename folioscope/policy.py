@@ -53,6 +53,8 @@ class Policy:
     # Parse targets written with % as percent even when at most 1 (the sheet
     # convention divides by 100 only above 1, so "1%" means 100%).
     honour_percent_sign: bool = False
+    # Text cells that mean "empty" once stripped of white space.
+    empty_text_tokens: tuple[str, ...] = ("", "nan")
 
     def with_(self, **changes) -> "Policy":
         return replace(self, **changes)

@@ -81,7 +81,12 @@ def clean_lines(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     those off. The stop level comes from ``stop_price`` when any line of the
     same export fills that column, else from ``stop_loss_price``.
     """
-    ticker = clean_text("ticker")
+    tokens = policy.empty_text_tokens
+
+    def text(c):
+        return clean_text(c, tokens)
+
+    ticker = text("ticker")
     shares = F.coalesce(parse_decimal("shares"), F.lit(0.0))
     avg_cost = F.coalesce(parse_decimal("avg_cost"), F.lit(0.0))
     stop = F.when(F.col("has_stop_column"), parse_decimal("stop_price")).otherwise(
@@ -92,15 +97,15 @@ def clean_lines(lines: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
         "row_seq",
         "exported_at",
         ticker.alias("ticker"),
-        clean_text("name").alias("name"),
-        clean_text("platform").alias("platform"),
-        clean_text("currency").alias("currency"),
+        text("name").alias("name"),
+        text("platform").alias("platform"),
+        text("currency").alias("currency"),
         shares.alias("shares"),
         avg_cost.alias("avg_cost"),
         target_fraction("target_weight", policy.honour_percent_sign).alias("target_weight"),
         stop.alias("stop_price"),
-        clean_text("strategy_role").alias("role"),
-        clean_text("sector").alias("sector"),
+        text("strategy_role").alias("role"),
+        text("sector").alias("sector"),
     )
     kind = (
         F.when(F.col("ticker") == CAPITAL_TICKER, "capital")
