@@ -214,9 +214,10 @@ def attach_fx(
 
     A null currency is the base. Base: 1 (base). Otherwise the latest pair
     quote when above 0 (market), else the fallback rate (fallback), else 1
-    (default). ``pairs`` (from :func:`pair_quotes`) and ``fallback``
-    (currency, rate) are small dimensions, broadcast so ``df`` keeps its
-    partitioning. Codes compare exactly.
+    (default). ``pairs`` (from :func:`pair_quotes`, at most one row per
+    currency) and ``fallback`` (currency, rate) are small dimensions,
+    broadcast so ``df`` keeps its partitioning and its few hot currency keys
+    never meet in one task. Codes compare exactly.
     """
     base = policy.base_currency
     ccy = F.coalesce(F.col(currency) if isinstance(currency, str) else currency, F.lit(base))

@@ -12,6 +12,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _PACKAGE_DIR = "folioscope"
 
@@ -71,35 +72,83 @@ def run_folder(spark: SparkSession, *parts: str) -> str:
 class BatchLog:
     """An append-only table whose rows are grouped by the batch that wrote them.
 
-    Each batch lands in its own partition folder ``batch_id=<n>``, written
-    with overwrite, so replaying a batch after a failure rewrites the same
-    rows instead of adding copies. Readers fold the log to the latest row
-    per key, which makes the table independent of how input was cut into
+    Each batch lands in its own partition folder ``log/batch_id=<n>``,
+    written with overwrite, so replaying a batch after a failure rewrites the
+    same rows instead of adding copies. Readers fold the log to the latest
+    row per key, which makes the table independent of how input was cut into
     batches as long as each batch's rows are correct on their own.
+
+    With ``fold`` and ``compact_every`` set, every ``compact_every``-th batch
+    also writes the folded table as ``snapshot/batch_id=<n>``; readers then
+    start from the newest complete snapshot and read only later log
+    partitions (pruned by partition filter), so the cost of a read stays
+    bounded however long the stream runs.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, fold=None, compact_every: int | None = None):
         self.spark = spark
         self.path = path
+        self.log_path = os.path.join(path, "log")
+        self.snapshot_path = os.path.join(path, "snapshot")
+        self.fold = fold
+        self.compact_every = compact_every
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch_id={int(batch_id)}"))
+        df.write.mode("overwrite").parquet(os.path.join(self.log_path, f"batch_id={int(batch_id)}"))
+        if self.fold is not None and self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            snap = self.fold(self.read()).withColumn("batch_id", F.lit(int(batch_id)))
+            cols = [c for c in snap.columns if c != "batch_id"]
+            snap.select(*cols).write.mode("overwrite").parquet(
+                os.path.join(self.snapshot_path, f"batch_id={int(batch_id)}")
+            )
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return path_exists(self.spark, self.log_path)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows written by one batch."""
+        return self.spark.read.parquet(os.path.join(self.log_path, f"batch_id={int(batch_id)}"))
+
+    def _latest_snapshot(self) -> int | None:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.snapshot_path)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return None
+        ids = []
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("batch_id=") and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            ):
+                ids.append(int(name.split("=", 1)[1]))
+        return max(ids) if ids else None
 
     def read(self) -> DataFrame | None:
+        """Rows of the newest snapshot (if any) and of every later batch, with batch_id."""
         if not self.exists():
             return None
-        return self.spark.read.option("basePath", self.path).parquet(self.path)
+        log = self.spark.read.option("basePath", self.log_path).parquet(self.log_path)
+        snap_id = self._latest_snapshot()
+        if snap_id is None:
+            return log
+        snap_dir = os.path.join(self.snapshot_path, f"batch_id={snap_id}")
+        snap = self.spark.read.parquet(snap_dir).withColumn("batch_id", F.lit(snap_id))
+        tail = log.filter(F.col("batch_id") > snap_id)
+        return snap.unionByName(tail.select(*snap.columns))
 
     def latest(self, keys, columns) -> DataFrame | None:
         """The row of the latest batch for each key (``columns`` exclude the keys)."""
-        from pyspark.sql import functions as F
-
         log = self.read()
         if log is None:
             return None
-        packed = F.struct(*[F.col(c) for c in columns]).alias("_row")
-        folded = log.groupBy(*keys).agg(F.max_by(packed, F.col("batch_id")).alias("_row"))
-        return folded.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in columns])
+        return fold_latest(log, keys, columns)
+
+
+def fold_latest(log: DataFrame, keys, columns) -> DataFrame:
+    """Keep, per key, the row written by the highest batch_id (batch_id kept)."""
+    packed = F.struct(*[F.col(c) for c in columns], F.col("batch_id")).alias("_row")
+    folded = log.groupBy(*keys).agg(F.max_by(packed, F.col("batch_id")).alias("_row"))
+    return folded.select(
+        *keys, *[F.col(f"_row.{c}").alias(c) for c in columns], F.col("_row.batch_id").alias("batch_id")
+    )
