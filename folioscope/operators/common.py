@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Row bounds below which a dimension table is broadcast to every executor.
@@ -12,21 +12,30 @@ SMALL_TABLE_ROWS = 100_000
 QUOTE_TABLE_ROWS = 1_000_000
 
 
+# Proven sizes of cached dimensions, by canonical plan. A dimension whose
+# plan was already cached and counted in this session is not counted again.
+_PROVEN: dict[tuple[int, int], tuple[DataFrame, int]] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
     """Cache ``df`` and mark it for broadcast if it has at most ``max_rows`` rows.
 
     The row count is the proof of size: nothing is broadcast on faith. The
     cached copy then serves the join, so the count does not recompute the
-    table's lineage. Above the bound ``df`` comes back unhinted.
+    table's lineage; the same plan seen again in the session reuses both the
+    cached copy and its count. Above the bound ``df`` comes back unhinted.
     """
-    cached = df.cache()
-    n = cached.count()
+    key = (id(df.sparkSession), df.semanticHash())
+    if key in _PROVEN:
+        cached, n = _PROVEN[key]
+    else:
+        cached = df.cache()
+        n = cached.count()
+        _PROVEN[key] = (cached, n)
     return F.broadcast(cached) if n <= max_rows else cached
 
 
 def rank_within(partition_cols, order_cols):
     """``row_number()`` over a per-key window, as an int rank from 1."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*partition_cols).orderBy(*order_cols)
     return F.row_number().over(w).cast("int")

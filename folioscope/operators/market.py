@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioscope.operators.common import QUOTE_TABLE_ROWS, SMALL_TABLE_ROWS, bounded_broadcast
+from folioscope.operators.common import QUOTE_TABLE_ROWS, bounded_broadcast
 from folioscope.policy import DEFAULT_POLICY, Policy
 
 
