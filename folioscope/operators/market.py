@@ -70,11 +70,13 @@ def usable_closes(prices: DataFrame, as_of: dt.date, start: dt.date | None = Non
     return prices.filter(cond).select("symbol", "price_date", "close")
 
 
-def quote_calendar(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The ``quote_days`` latest trading dates on or before ``as_of``.
+def quote_calendar(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> list:
+    """The ``quote_days`` latest trading dates on or before ``as_of``, newest first.
 
-    Columns: price_date, cal_rank (1 = latest), cal_days (calendar length).
-    At most ``quote_days`` rows, so it is safe to broadcast.
+    Only the date column of usable closes is read, and at most
+    ``quote_days`` dates come back, so the calendar can be handed to the
+    price scan as a literal filter (partition and row-group pruning) instead
+    of being joined after reading every close.
     """
     dates = (
         usable_closes(prices, policy.as_of)
@@ -83,12 +85,7 @@ def quote_calendar(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
         .orderBy(F.col("price_date").desc())
         .limit(policy.quote_days)
     )
-    whole = Window.partitionBy()
-    return dates.select(
-        "price_date",
-        F.row_number().over(whole.orderBy(F.col("price_date").desc())).alias("cal_rank"),
-        F.count("*").over(whole).alias("cal_days"),
-    )
+    return [r.price_date for r in dates.collect()]
 
 
 def latest_quotes(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -100,14 +97,18 @@ def latest_quotes(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     the previous close is missing or 0. Columns: symbol, price, prev_price,
     day_pct.
     """
-    cal = F.broadcast(quote_calendar(prices, policy))
-    closes = usable_closes(prices, policy.as_of).join(cal, "price_date")
+    calendar = quote_calendar(prices, policy)
+    closes = usable_closes(prices, policy.as_of).filter(
+        F.col("price_date").isin(*calendar) if calendar else F.lit(False)
+    )
+    latest_date = calendar[0] if calendar else None
     agg = closes.groupBy("symbol").agg(
         F.max_by("close", "price_date").alias("price"),
-        F.max_by("close", F.when(F.col("cal_rank") >= 2, F.col("price_date"))).alias("_prev"),
-        F.max("cal_days").alias("_days"),
+        F.max_by(
+            "close", F.when(F.col("price_date") < F.lit(latest_date), F.col("price_date"))
+        ).alias("_prev"),
     )
-    prev = F.when(F.col("_days") == 1, F.col("price")).otherwise(F.col("_prev"))
+    prev = F.col("price") if len(calendar) == 1 else F.col("_prev")
     return agg.select(
         "symbol",
         "price",
