@@ -4,7 +4,8 @@
 builds a :class:`PortfolioRun` with the default policy and returns the report
 as a DataFrame with its documented columns. Reports that are jobs (ingest,
 orders, scorecard, TWR, CSV export, nightly refresh) also write their tables
-under the shared work folder and return what they wrote.
+into a fresh run folder under the shared work folder and return what they
+wrote, so a returned DataFrame never reads files another call replaced.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from folioscope.operators import report as rpt
 from folioscope.operators import risk
 from folioscope.operators import valuation as val
 from folioscope.plans.run import PortfolioRun
-from folioscope.plans.storage import run_folder, work_path, write_and_read
+from folioscope.plans.storage import run_folder, write_and_read
 from folioscope.policy import DEFAULT_POLICY, Policy
 
 # Default start date of the stand-alone TWR report.
@@ -40,19 +41,22 @@ def _run(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY)
 def holdings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the latest holdings export per portfolio into a typed lots table.
 
-    Writes ``holdings/lots`` and ``holdings/quarantine`` (lines without a
-    ticker); rerunning replaces both with identical content.
+    Writes ``lots`` and ``quarantine`` (lines without a ticker) into a fresh
+    run folder; see :func:`folioscope.sources.holdings.write_holdings_ingest`
+    for the job writing to a fixed location.
     """
+    from folioscope.sources.holdings import write_holdings_ingest
+
     r = _run(spark, tables_dir)
-    write_and_read(r.holdings_quarantine, work_path(spark, "holdings", "quarantine"))
-    return write_and_read(r.lots, work_path(spark, "holdings", "lots"))
+    return write_holdings_ingest(r.table("holdings"), run_folder(spark, "holdings"), r.policy)
 
 
 def ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse account-history lines into typed snapshots, quarantining bad lines."""
+    from folioscope.sources.ledger import write_ledger_ingest
+
     r = _run(spark, tables_dir)
-    write_and_read(r.ledger_quarantine, work_path(spark, "ledger", "quarantine"))
-    return write_and_read(r.snapshots, work_path(spark, "ledger", "snapshots"))
+    return write_ledger_ingest(r.table("ledger"), run_folder(spark, "ledger"))
 
 
 def holdings_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +124,7 @@ def position_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebalance_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw tables to orders in one call; writes the orders table of the run."""
     orders = _run(spark, tables_dir).orders().select(*reb.ORDER_COLUMNS)
-    return write_and_read(orders, work_path(spark, "orders"))
+    return write_and_read(orders, run_folder(spark, "orders"))
 
 
 def rebalance_orders_invested(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,7 +338,7 @@ def _twr_periods(r: PortfolioRun) -> DataFrame:
 
 def twr_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TWR per portfolio and period; writes the result table of the run."""
-    return write_and_read(_twr_periods(_run(spark, tables_dir)), work_path(spark, "twr_by_period"))
+    return write_and_read(_twr_periods(_run(spark, tables_dir)), run_folder(spark, "twr_by_period"))
 
 
 def _base_series(r: PortfolioRun) -> DataFrame:
@@ -404,7 +408,7 @@ def _scorecard(r: PortfolioRun) -> DataFrame:
 
 def dq_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The data-quality scorecard; writes the scorecard table of the run."""
-    return write_and_read(_scorecard(_run(spark, tables_dir)), work_path(spark, "dq_scorecard"))
+    return write_and_read(_scorecard(_run(spark, tables_dir)), run_folder(spark, "dq_scorecard"))
 
 
 # -- reports -----------------------------------------------------------------
@@ -417,7 +421,7 @@ def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one CSV per portfolio into a run-stamped folder and read it back."""
     r = _run(spark, tables_dir)
     path = rpt.write_report_csv(
-        rpt.export_report(r.orders(), r.totals), work_path(spark, "reports"), rpt.run_stamp()
+        rpt.export_report(r.orders(), r.totals), run_folder(spark, "reports"), rpt.run_stamp()
     )
     return rpt.read_report_csv(spark, path).select(
         "portfolio_id", "line_no", "ticker", "mv", "cost", "pnl"
@@ -428,4 +432,4 @@ def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nightly batch; returns the manifest of tables it wrote."""
     from folioscope.plans.refresh import run_daily_refresh
 
-    return run_daily_refresh(spark, tables_dir, work_path(spark, "daily"))
+    return run_daily_refresh(spark, tables_dir, run_folder(spark, "daily"))

@@ -134,3 +134,29 @@ def ingest_holdings(raw: DataFrame, policy: Policy = DEFAULT_POLICY, with_export
 def current_lots(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Typed current lots (see :func:`ingest_holdings`)."""
     return ingest_holdings(raw, policy)[0]
+
+
+def write_holdings_ingest(raw: DataFrame, out_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Write ``<out_dir>/lots`` and ``<out_dir>/quarantine``; return the lots table.
+
+    The cleaned lines are computed once (kept while both tables are written)
+    and each table is written with overwrite, so rerunning on the same input
+    leaves both unchanged.
+    """
+    import os
+
+    from pyspark import StorageLevel
+
+    raw = conform(raw, HOLDINGS_RAW_SCHEMA, HOLDINGS_REQUIRED)
+    cleaned = clean_lines(latest_export(raw), policy).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cleaned.filter(F.col("ticker").isNull()).select(
+            "portfolio_id", "row_seq", "exported_at", F.lit("null ticker").alias("reason")
+        ).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+        lots_path = os.path.join(out_dir, "lots")
+        cleaned.filter(F.col("ticker").isNotNull()).select(*LOT_COLUMNS).write.mode(
+            "overwrite"
+        ).parquet(lots_path)
+    finally:
+        cleaned.unpersist()
+    return raw.sparkSession.read.parquet(lots_path)

@@ -51,3 +51,27 @@ def ingest_ledger(raw: DataFrame):
 def snapshots(raw: DataFrame) -> DataFrame:
     """Usable ledger snapshots (see :func:`ingest_ledger`)."""
     return ingest_ledger(raw)[0]
+
+
+def write_ledger_ingest(raw: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``<out_dir>/snapshots`` and ``<out_dir>/quarantine``; return the snapshots.
+
+    Parsed lines are computed once for both tables; each is written with
+    overwrite, so rerunning on the same input leaves them unchanged.
+    """
+    import os
+
+    from pyspark import StorageLevel
+
+    parsed = parse_ledger(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.filter(F.col("reason").isNotNull()).select(
+            "portfolio_id", "row_seq", "raw_snap_date", "raw_total_value", "raw_capital", "reason"
+        ).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+        path = os.path.join(out_dir, "snapshots")
+        parsed.filter(F.col("reason").isNull()).select(*SNAPSHOT_COLUMNS).write.mode(
+            "overwrite"
+        ).parquet(path)
+    finally:
+        parsed.unpersist()
+    return raw.sparkSession.read.parquet(path)
