@@ -312,7 +312,7 @@ def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- performance -------------------------------------------------------------
 def _series(r: PortfolioRun) -> DataFrame:
-    return perf.ledger_with_live(r.snapshots, r.totals, r.policy)
+    return r.series
 
 
 def ledger_with_live(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,20 +341,12 @@ def twr_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(_twr_periods(_run(spark, tables_dir)), run_folder(spark, "twr_by_period"))
 
 
-def _base_series(r: PortfolioRun) -> DataFrame:
-    filled = market.forward_filled_prices(r.table("prices"), r.policy)
-    return perf.prices_in_base(
-        filled, perf.instrument_pairs(r.positions, r.policy.base_currency), r.policy.base_currency
-    )
-
-
 def prices_in_base_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _base_series(_run(spark, tables_dir))
+    return _run(spark, tables_dir).base_series
 
 
 def _position_returns(r: PortfolioRun) -> DataFrame:
-    returns = perf.instrument_returns(_base_series(r), r.policy)
-    return perf.position_returns(r.positions, returns, r.policy.base_currency)
+    return r.position_returns
 
 
 def position_returns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ class PortfolioRun:
             raise ValueError(f"no table {name!r} given and no tables_dir")
         return getattr(self._tables, name)
 
-    _STAGES = ("lots", "snapshots", "quotes", "positions", "totals")
+    _STAGES = ("lots", "snapshots", "quotes", "positions", "totals", "position_returns")
 
     def use(self, **stages: DataFrame) -> "PortfolioRun":
         """Start later stages from stored tables, e.g. ``use(lots=spark.read...)``."""
@@ -96,7 +96,7 @@ class PortfolioRun:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return self._ledger_ingest[0]
+        return self._keep(self._ledger_ingest[0])
 
     @property
     def ledger_quarantine(self) -> DataFrame:
@@ -166,3 +166,32 @@ class PortfolioRun:
                 reb.rebalance_orders(self.weights(basis), self.pairs, self.fx_fallback, self.policy)
             )
         return self._orders[basis]
+
+    # -- performance --------------------------------------------------------
+    @cached_property
+    def series(self) -> DataFrame:
+        """Each portfolio's ledger snapshots closed by today's live total."""
+        from folioscope.operators import performance as perf
+
+        return self._keep(perf.ledger_with_live(self.snapshots, self.totals, self.policy))
+
+    @cached_property
+    def base_series(self) -> DataFrame:
+        """Filled daily closes of held instruments in the base currency."""
+        from folioscope.operators import performance as perf
+
+        filled = market.forward_filled_prices(self.table("prices"), self.policy)
+        base = self.policy.base_currency
+        return self._keep(
+            perf.prices_in_base(filled, perf.instrument_pairs(self.positions, base), base)
+        )
+
+    @cached_property
+    def position_returns(self) -> DataFrame:
+        """Price return per position and period, in the base currency."""
+        from folioscope.operators import performance as perf
+
+        returns = perf.instrument_returns(self.base_series, self.policy)
+        return self._keep(
+            perf.position_returns(self.positions, returns, self.policy.base_currency)
+        )
