@@ -60,12 +60,20 @@ def ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdings_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the holdings table as one batch to the current-holdings table."""
+    """Stream the holdings exports into the current-holdings table and return it."""
+    import os
+
     from folioscope.sources.current import CurrentHoldings
+    from folioscope.sources.tables import read_table_stream
 
     r = _run(spark, tables_dir)
-    store = CurrentHoldings(spark, run_folder(spark, "current_holdings"), r.policy)
-    store.apply_batch(r.table("holdings"), batch_id=0)
+    root = run_folder(spark, "current_holdings")
+    store = CurrentHoldings(spark, os.path.join(root, "table"), r.policy)
+    exports = read_table_stream(spark, tables_dir, "holdings")
+    query = store.run(exports, os.path.join(root, "checkpoint"))
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
     return store.read()
 
 

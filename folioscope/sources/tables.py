@@ -128,3 +128,24 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.tables_dir, name)
         return self._cache[name]
+
+
+def read_table_stream(
+    spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream one input table's files with its fixed schema.
+
+    A table stored as a folder is streamed as that folder; a single file
+    among other tables is picked out of ``tables_dir`` by name.
+    """
+    schema = SCHEMAS[name][0]
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(tables_dir)
