@@ -40,8 +40,9 @@ def consolidate_positions(valued_all: DataFrame, high_beta: DataFrame) -> DataFr
     by column; platforms are the sorted distinct names joined by `` + ``;
     money and shares are summed, price and day change averaged over lots,
     the stop is the highest, and a position misses a price if any lot does.
-    The group key is a superset of ``portfolio_id``, so lots already
-    clustered by portfolio are aggregated without another shuffle.
+    Sums, means and extremes combine map-side before the shuffle on
+    (portfolio_id, ticker), so a portfolio with very many lots is reduced
+    before it moves.
     ``high_beta`` (one column, ticker, each listed once) should come as a
     size-checked broadcast dimension.
     """

@@ -5,11 +5,11 @@
     raw holdings -> current lots -> valued lots -> positions -> totals
                  -> weights -> orders
 
-and exposes each stage as a lazily built DataFrame, built once per run so
-reports that share a prefix share its plan. Market dimensions (quotes, FX,
-high-beta list) are size-checked and broadcast, so the lots are shuffled only
-once, by ``portfolio_id``, and every later per-portfolio step reuses that
-partitioning.
+and exposes each stage as a lazily built DataFrame, built once per run and
+persisted where many reports read it. Market dimensions (quotes, FX pairs,
+fallback rates, high-beta list, bucket targets) are size-checked and
+broadcast, so lots are never shuffled by ticker or currency; aggregates
+combine map-side before shuffling on their keys.
 """
 
 from __future__ import annotations
