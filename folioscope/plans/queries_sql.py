@@ -894,3 +894,100 @@ SQL_BY_QUERY.update(
         "performance_report": PERFORMANCE_REPORT_SQL,
     }
 )
+
+HOLDINGS_CURRENT_MERGE_SQL = _with(LOTS_CTE) + """
+SELECT portfolio_id, row_seq, exported_at,
+  CASE WHEN ticker = 'CAPITAL' THEN 'capital' WHEN ticker = 'Cash' THEN 'cash'
+       ELSE 'security' END AS row_kind,
+  ticker, name, platform, currency, shares, avg_cost, target_weight, stop_price, role, sector
+FROM cl WHERE ticker IS NOT NULL"""
+
+TICK_INGEST_SQL = """
+SELECT DISTINCT tick_id, symbol, ts, price, received_at,
+  CAST(timezone('UTC', ts) AS DATE) AS trade_date
+FROM ticks WHERE price > 0"""
+
+STREAM_LATEST_QUOTES_SQL = """
+SELECT DISTINCT ON (symbol) symbol, price, ts, tick_id
+FROM ticks WHERE price > 0
+ORDER BY symbol, ts DESC, tick_id DESC"""
+
+MARKET_SESSION_TAGS_SQL = """
+SELECT tick_id, symbol, ts,
+  CASE WHEN isodow(l) >= 6 THEN 'WEEKEND'
+       WHEN m >= 240 AND m < 570 THEN 'PRE_MARKET'
+       WHEN m >= 570 AND m < 960 THEN 'OPEN'
+       WHEN m >= 960 AND m < 1200 THEN 'POST_MARKET'
+       ELSE 'OVERNIGHT' END AS session
+FROM (
+  SELECT DISTINCT tick_id, symbol, ts, l, hour(l) * 60 + minute(l) AS m
+  FROM (SELECT tick_id, symbol, ts, timezone('UTC', ts) - INTERVAL 5 HOUR AS l FROM ticks))"""
+
+SQL_BY_QUERY.update(
+    {
+        "holdings_current_merge": HOLDINGS_CURRENT_MERGE_SQL,
+        "tick_ingest": TICK_INGEST_SQL,
+        "stream_latest_quotes": STREAM_LATEST_QUOTES_SQL,
+        "market_session_tags": MARKET_SESSION_TAGS_SQL,
+    }
+)
+
+LIVE_CTE = """
+live AS (SELECT DISTINCT ON (symbol) symbol, price FROM ticks WHERE price > 0
+         ORDER BY symbol, ts DESC, tick_id DESC)"""
+
+STREAM_REVALUATION_SQL = _with(LOTS_CTE, LIVE_CTE) + """,
+lv AS (
+  SELECT l.*,
+    CASE WHEN l.row_kind = 'security' THEN coalesce(q.price, l.avg_cost)
+         WHEN l.row_kind = 'cash' THEN 1.0 END AS px,
+    l.row_kind = 'security' AND q.price IS NULL AS missing,
+    CASE WHEN coalesce(l.currency, 'AUD') = 'AUD' THEN 1.0 WHEN x.price > 0 THEN x.price
+         WHEN f.rate IS NOT NULL THEN f.rate ELSE 1.0 END AS rate
+  FROM lots l
+  LEFT JOIN live q ON l.row_kind = 'security' AND q.symbol = l.ticker
+  LEFT JOIN live x ON x.symbol = 'AUD' || coalesce(l.currency, 'AUD') || '=X'
+  LEFT JOIN fx_fallback f ON f.currency = coalesce(l.currency, 'AUD')),
+t AS (
+  SELECT portfolio_id,
+    coalesce(sum(px * shares / rate) FILTER (WHERE row_kind = 'cash'), 0.0) AS cash,
+    coalesce(sum(px * shares / rate) FILTER (WHERE row_kind = 'security'), 0.0) AS equity,
+    coalesce(
+      CASE WHEN sum(shares) FILTER (WHERE row_kind = 'capital') <> 0
+           THEN sum(shares) FILTER (WHERE row_kind = 'capital') END,
+      sum(avg_cost) FILTER (WHERE row_kind = 'capital'), 0.0) AS capital,
+    coalesce(sum((px - avg_cost) * shares / rate) FILTER (WHERE row_kind = 'security'), 0.0)
+      AS stock_pnl,
+    count(DISTINCT ticker) FILTER (WHERE missing) AS unpriced_positions
+  FROM lv GROUP BY portfolio_id)
+SELECT portfolio_id, cash, equity, cash + equity AS total, capital,
+  cash + equity - capital AS lifetime_pnl, stock_pnl, unpriced_positions FROM t"""
+
+STREAM_NEAR_STOP_SQL = _with(*_CHAIN, LIVE_CTE) + """
+SELECT p.portfolio_id, p.ticker, q.price AS live_price, p.stop_price,
+  (q.price - p.stop_price) / q.price * 100 AS live_dist_pct,
+  (q.price - p.stop_price) / q.price * 100 < 0 AS breached
+FROM positions p JOIN live q ON q.symbol = p.ticker
+WHERE p.stop_price > 0 AND (q.price - p.stop_price) / q.price * 100 < 10"""
+
+STREAM_DAILY_MOVERS_SQL = _with(*_CHAIN, LIVE_CTE) + """,
+lp AS (
+  SELECT p.portfolio_id, p.ticker,
+    CASE WHEN c.price = 0 THEN 0.0 ELSE (q.price / c.price - 1) * 100 END AS live_pct
+  FROM positions p JOIN live q ON q.symbol = p.ticker JOIN quotes c ON c.symbol = p.ticker),
+moved AS (SELECT * FROM lp WHERE portfolio_id IN (SELECT portfolio_id FROM lp WHERE live_pct <> 0))
+SELECT portfolio_id, 'top' AS side, rank, ticker, live_pct FROM (
+  SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY live_pct DESC, ticker) AS rank
+  FROM moved) WHERE rank <= 3
+UNION ALL
+SELECT portfolio_id, 'bottom', rank, ticker, live_pct FROM (
+  SELECT *, row_number() OVER (PARTITION BY portfolio_id ORDER BY live_pct ASC, ticker) AS rank
+  FROM moved) WHERE rank <= 3"""
+
+SQL_BY_QUERY.update(
+    {
+        "stream_revaluation": STREAM_REVALUATION_SQL,
+        "stream_near_stop": STREAM_NEAR_STOP_SQL,
+        "stream_daily_movers": STREAM_DAILY_MOVERS_SQL,
+    }
+)

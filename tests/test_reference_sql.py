@@ -5,9 +5,20 @@ from __future__ import annotations
 import pytest
 
 from folioscope.plans import queries as q
+from folioscope.streaming import jobs as s
 from folioscope.plans.queries_sql import SQL_BY_QUERY
 from frames import diff_rows, duck, duck_rows, spark_rows
 
+QUERIES = {
+    **{name: getattr(q, name) for name in dir(q) if not name.startswith("_")},
+    "tick_ingest": s.tick_ingest,
+    "stream_latest_quotes": s.stream_latest_quotes,
+    "market_session_tags": s.market_session_tags,
+    "stream_revaluation": s.stream_revaluation,
+    "stream_near_stop": s.stream_near_stop,
+    "stream_daily_movers": s.stream_daily_movers,
+}
+
 KEY_LEN = {
     "holdings_ingest": 2,
     "latest_quotes": 1,
@@ -66,6 +77,13 @@ KEY_LEN = {
     "dq_scorecard": 2,
     "risk_report": 1,
     "performance_report": 2,
+    "holdings_current_merge": 2,
+    "tick_ingest": 1,
+    "stream_latest_quotes": 1,
+    "market_session_tags": 1,
+    "stream_revaluation": 1,
+    "stream_near_stop": 2,
+    "stream_daily_movers": 3,
 }
 
 
@@ -77,7 +95,7 @@ def test_query_matches_reference_sql(spark, data_root, name, which):
     tables = os.path.join(data_root, which)
     if not os.path.isdir(tables):
         pytest.skip(f"no {which} tables")
-    df = getattr(q, name)(spark, tables)
+    df = QUERIES[name](spark, tables)
     cols = df.columns
     got = spark_rows(df, cols)
     want = duck_rows(duck(tables), SQL_BY_QUERY[name], cols)
