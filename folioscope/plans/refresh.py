@@ -12,6 +12,8 @@ the rest, so the job restarts where a failure stopped it.
 from __future__ import annotations
 
 import os
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,7 @@ class _Steps:
         self.root = root
         self.force = force
         self.written: list[tuple[str, str]] = []
+        self._lock = threading.Lock()
 
     def table(self, name: str, build) -> DataFrame:
         """Write ``build()`` as table ``name`` unless a completed copy exists; read it back."""
@@ -39,7 +42,8 @@ class _Steps:
         done = path_exists(self.spark, os.path.join(path, "_SUCCESS"))
         if self.force or not done:
             write_table(build(), path)
-        self.written.append((name, path))
+        with self._lock:
+            self.written.append((name, path))
         return self.spark.read.parquet(path)
 
 
@@ -49,6 +53,7 @@ def run_daily_refresh(
     out_dir: str,
     policy: Policy = DEFAULT_POLICY,
     force: bool = False,
+    parallel_reports: int = 4,
 ) -> DataFrame:
     """Run (or resume) the nightly refresh; returns a manifest (table, path, rows)."""
     root = os.path.join(out_dir, f"as_of={policy.as_of.isoformat()}")
@@ -67,19 +72,13 @@ def run_daily_refresh(
     run.use(positions=positions, totals=totals)
 
     orders = steps.table("orders", lambda: run.orders())
-    steps.table("position_notes", lambda: reb.position_notes(orders, policy))
-    steps.table("execution_plan", lambda: reb.execution_plan(orders, positions, policy))
-    steps.table(
-        "allocation_by_dimension",
-        lambda: alloc.allocation_by_dimension(orders, totals, policy.basis),
-    )
-    steps.table(
-        "bucket_rollup",
-        lambda: alloc.bucket_rollup(orders, totals, run.bucket_targets, policy.basis),
-    )
-    steps.table(
-        "risk_report",
-        lambda: risk.risk_report(
+    bucket_targets = run.bucket_targets
+    reports = {
+        "position_notes": lambda: reb.position_notes(orders, policy),
+        "execution_plan": lambda: reb.execution_plan(orders, positions, policy),
+        "allocation_by_dimension": lambda: alloc.allocation_by_dimension(orders, totals, policy.basis),
+        "bucket_rollup": lambda: alloc.bucket_rollup(orders, totals, bucket_targets, policy.basis),
+        "risk_report": lambda: risk.risk_report(
             totals,
             risk.top_positions(orders, policy),
             risk.concentration_hhi(positions, totals, policy),
@@ -89,7 +88,7 @@ def run_daily_refresh(
             alloc.theme_concentration(orders),
             risk.risk_status(positions, totals, policy),
         ),
-    )
+    }
 
     def performance():
         twr = perf.twr_by_period(perf.ledger_with_live(snapshots, totals, policy), policy)
@@ -102,15 +101,18 @@ def run_daily_refresh(
         )
         return perf.performance_report(twr, perf.price_pulse(positions, totals, returns, policy))
 
-    steps.table("performance_report", performance)
-    steps.table(
-        "dq_scorecard",
-        lambda: dq.dq_scorecard(
-            totals,
-            dq.dq_missing_fields(positions),
-            dq.dq_duplicate_lots(lots),
-            dq.dq_reconciliation(positions, totals),
-        ),
+    reports["performance_report"] = performance
+    reports["dq_scorecard"] = lambda: dq.dq_scorecard(
+        totals,
+        dq.dq_missing_fields(positions),
+        dq.dq_duplicate_lots(lots),
+        dq.dq_reconciliation(positions, totals),
     )
+    # The report tables depend only on the stored core tables and not on one
+    # another, so their jobs run concurrently (Spark schedules jobs submitted
+    # from several driver threads side by side).
+    with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
+        for fut in [pool.submit(steps.table, name, build) for name, build in reports.items()]:
+            fut.result()
     manifest = [(name, path, spark.read.parquet(path).count()) for name, path in steps.written]
     return spark.createDataFrame(manifest, "table string, path string, rows bigint")
