@@ -116,3 +116,29 @@ def run_daily_refresh(
             fut.result()
     manifest = [(name, path, spark.read.parquet(path).count()) for name, path in steps.written]
     return spark.createDataFrame(manifest, "table string, path string, rows bigint")
+
+
+def main(argv=None) -> None:
+    """Command line: ``python -m folioscope.plans.refresh --tables DIR --out DIR``."""
+    import argparse
+    import datetime as dt
+
+    parser = argparse.ArgumentParser(description="Run or resume the nightly portfolio refresh.")
+    parser.add_argument("--tables", required=True, help="folder holding the input tables")
+    parser.add_argument("--out", required=True, help="shared folder for the output tables")
+    parser.add_argument("--as-of", default=None, help="report date, YYYY-MM-DD")
+    parser.add_argument("--basis", default="total", choices=["total", "invested"])
+    parser.add_argument("--force", action="store_true", help="rewrite tables already written")
+    args = parser.parse_args(argv)
+
+    policy = DEFAULT_POLICY.with_(basis=args.basis)
+    if args.as_of:
+        policy = policy.with_(as_of=dt.date.fromisoformat(args.as_of))
+    spark = SparkSession.builder.appName("folioscope-refresh").getOrCreate()
+    manifest = run_daily_refresh(spark, args.tables, args.out, policy, force=args.force)
+    for row in manifest.orderBy("table").collect():
+        print(f"{row.table}\t{row.rows}\t{row.path}")
+
+
+if __name__ == "__main__":
+    main()
