@@ -229,3 +229,25 @@ def test_late_older_export_never_replaces_newer(spark):
     newer = sheet(spark, [{"ticker": "NEW"}, {"ticker": "NEW2"}])
     lots = ingest_holdings(newer.unionByName(older).unionByName(newer))[0]
     assert sorted(r.ticker for r in lots.collect()) == ["NEW", "NEW2"]
+
+
+def test_percent_sign_can_be_honoured(spark):
+    rows = [{"ticker": "A", "target_weight": "1%"}, {"ticker": "B", "target_weight": "0.5"}]
+    lots = ingest_holdings(sheet(spark, rows), Policy(honour_percent_sign=True))[0]
+    got = {r.ticker: r.target_weight for r in lots.collect()}
+    assert got == {"A": pytest.approx(0.01), "B": 0.5}
+
+
+def test_invested_basis_has_no_cash_rows_and_no_gaps(spark):
+    rows = [
+        {"ticker": "A", "shares": "100", "avg_cost": "10", "strategy_role": "Core", "target_weight": "0.5"},
+        {"ticker": "Cash", "shares": "1000", "avg_cost": "1"},
+    ]
+    run = make_run(spark, rows, policy=Policy(as_of=AS_OF, basis="invested"))
+    w = run.weights().collect()[0]
+    assert w.denominator == pytest.approx(1000) and w.weight_pct == pytest.approx(100)
+    buckets = alloc.bucket_rollup(run.orders(), run.totals, run.bucket_targets, "invested").collect()
+    assert [b.bucket for b in buckets] == ["Core"]
+    assert buckets[0].gap_pct is None and buckets[0].dry_powder is None
+    groups = alloc.allocation_by_dimension(run.weights(), run.totals, "invested").collect()
+    assert "Cash" not in {g.grp for g in groups}
