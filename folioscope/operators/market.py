@@ -145,7 +145,9 @@ def forward_filled_prices(prices: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     calendar indexes, so the only shuffle is the one clustering by symbol.
     Columns: symbol, price_date, close.
     """
-    closes = usable_closes(prices, policy.as_of, history_start(policy))
+    # Repeated rows are whole copies; collapsing them map-side first keeps a
+    # heavily repeated row from piling into its symbol's window partition.
+    closes = usable_closes(prices, policy.as_of, history_start(policy)).distinct()
     calendar = history_calendar(closes)
     indexed = closes.join(F.broadcast(calendar), "price_date")
     by_symbol = Window.partitionBy("symbol").orderBy("cal_idx")
