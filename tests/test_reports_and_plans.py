@@ -48,26 +48,38 @@ def test_csv_quotes_commas_and_quotes(spark, scratch):
     assert back.ticker == 'A "B", C' and back.sector == "x,y" and back.role is None
 
 
-PLAN_QUERIES = [
-    "latest_quotes",
-    "lot_valuation",
-    "position_consolidation",
-    "portfolio_totals",
-    "position_notes",
-    "allocation_by_dimension",
-    "allocation_hierarchy",
-    "risk_report",
-    "performance_report",
-    "export_report",
-    "rebalance_execution_plan",
-]
+# Reports that only build a plan (the job-style ones write tables first).
+WRITING = {
+    "holdings_ingest",
+    "ledger_ingest",
+    "holdings_current_merge",
+    "rebalance_orders",
+    "twr_by_period",
+    "dq_scorecard",
+    "report_csv_export",
+    "daily_refresh",
+}
+PLAN_QUERIES = sorted(
+    name
+    for name in dir(q)
+    if not name.startswith("_")
+    and callable(getattr(q, name))
+    and getattr(getattr(q, name), "__module__", "") == q.__name__
+    and name not in WRITING
+)
 
 
 @pytest.mark.parametrize("name", PLAN_QUERIES)
-def test_plans_stay_in_the_jvm_and_avoid_cartesian_products(spark, sf0001, name):
+def test_plans_stay_in_the_jvm_and_avoid_pairwise_joins(spark, sf0001, name):
     df = getattr(q, name)(spark, sf0001)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "PythonUDF"):
+    for bad in (
+        "BatchEvalPython",
+        "ArrowEvalPython",
+        "PythonUDF",
+        "CartesianProduct",
+        "BroadcastNestedLoopJoin",
+    ):
         assert bad not in plan, bad
 
 
