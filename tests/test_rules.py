@@ -251,3 +251,16 @@ def test_invested_basis_has_no_cash_rows_and_no_gaps(spark):
     assert buckets[0].gap_pct is None and buckets[0].dry_powder is None
     groups = alloc.allocation_by_dimension(run.weights(), run.totals, "invested").collect()
     assert "Cash" not in {g.grp for g in groups}
+
+
+def test_search_ignores_case_for_unicode_letters_and_skips_null_names(spark):
+    from folioscope.operators.rebalance import search_positions
+
+    # Made-up positions whose names use non-ASCII letters.
+    df = spark.createDataFrame(
+        [(1, "ZZZ", "ÉCOLE Fund"), (1, "bank", None), (1, "YYY", "Ölwerk"), (1, "XXX", None)],
+        "portfolio_id bigint, ticker string, name string",
+    )
+    hits = {r.ticker for r in search_positions(df, "école|^B|ölwerk").collect()}
+    assert hits == {"ZZZ", "bank", "YYY"}
+    assert {r.ticker for r in search_positions(df, "none").collect()} == set()
