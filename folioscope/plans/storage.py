@@ -17,19 +17,34 @@ from pyspark.sql import functions as F
 _PACKAGE_DIR = "folioscope"
 
 
+# Folders made for local sessions that have no checkpoint folder, per context.
+_LOCAL_DIRS: dict[int, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The shared work folder: ``spark.checkpoint.dir``, set only when absent in local mode."""
+    """The shared work folder of the session.
+
+    ``spark.checkpoint.dir`` when the cluster sets it, else the checkpoint
+    folder set on the context (``SparkContext.setCheckpointDir``). Only a
+    local-mode session with neither gets a temporary folder of its own; a
+    cluster session without one is an error, since a machine-local folder
+    would not survive the loss of that machine.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
-            )
-        base = tempfile.mkdtemp(prefix="folioscope-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
-    return base
+    if base:
+        return base
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
+    if base:
+        return base
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
+        )
+    if id(sc) not in _LOCAL_DIRS:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="folioscope-"))
+        _LOCAL_DIRS[id(sc)] = sc.getCheckpointDir()
+    return _LOCAL_DIRS[id(sc)]
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -60,9 +60,8 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        work = tempfile.mkdtemp(prefix="folioscope-tests-")
-        session.conf.set("spark.checkpoint.dir", work)
-        session.sparkContext.setCheckpointDir(work)
+        # The setting is fixed once a session runs; give the context a folder.
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="folioscope-tests-"))
     yield session
 
 
