@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioscope.llm.archive import read_token_files, write_token_files
 from folioscope.llm.language import identify_languages, language_profiles
 from folioscope.llm.lines import drop_shared_lines
+from folioscope.llm.neighbours import nearest_neighbours as find_neighbours
 from folioscope.llm.packing import pack
 from folioscope.llm.quality import fit_quality, score_quality
 from folioscope.llm.simhash import near_duplicates
@@ -78,3 +80,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place and ids, read back from the token files that this job writes."""
+    folder = run_folder(spark, "tokens")
+    write_token_files(_table(spark, tables_dir, "documents"), folder, _tokenizer("word_bpe_49k.json"), end_id=1)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest rows of every hundredth vector."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return find_neighbours(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
