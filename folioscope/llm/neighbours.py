@@ -33,7 +33,8 @@ class CentroidGraph:
     """A graph of each centroid's nearest others, searched from a few spread entry points."""
 
     def __init__(self, centroids: np.ndarray, degree: int = 16):
-        self.centroids = centroids
+        self.centroids = centroids.astype(np.float32)
+        self._squares = (centroids * centroids).sum(axis=1)
         self._entries = np.arange(0, len(centroids), max(1, len(centroids) // 128))
         near = []
         for at in range(0, len(centroids), 512):
@@ -44,18 +45,19 @@ class CentroidGraph:
     def search(self, vectors: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The nearest ``width`` centroids found for each vector, nearest first, and their distances."""
         width = min(width, len(self.centroids))
-        rows = np.arange(len(vectors))[:, None]
+        rows, vectors = np.arange(len(vectors))[:, None], vectors.astype(np.float32)
+        own = (vectors * vectors).sum(axis=1, keepdims=True)
         far = _squares(vectors, self.centroids[self._entries])
         first = np.argsort(far, axis=1, kind="stable")[:, :width]
         best = self._entries[first]
         while True:
             seen = np.sort(np.concatenate([best, self._near[best].reshape(len(vectors), -1)], axis=1), axis=1)
-            gap = ((vectors[:, None, :] - self.centroids[seen]) ** 2).sum(axis=2)
+            gap = own - 2 * (self.centroids[seen] @ vectors[:, :, None])[:, :, 0] + self._squares[seen]
             gap[:, 1:][seen[:, 1:] == seen[:, :-1]] = np.inf
             order = np.argsort(gap, axis=1, kind="stable")[:, :width]
             new, gap = seen[rows, order], gap[rows, order]
             if new.shape == best.shape and (new == best).all():
-                return best, np.sqrt(gap)
+                return best, np.sqrt(np.maximum(gap, 0))
             best = new
 
 
@@ -69,7 +71,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def nearest_neighbours(
     vectors: DataFrame, queries: DataFrame, k: int = 10, list_size: int = 128, max_lists: int = 1 << 14,
-    sample_rows: int = 1 << 16, copies: int = 4, border: float = 1.15, probes: int = 32, ratio: float = 1.6,
+    sample_rows: int = 1 << 16, copies: int = 8, border: float = 1.3, probes: int = 64, ratio: float = 1.6,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for each query.
 
@@ -115,10 +117,10 @@ def nearest_neighbours(
     def place(width, reach, least, kind):
         def run(batches):
             for batch in batches:
-                for at in range(0, batch.num_rows, 256):
-                    part = batch.slice(at, 256)
+                for at in range(0, batch.num_rows, 64):
+                    part = batch.slice(at, 64)
                     values = _matrix(part.column(1))
-                    found, gap = graph.value.search(values, width)
+                    found, gap = (x[:, :width] for x in graph.value.search(values, max(width, 16)))
                     keep = (gap <= reach * gap[:, :1]) | (np.arange(found.shape[1]) < least)
                     row = np.repeat(np.arange(len(values)), keep.sum(axis=1))
                     yield pa.RecordBatch.from_arrays(

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from folioscope.llm.archive import read_token_files, write_token_files
 from folioscope.llm.language import identify_languages, language_profiles
+from folioscope.llm.leaks import find_leaks
 from folioscope.llm.lines import drop_shared_lines
 from folioscope.llm.neighbours import nearest_neighbours as find_neighbours
 from folioscope.llm.packing import pack
+from folioscope.llm.passages import remove_repeated_passages
 from folioscope.llm.quality import fit_quality, score_quality
 from folioscope.llm.simhash import near_duplicates
 from folioscope.llm.warc import read_archives, write_archives
@@ -93,3 +95,15 @@ def nearest_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest rows of every hundredth vector."""
     vectors = _table(spark, tables_dir, "embeddings")
     return find_neighbours(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that hold passages of the benchmark, with the items found."""
+    found = find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(F.col("row.doc_id").alias("doc_id"), F.inline("leaks"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without runs of 50 words that an earlier one has."""
+    left = remove_repeated_passages(_table(spark, tables_dir, "documents"), window=50)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

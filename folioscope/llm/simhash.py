@@ -39,18 +39,24 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """``doc_id, fingerprint`` for every row of ``docs``."""
+    """``doc_id``, ``row_hash`` (of id and text) and ``fingerprint`` for every row of ``docs``."""
 
     def run(batches):
         for batch in batches:
-            found = [fingerprint(t.as_py(), shingle) for t in batch.column(1).cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            found = [fingerprint(t.as_py(), shingle) for t in batch.column(2).cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(found, pa.int64())], ["doc_id", "row_hash", "fingerprint"]
+            )
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, fingerprint long"
+    return docs.select(F.col("doc_id").cast("long"), _row_hash(), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id long, row_hash long, fingerprint long"
     )
 
 
+def _row_hash():
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row_hash")
+
+
 # The binary Golay code: 4,096 words of 23 bits, each pattern of 23 bits lying
 # within 3 bits of exactly one of them.
 _BITS, _CHECKS, _RADIUS, _GENERATOR = 23, 11, 3, 0b101011100011
@@ -208,6 +214,19 @@ def near_links(prints: DataFrame, distance: int = 4) -> DataFrame:
     )
 
 
+def _grouped(docs: DataFrame, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of each row, and the group of each fingerprint (one of its members)."""
+    folder = run_folder(docs.sparkSession, "simhash")
+    marked = write_and_read(fingerprints(docs, shingle), f"{folder}/fingerprints")
+    distinct = marked.select("fingerprint").distinct()
+    linked = connected_components(near_links(distinct, distance))
+    groups = (
+        distinct.join(linked, F.col("fingerprint") == F.col("node"), "left")
+        .select("fingerprint", F.coalesce("component", "fingerprint").alias("group"))
+    )
+    return marked, write_and_read(groups, f"{folder}/groups")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``.
 
@@ -221,14 +240,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Dat
     alone has a null ``component_id``. Repeated rows all come back. An empty
     table gives an empty result. Other columns are ignored.
     """
-    folder = run_folder(docs.sparkSession, "simhash")
-    marked = write_and_read(fingerprints(docs, shingle), f"{folder}/fingerprints")
-    smallest = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
-    groups = connected_components(near_links(smallest, distance)).withColumnRenamed("node", "fingerprint")
-    linked = smallest.join(groups, "fingerprint")
-    ids = (
-        linked.join(linked.groupBy("component").agg(F.min("smallest").alias("component_id")), "component")
-        .select("fingerprint", "component_id")
+    marked, groups = _grouped(docs, shingle, distance)
+    smallest = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")).join(groups, "fingerprint")
+    ids = smallest.groupBy("group").agg(F.min("smallest").alias("component_id"))
+    return (
+        marked.join(groups.join(ids, "group").select("fingerprint", "component_id"), "fingerprint")
+        .select("doc_id", "fingerprint", "component_id")
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each component of ``near_duplicates``.
+
+    The row with the smallest ``doc_id`` stays; a row without an id only if no other has one.
+    Of rows that repeat both id and text, one stays.
+    """
+    marked, groups = _grouped(docs, shingle, distance)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash")
+    first = marked.groupBy("fingerprint").agg(F.min(order).alias("first")).join(groups, "fingerprint")
+    kept = first.groupBy("group").agg(F.min("first").alias("first")).select("first.row_hash")
+    return (
+        docs.select(F.struct("*").alias("row"), _row_hash()).join(kept, "row_hash", "left_semi")
+        .dropDuplicates(["row_hash"]).select("row.*")
     )
-    own = smallest.join(groups, "fingerprint", "left_anti").select("fingerprint", F.col("smallest").alias("component_id"))
-    return marked.join(ids.union(own), "fingerprint").select("doc_id", "fingerprint", "component_id")
