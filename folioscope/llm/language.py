@@ -63,7 +63,7 @@ class LanguageIdentifier:
         return self.languages[sizes[0][1]], margin
 
 
-def identify_languages(docs: DataFrame, profiles: dict[str, bytes], min_margin: float = 0.005) -> DataFrame:
+def identify_languages(docs: DataFrame, profiles: dict[str, bytes], min_margin: float = 0.002) -> DataFrame:
     """``row`` (the input row), ``lang_pred``, ``score`` and ``rejected`` for every row of ``docs``.
 
     The whole text is compressed with the dictionary of each language. ``score``
