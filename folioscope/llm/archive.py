@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from folioscope.llm.codec import BLOCK_IDS, block_size, decode_block, encode_block
 from folioscope.llm.files import read_files, write_files
-from folioscope.llm.tokens import TextEncoder
+from folioscope.llm.tokens import text_encoder
 
 _END = b"TIDX"
 
@@ -81,11 +81,11 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     """
 
     def encode(batches):
-        encoder, part, number = TextEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, number = text_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         vocabulary = max(encoder.vocab_size, end_id + 1)
         held = _File(vocabulary)
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column(1)
             for doc_id, text in zip(batch.column(0), texts, strict=True):
                 held.add(doc_id.as_py(), np.append(encoder.encode(text.as_py()), np.uint32(end_id)))
                 if held.ids >= file_ids:

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.llm.tokens import TextEncoder, narrow_type
+from folioscope.llm.tokens import narrow_type, text_encoder
 from folioscope.plans.storage import run_folder, write_and_read
 
 
@@ -21,10 +21,10 @@ def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """
 
     def encode(batches):
-        encoder, part, before = TextEncoder(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder, part, before = text_encoder(tokenizer_path), TaskContext.get().partitionId(), 0
         kind = narrow_type(max(encoder.vocab_size, end_id + 1))
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column(1)
             rows, counts, starts = [], [], []
             for text in texts:
                 ids = encoder.encode(text.as_py())
@@ -64,7 +64,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, length: int = 20
     stored = write_and_read(tokenise(docs, tokenizer_path, end_id), run_folder(spark, "packing"))
     totals = stored.groupBy("part").agg(F.sum("n_tokens").alias("n")).orderBy("part").collect()
     firsts = dict(zip([r.part for r in totals], np.cumsum([0] + [r.n for r in totals]).tolist(), strict=False))
-    kind = narrow_type(max(TextEncoder(tokenizer_path).vocab_size, end_id + 1))
+    kind = narrow_type(max(text_encoder(tokenizer_path).vocab_size, end_id + 1))
 
     def cut(batches):
         for batch in batches:

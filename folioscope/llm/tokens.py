@@ -4,26 +4,56 @@ from __future__ import annotations
 
 import json
 import re
+import unicodedata
+from array import array
+from functools import lru_cache
 
 import numpy as np
 
-# White space beyond ASCII, as UTF-8. Byte-level tokenizers join it with
-# neighbouring ASCII white space, so such texts are encoded in one go.
-_WIDE_SPACE = re.compile(
-    rb"\xc2[\x85\xa0]|\xe1\x9a\x80|\xe2\x80[\x80-\x8a\xa8\xa9\xaf]|\xe2\x81\x9f|\xe3\x80\x80"
-)
-# A word with the space before it, or a run of white space short of that space.
-_SPACED_WORDS = re.compile(rb" ?[^\x09-\x0D ]+|[\x09-\x0D ]+(?![^\x09-\x0D ])|[\x09-\x0D ]+")
+# How byte-level tokenizers split a text unless their file says otherwise, and a
+# common pattern of tokenizers that drop white space.
+_SPACED = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_UNSPACED = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+# The same in the terms of ``re``, for texts without the characters below.
+_SPLITS = {
+    _SPACED: re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+").findall,
+    _UNSPACED: re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+").findall,
+}
+
+# Characters that are letters, digits or spaces to one library and not to the other, or may be.
+_UNUSUAL = re.compile("[^\t-\r -~\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027\u2030-\u205e]")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The visible character that byte-level models have for each byte.
+
+    Visible Latin-1 characters stand for themselves, all other bytes for the characters from 256 on.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
+class _Remembered(dict):
+    """Calls a function once for each key."""
+
+    def __init__(self, function):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, key):
+        value = self[key] = self._function(key)
+        return value
 
 
 class TextEncoder:
     """Encodes UTF-8 texts to token ids, reusing the ids of words seen before.
 
-    Both supported kinds of tokenizer treat white-space separated words
-    independently, so the ids of a text are the ids of its words in a row.
-    Each distinct word goes through the tokenizer once; a tokenizer of any
-    other kind, and the few texts where words are not independent, are encoded
-    whole. The ids always equal ``encode(text, add_special_tokens=False)``.
+    Tokenizers split a text by a pattern and encode each word on its own. Here, each
+    distinct word is encoded once and then looked up. Texts with unusual characters or
+    special tokens, and all texts of other kinds of tokenizers, are encoded whole. The
+    ids always equal those of ``encode(text, add_special_tokens=False)``.
     """
 
     _MAX_WORDS = 500_000  # remembered at a time, which bounds the memory
@@ -34,76 +64,54 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self._special = [t["content"].encode() for t in spec.get("added_tokens") or []]
-        self._split = _word_splitter(spec)
-        self._byte_level = self._split is _SPACED_WORDS.findall
-        self._forget()
+        self._special = [t["content"] for t in spec.get("added_tokens") or []]
+        self._split, self._lower = _splitter(spec)
+        self._letters = _byte_letters()
+        self._words = _Remembered(self._learn)
 
     @property
     def vocab_size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
-    def _forget(self) -> None:
-        encoder = self
-
-        class Codes(dict):
-            def __missing__(self, word: bytes) -> int:
-                return encoder._learn(word)
-
-        self._codes = Codes()
-        self._pool = np.zeros(1 << 16, np.uint32)  # ids of all remembered words
-        self._starts = np.zeros(1 << 14, np.int64)
-        self._lengths = np.zeros(1 << 14, np.int64)
-        self._used = 0
-
-    def _whole(self, text: bytes) -> list[int]:
-        return self._tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids
-
-    def _learn(self, word: bytes) -> int:
-        ids, code = self._whole(word), len(self._codes)
-        if code == len(self._starts):
-            self._starts = np.concatenate([self._starts, np.zeros_like(self._starts)])
-            self._lengths = np.concatenate([self._lengths, np.zeros_like(self._lengths)])
-        while self._used + len(ids) > len(self._pool):
-            self._pool = np.concatenate([self._pool, np.zeros_like(self._pool)])
-        self._pool[self._used : self._used + len(ids)] = ids
-        self._starts[code], self._lengths[code] = self._used, len(ids)
-        self._used += len(ids)
-        self._codes[word] = code
-        return code
-
-    def encode(self, text: bytes | None) -> np.ndarray:
+    def _learn(self, word: str) -> bytes:
+        if word.isascii() and word.isprintable():
+            letters = word.replace(" ", self._letters[32])
+        else:
+            letters = word.encode().decode("latin-1").translate(self._letters)
+        return array("I", [t.id for t in self._tokenizer.model.tokenize(letters)]).tobytes()
+
+    def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers; none for a null or empty text."""
         if not text:
             return np.zeros(0, np.uint32)
-        if (
-            self._split is None
-            or any(s in text for s in self._special)
-            or (self._byte_level and not text.isascii() and _WIDE_SPACE.search(text))
-        ):
-            return np.array(self._whole(text), np.uint32)
-        if len(self._codes) > self._MAX_WORDS:
-            self._forget()
-        words = self._split(text)
-        codes = np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words))
-        lengths = self._lengths[codes]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return self._pool[np.arange(total) + np.repeat(self._starts[codes] - ends + lengths, lengths)]
-
-
-def _word_splitter(spec: dict):
-    """How texts split into independently encoded words; None if they do not."""
-    before = spec.get("pre_tokenizer") or {}
-    if spec["model"]["type"] != "BPE":
-        return None
-    if spec.get("normalizer") is None and before.get("type") == "ByteLevel":
-        return _SPACED_WORDS.findall if before.get("use_regex") and not before.get("add_prefix_space") else None
-    first = (before.get("pretokenizers") or [{}])[0]
-    if first.get("type") == "Split" and first.get("behavior") == "Removed" and first.get("invert"):
-        if r"[^\s\p{L}\p{N}]+" in first["pattern"].get("Regex", ""):
-            return bytes.split  # only what lies between white space is matched
-    return None
+        if self._split is None or _UNUSUAL.search(text) or any(s in text for s in self._special):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        if len(self._words) > self._MAX_WORDS:
+            self._words.clear()
+        words = self._split(unicodedata.normalize("NFC", text).lower() if self._lower else text)
+        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.uint32)
+
+
+def _splitter(spec: dict):
+    """How a tokenizer splits texts, and whether it lowers them first; None if neither kind known here."""
+    before, normal = spec.get("pre_tokenizer") or {}, spec.get("normalizer")
+    steps = before.get("pretokenizers") or [before]
+    byte_level = steps[-1].get("type") == "ByteLevel" and not steps[-1].get("add_prefix_space")
+    if spec["model"]["type"] != "BPE" or not byte_level:
+        return None, False
+    if normal is None and len(steps) == 1 and steps[0].get("use_regex"):
+        return _SPLITS[_SPACED], False
+    kinds = [n["type"] for n in (normal or {}).get("normalizers", [])]
+    first = steps[0]
+    if kinds == ["NFC", "Replace", "Lowercase"] and first.get("behavior") == "Removed" and first.get("invert"):
+        return _SPLITS.get(first["pattern"].get("Regex")), True
+    return None, False
+
+
+@lru_cache(maxsize=2)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder for a file, kept by each Python worker from one task to the next."""
+    return TextEncoder(path)
 
 
 def narrow_type(vocab_size: int) -> str:
