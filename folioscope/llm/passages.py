@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from folioscope.llm.fmindex import PassageIndex
 from folioscope.llm.words import WordHashes, run_hashes
+from folioscope.plans.storage import run_folder, write_and_read
 
 _SHARD_WORDS = 500_000
 
@@ -69,8 +70,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             columns = [batch.column(i).take(pa.array(row)) for i in range(3)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(key), pa.array(begin)], ["doc_id", "h1", "h2", "key", "begin"])
 
-    marked = named.select("doc_id", "h1", "h2", "text").mapInArrow(
-        keys, "doc_id long, h1 long, h2 long, key long, begin long"
+    marked = write_and_read(
+        named.select("doc_id", "h1", "h2", "text").mapInArrow(keys, "doc_id long, h1 long, h2 long, key long, begin long"),
+        run_folder(docs.sparkSession, "passages"),
     )
     repeated = (
         marked.groupBy("key").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).filter("a <> b").select("key")
