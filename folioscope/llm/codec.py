@@ -87,7 +87,7 @@ class _Model:
         plain = np.maximum(point - one - two, 0)
         # The last id that begins at or under the point. Both numbers are exact as floats.
         target = (((plain + 1 << _BASE) - 1) / self._rest).astype(np.int64)
-        ids = np.searchsorted(self._below, target, side="right") - 1
+        ids = np.searchsorted(self._below[:-1], target, side="right") - 1
         return np.where(point < two, self._guess[1], np.where(point < one + two, self._guess[0], ids))
 
     def learn(self, ids: np.ndarray) -> None:
