@@ -12,30 +12,14 @@ SMALL_TABLE_ROWS = 100_000
 QUOTE_TABLE_ROWS = 1_000_000
 
 
-# Proven sizes of cached dimensions, by canonical plan. A dimension whose
-# plan was already cached and counted in this session is not counted again.
-_PROVEN: dict[tuple[int, int], tuple[DataFrame, int]] = {}
+def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows now.
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_TABLE_ROWS, remember: bool = True) -> DataFrame:
-    """Cache ``df`` and mark it for broadcast if it has at most ``max_rows`` rows.
-
-    The row count is the proof of size: nothing is broadcast on faith. The
-    cached copy then serves the join, so the count does not recompute the
-    table's lineage. With ``remember`` the same plan seen again in the
-    session reuses both the cached copy and its count; pass ``False`` for
-    one-off data such as a micro-batch. Above the bound ``df`` comes back
-    unhinted.
+    The row count is the proof of size: nothing is broadcast on faith, and
+    nothing is remembered, so a table that has grown or changed since the last
+    call is counted and read anew. Above the bound ``df`` comes back unhinted.
     """
-    key = (id(df.sparkSession), df.semanticHash()) if remember else None
-    if key is not None and key in _PROVEN:
-        cached, n = _PROVEN[key]
-    else:
-        cached = df.cache()
-        n = cached.count()
-        if key is not None:
-            _PROVEN[key] = (cached, n)
-    return F.broadcast(cached) if n <= max_rows else cached
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
 
 def rank_within(partition_cols, order_cols):

@@ -73,19 +73,24 @@ def usable_closes(prices: DataFrame, as_of: dt.date, start: dt.date | None = Non
 def quote_calendar(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> list:
     """The ``quote_days`` latest trading dates on or before ``as_of``, newest first.
 
-    Only the date column of usable closes is read, and at most
-    ``quote_days`` dates come back, so the calendar can be handed to the
-    price scan as a literal filter (partition and row-group pruning) instead
-    of being joined after reading every close.
+    The last weeks are searched first, so the scan skips older partitions and
+    row groups; only when they hold too few dates is the whole history read. At
+    most ``quote_days`` dates come back, which the price scan then takes as a
+    literal filter instead of a join after reading every close.
     """
-    dates = (
-        usable_closes(prices, policy.as_of)
-        .select("price_date")
-        .distinct()
-        .orderBy(F.col("price_date").desc())
-        .limit(policy.quote_days)
-    )
-    return [r.price_date for r in dates.collect()]
+    found: list = []
+    for start in (policy.as_of - dt.timedelta(days=4 * policy.quote_days + 10), None):
+        dates = (
+            usable_closes(prices, policy.as_of, start)
+            .select("price_date")
+            .distinct()
+            .orderBy(F.col("price_date").desc())
+            .limit(policy.quote_days)
+        )
+        found = [r.price_date for r in dates.collect()]
+        if len(found) == policy.quote_days:
+            break
+    return found
 
 
 def latest_quotes(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

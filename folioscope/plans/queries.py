@@ -33,8 +33,9 @@ SEARCH_PATTERN = "fund|^b"
 FILTER_ROLE = "Core"
 
 
-def _run(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> PortfolioRun:
-    return PortfolioRun(spark, tables_dir, policy)
+def _run(spark: SparkSession, tables_dir: str, *stored: str, policy: Policy = DEFAULT_POLICY) -> PortfolioRun:
+    """A run over the tables; ``stored`` names the stages that the report reads several times."""
+    return PortfolioRun(spark, tables_dir, policy, stored=stored)
 
 
 # -- ingest ------------------------------------------------------------------
@@ -122,8 +123,8 @@ def position_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).positions
 
 
-def position_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).weights().select(
+def position_weights(spark: SparkSession, tables_dir: str, basis: str | None = None) -> DataFrame:
+    return _run(spark, tables_dir, "valued_all").weights(basis).select(
         "portfolio_id", "ticker", "basis", "denominator", "mv", "weight_pct"
     )
 
@@ -131,7 +132,7 @@ def position_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- rebalancing and screens -------------------------------------------------
 def rebalance_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From raw tables to orders in one call; writes the orders table of the run."""
-    orders = _run(spark, tables_dir).orders().select(*reb.ORDER_COLUMNS)
+    orders = _run(spark, tables_dir, "valued_all").orders().select(*reb.ORDER_COLUMNS)
     return write_and_read(orders, run_folder(spark, "orders"))
 
 
@@ -142,16 +143,19 @@ def rebalance_orders_invested(spark: SparkSession, tables_dir: str) -> DataFrame
     is invested; targets are not rescaled, so the same target fraction asks
     for a smaller order when the portfolio holds cash.
     """
-    return _run(spark, tables_dir).orders("invested").select(*reb.ORDER_COLUMNS)
+    return _run(spark, tables_dir, "valued_all").orders("invested").select(*reb.ORDER_COLUMNS)
 
 
 def position_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all")
     return reb.position_notes(r.orders(), r.policy)
 
 
-def filter_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reb.filter_positions(_run(spark, tables_dir).orders(), role=FILTER_ROLE).select(
+def filter_positions(
+    spark: SparkSession, tables_dir: str, role: str | None = FILTER_ROLE, currency: str | None = None
+) -> DataFrame:
+    orders = _run(spark, tables_dir, "valued_all").orders()
+    return reb.filter_positions(orders, role=role, currency=currency).select(
         "portfolio_id",
         "ticker",
         "role",
@@ -165,20 +169,20 @@ def filter_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def search_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reb.search_positions(_run(spark, tables_dir).orders(), SEARCH_PATTERN).select(
+def search_positions(spark: SparkSession, tables_dir: str, pattern: str = SEARCH_PATTERN) -> DataFrame:
+    return reb.search_positions(_run(spark, tables_dir, "valued_all").orders(), pattern).select(
         "portfolio_id", "ticker", "name", "mv", "weight_pct", "drift_pct", "action"
     )
 
 
 def watchlist_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reb.watchlist(_run(spark, tables_dir).orders()).select(
+    return reb.watchlist(_run(spark, tables_dir, "valued_all").orders()).select(
         "portfolio_id", "ticker", "shares", "target_pct", "rebalance", "rebalance_native", "order_label"
     )
 
 
 def untargeted_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reb.untargeted(_run(spark, tables_dir).orders()).select(
+    return reb.untargeted(_run(spark, tables_dir, "valued_all").orders()).select(
         "portfolio_id", "ticker", "mv", "weight_pct"
     )
 
@@ -188,12 +192,12 @@ def position_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trim_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all")
     return reb.trim_candidates(r.orders(), r.policy)
 
 
 def add_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all")
     return reb.add_candidates(r.orders(), r.policy)
 
 
@@ -203,38 +207,38 @@ def near_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drift_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reb.drift_ranking(_run(spark, tables_dir).orders())
+    return reb.drift_ranking(_run(spark, tables_dir, "valued_all").orders())
 
 
 def rebalance_execution_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
     return reb.execution_plan(r.orders(), r.positions, r.policy)
 
 
 # -- allocation --------------------------------------------------------------
 def allocation_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
     return alloc.allocation_by_dimension(r.weights(), r.totals, r.policy.basis)
 
 
 def allocation_by_dimension_invested(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Allocation per dimension against invested equity; no cash group."""
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
     return alloc.allocation_by_dimension(r.weights("invested"), r.totals, "invested")
 
 
 def holdings_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
     return alloc.holdings_allocation(r.weights(), r.totals, r.policy, r.policy.basis)
 
 
 def allocation_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
     return alloc.allocation_hierarchy(r.weights(), r.totals, r.policy.basis)
 
 
 def theme_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alloc.theme_concentration(_run(spark, tables_dir).weights()).select(
+    return alloc.theme_concentration(_run(spark, tables_dir, "valued_all").weights()).select(
         "portfolio_id", "theme", "mv", "weight_pct", "positions", "rank"
     )
 
@@ -245,32 +249,32 @@ def _buckets(r: PortfolioRun, basis: str | None = None) -> DataFrame:
 
 
 def bucket_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _buckets(_run(spark, tables_dir))
+    return _buckets(_run(spark, tables_dir, "valued_all", "positions", "totals"))
 
 
 def total_dry_powder(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
     return alloc.total_dry_powder(_buckets(r, "total"), r.totals, r.policy)
 
 
 # -- risk --------------------------------------------------------------------
 def largest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all")
     return risk.largest_position(r.positions, r.totals)
 
 
 def top_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all")
     return risk.top_positions(r.weights(), r.policy)
 
 
 def risk_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all")
     return risk.risk_status(r.positions, r.totals, r.policy)
 
 
 def risk_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return risk.risk_exposures(_run(spark, tables_dir).weights())
+    return risk.risk_exposures(_run(spark, tables_dir, "valued_all").weights())
 
 
 def cash_band(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,12 +283,12 @@ def cash_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def concentration_hhi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all")
     return risk.concentration_hhi(r.positions, r.totals, r.policy)
 
 
 def day_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all")
     return risk.day_pnl(r.positions, r.totals)
 
 
@@ -294,7 +298,7 @@ def daily_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def portfolio_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
     return risk.portfolio_kpis(
         r.totals,
         risk.day_pnl(r.positions, r.totals),
@@ -304,7 +308,7 @@ def portfolio_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
     w = r.weights()
     return risk.risk_report(
         r.totals,
@@ -328,16 +332,16 @@ def ledger_with_live(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return perf.ledger_flows(_series(_run(spark, tables_dir)))
+    return perf.ledger_flows(_series(_run(spark, tables_dir, "series")))
 
 
 def reporting_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "series")
     return perf.reporting_periods(_series(r), r.policy)
 
 
-def twr_from_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return perf.twr_from_date(_series(_run(spark, tables_dir)), TWR_START)
+def twr_from_date(spark: SparkSession, tables_dir: str, start: dt.date = TWR_START) -> DataFrame:
+    return perf.twr_from_date(_series(_run(spark, tables_dir, "series")), start)
 
 
 def _twr_periods(r: PortfolioRun) -> DataFrame:
@@ -346,7 +350,7 @@ def _twr_periods(r: PortfolioRun) -> DataFrame:
 
 def twr_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TWR per portfolio and period; writes the result table of the run."""
-    return write_and_read(_twr_periods(_run(spark, tables_dir)), run_folder(spark, "twr_by_period"))
+    return write_and_read(_twr_periods(_run(spark, tables_dir, "series")), run_folder(spark, "twr_by_period"))
 
 
 def prices_in_base_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -370,11 +374,11 @@ def _pulse(r: PortfolioRun) -> DataFrame:
 
 
 def price_pulse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pulse(_run(spark, tables_dir))
+    return _pulse(_run(spark, tables_dir, "valued_all", "positions", "totals"))
 
 
 def performance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals", "series", "position_returns")
     return perf.performance_report(_twr_periods(r), _pulse(r))
 
 
@@ -388,12 +392,12 @@ def dq_duplicate_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dq_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all")
     return dq.dq_reconciliation(r.positions, r.totals)
 
 
 def dq_target_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all")
     return dq.dq_target_budget(r.positions, r.totals, r.bucket_targets)
 
 
@@ -408,18 +412,18 @@ def _scorecard(r: PortfolioRun) -> DataFrame:
 
 def dq_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The data-quality scorecard; writes the scorecard table of the run."""
-    return write_and_read(_scorecard(_run(spark, tables_dir)), run_folder(spark, "dq_scorecard"))
+    return write_and_read(_scorecard(_run(spark, tables_dir, "valued_all", "positions", "totals")), run_folder(spark, "dq_scorecard"))
 
 
 # -- reports -----------------------------------------------------------------
 def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
     return rpt.export_report(r.orders(), r.totals)
 
 
 def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write one CSV per portfolio into a run-stamped folder and read it back."""
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
     path = rpt.write_report_csv(
         rpt.export_report(r.orders(), r.totals), run_folder(spark, "reports"), rpt.run_stamp()
     )

@@ -36,12 +36,17 @@ class _Steps:
         self.written: list[tuple[str, str]] = []
         self._lock = threading.Lock()
 
-    def table(self, name: str, build) -> DataFrame:
-        """Write ``build()`` as table ``name`` unless a completed copy exists; read it back."""
+    def table(self, name: str, build, feeds_others: bool = True) -> DataFrame:
+        """Write ``build()`` as table ``name`` unless a completed copy exists; read it back.
+
+        Once a table that feeds others is rebuilt, all later ones are rebuilt, too, so
+        the night's tables always agree.
+        """
         path = os.path.join(self.root, name)
         done = path_exists(self.spark, os.path.join(path, "_SUCCESS"))
         if self.force or not done:
             write_table(build(), path)
+            self.force = self.force or feeds_others
         with self._lock:
             self.written.append((name, path))
         return self.spark.read.parquet(path)
@@ -61,12 +66,12 @@ def run_daily_refresh(
     src = PortfolioRun(spark, tables_dir, policy)
 
     lots = steps.table("lots", lambda: src.lots)
-    steps.table("holdings_quarantine", lambda: src.holdings_quarantine)
+    steps.table("holdings_quarantine", lambda: src.holdings_quarantine, feeds_others=False)
     snapshots = steps.table("snapshots", lambda: src.snapshots)
-    steps.table("ledger_quarantine", lambda: src.ledger_quarantine)
+    steps.table("ledger_quarantine", lambda: src.ledger_quarantine, feeds_others=False)
 
     # Continue from the stored lots, not from the raw exports.
-    run = PortfolioRun(spark, tables_dir, policy).use(lots=lots, snapshots=snapshots)
+    run = PortfolioRun(spark, tables_dir, policy, stored=("valued_all",)).use(lots=lots, snapshots=snapshots)
     positions = steps.table("positions", lambda: run.positions)
     totals = steps.table("totals", lambda: run.totals)
     run.use(positions=positions, totals=totals)
@@ -112,7 +117,7 @@ def run_daily_refresh(
     # another, so their jobs run concurrently (Spark schedules jobs submitted
     # from several driver threads side by side).
     with ThreadPoolExecutor(max_workers=parallel_reports) as pool:
-        for fut in [pool.submit(steps.table, name, build) for name, build in reports.items()]:
+        for fut in [pool.submit(steps.table, name, build, False) for name, build in reports.items()]:
             fut.result()
     manifest = [(name, path, spark.read.parquet(path).count()) for name, path in steps.written]
     return spark.createDataFrame(manifest, "table string, path string, rows bigint")

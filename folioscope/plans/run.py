@@ -5,8 +5,9 @@
     raw holdings -> current lots -> valued lots -> positions -> totals
                  -> weights -> orders
 
-and exposes each stage as a lazily built DataFrame, built once per run and
-persisted where many reports read it. Market dimensions (quotes, FX pairs,
+and exposes each stage as a lazily built DataFrame. A report that reads a stage
+several times has it written to the run's folder and read back; nothing is
+kept in memory, so the next run sees the tables as they are then. Market dimensions (quotes, FX pairs,
 fallback rates, high-beta list, bucket targets) are size-checked and
 broadcast, so lots are never shuffled by ticker or currency; aggregates
 combine map-side before shuffling on their keys.
@@ -16,11 +17,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.operators import market, positions as pos, rebalance as reb, valuation as val
 from folioscope.operators.common import SMALL_TABLE_ROWS, bounded_broadcast
+from folioscope.plans.storage import run_folder, write_and_read
 from folioscope.policy import DEFAULT_POLICY, Policy
 from folioscope.sources.holdings import ingest_holdings
 from folioscope.sources.ledger import ingest_ledger
@@ -31,7 +32,8 @@ class PortfolioRun:
     """Lazily built stages of one run over the tables in ``tables_dir``.
 
     Pass ``tables`` to supply DataFrames directly (any subset of the table
-    names); the others are read from ``tables_dir``.
+    names); the others are read from ``tables_dir``. Stages named in ``stored``
+    are written under the session's shared folder when first used.
     """
 
     def __init__(
@@ -40,24 +42,19 @@ class PortfolioRun:
         tables_dir: str | None = None,
         policy: Policy = DEFAULT_POLICY,
         tables: dict[str, DataFrame] | None = None,
-        persist: bool = True,
+        stored: tuple[str, ...] = (),
     ):
         self.spark = spark
         self.policy = policy
         self._given = dict(tables or {})
         self._tables = Tables(spark, tables_dir) if tables_dir else None
-        self._persist = persist
+        self._stored = stored
+        self._folder = run_folder(spark, "stages") if stored else None
         self._orders: dict[str, DataFrame] = {}
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a stage that several reports of the run read.
-
-        Valued lots, positions, totals and orders feed most reports; keeping
-        them (memory, spilling to disk) computes each once per run instead of
-        once per branch of every composite report. Lineage stays intact, so a
-        lost executor's blocks are recomputed.
-        """
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self._persist else df
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        """``df``, or its copy in the run's folder if the stage is one of those to store."""
+        return write_and_read(df, f"{self._folder}/{name}") if name in self._stored else df
 
     def table(self, name: str) -> DataFrame:
         if name in self._given:
@@ -96,7 +93,7 @@ class PortfolioRun:
 
     @cached_property
     def snapshots(self) -> DataFrame:
-        return self._keep(self._ledger_ingest[0])
+        return self._ledger_ingest[0]
 
     @property
     def ledger_quarantine(self) -> DataFrame:
@@ -110,7 +107,7 @@ class PortfolioRun:
 
     @cached_property
     def quotes_dim(self) -> DataFrame:
-        """The quote table as a size-checked (cached, broadcast) dimension."""
+        """The quote table as a size-checked dimension."""
         return market.quotes_dimension(self.quotes)
 
     @cached_property
@@ -140,7 +137,8 @@ class PortfolioRun:
     def valued_all(self) -> DataFrame:
         """Every current lot with price, rate and money (capital rows unpriced)."""
         return self._keep(
-            val.value_all_lots(self.lots, self.quotes_dim, self.pairs, self.fx_fallback, self.policy)
+            "valued_all",
+            val.value_all_lots(self.lots, self.quotes_dim, self.pairs, self.fx_fallback, self.policy),
         )
 
     @property
@@ -149,11 +147,11 @@ class PortfolioRun:
 
     @cached_property
     def positions(self) -> DataFrame:
-        return self._keep(pos.consolidate_positions(self.valued_all, self.high_beta))
+        return self._keep("positions", pos.consolidate_positions(self.valued_all, self.high_beta))
 
     @cached_property
     def totals(self) -> DataFrame:
-        return self._keep(val.portfolio_totals(self.valued_all))
+        return self._keep("totals", val.portfolio_totals(self.valued_all))
 
     def weights(self, basis: str | None = None) -> DataFrame:
         return pos.position_weights(self.positions, self.totals, basis or self.policy.basis)
@@ -163,7 +161,8 @@ class PortfolioRun:
         basis = basis or self.policy.basis
         if basis not in self._orders:
             self._orders[basis] = self._keep(
-                reb.rebalance_orders(self.weights(basis), self.pairs, self.fx_fallback, self.policy)
+                "orders" if basis == self.policy.basis else f"orders_{basis}",
+                reb.rebalance_orders(self.weights(basis), self.pairs, self.fx_fallback, self.policy),
             )
         return self._orders[basis]
 
@@ -173,7 +172,7 @@ class PortfolioRun:
         """Each portfolio's ledger snapshots closed by today's live total."""
         from folioscope.operators import performance as perf
 
-        return self._keep(perf.ledger_with_live(self.snapshots, self.totals, self.policy))
+        return self._keep("series", perf.ledger_with_live(self.snapshots, self.totals, self.policy))
 
     @cached_property
     def base_series(self) -> DataFrame:
@@ -182,9 +181,7 @@ class PortfolioRun:
 
         filled = market.forward_filled_prices(self.table("prices"), self.policy)
         base = self.policy.base_currency
-        return self._keep(
-            perf.prices_in_base(filled, perf.instrument_pairs(self.positions, base), base)
-        )
+        return perf.prices_in_base(filled, perf.instrument_pairs(self.positions, base), base)
 
     @cached_property
     def position_returns(self) -> DataFrame:
@@ -193,5 +190,5 @@ class PortfolioRun:
 
         returns = perf.instrument_returns(self.base_series, self.policy)
         return self._keep(
-            perf.position_returns(self.positions, returns, self.policy.base_currency)
+            "position_returns", perf.position_returns(self.positions, returns, self.policy.base_currency)
         )

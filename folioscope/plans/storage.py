@@ -84,20 +84,34 @@ def run_folder(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")
 
 
+def _children(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``; none if it does not exist."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
 class BatchLog:
-    """An append-only table whose rows are grouped by the batch that wrote them.
+    """A table whose rows are grouped by the batch that wrote them.
 
-    Each batch lands in its own partition folder ``log/batch_id=<n>``,
-    written with overwrite, so replaying a batch after a failure rewrites the
-    same rows instead of adding copies. Readers fold the log to the latest
+    Each attempt at a batch writes a folder of its own,
+    ``log/batch_id=<n>/attempt=<k>``. Readers take the newest complete attempt of
+    each batch, so they see a batch whole or not at all, and a replay leaves the
+    earlier rows in place until its own are complete. Readers fold the log to the latest
     row per key, which makes the table independent of how input was cut into
     batches as long as each batch's rows are correct on their own.
 
     With ``fold`` and ``compact_every`` set, every ``compact_every``-th batch
-    also writes the folded table as ``snapshot/batch_id=<n>``; readers then
-    start from the newest complete snapshot and read only later log
-    partitions (pruned by partition filter), so the cost of a read stays
-    bounded however long the stream runs.
+    also writes the folded table under ``snapshot``; readers then start from the newest
+    complete snapshot and read only later batches. Folders that this object wrote and that the
+    snapshot before the newest already covers are removed, so a long
+    stream keeps a bounded number of them, and readers that began before the newest
+    snapshot still find their files.
     """
 
     def __init__(self, spark: SparkSession, path: str, fold=None, compact_every: int | None = None):
@@ -107,50 +121,62 @@ class BatchLog:
         self.snapshot_path = os.path.join(path, "snapshot")
         self.fold = fold
         self.compact_every = compact_every
+        self._own: list[tuple[int, str]] = []
+        self._covered: int | None = None
+
+    def _write(self, df: DataFrame, root: str, batch_id: int) -> None:
+        batch = os.path.join(root, f"batch_id={int(batch_id)}")
+        tried = [int(n.split("=")[1]) for n in _children(self.spark, batch) if n.startswith("attempt=")]
+        folder = os.path.join(batch, f"attempt={max(tried, default=-1) + 1}")
+        df.write.parquet(folder)
+        self._own.append((int(batch_id), folder))
+
+    def _complete(self, root: str) -> dict[int, str]:
+        """The newest complete attempt of each batch under ``root``."""
+        found = {}
+        for name in _children(self.spark, root):
+            if not name.startswith("batch_id="):
+                continue
+            batch = os.path.join(root, name)
+            attempts = sorted((int(n.split("=")[1]) for n in _children(self.spark, batch) if n.startswith("attempt=")), reverse=True)
+            for attempt in attempts:
+                folder = os.path.join(batch, f"attempt={attempt}")
+                if path_exists(self.spark, os.path.join(folder, "_SUCCESS")):
+                    found[int(name.split("=")[1])] = folder
+                    break
+        return found
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(self.log_path, f"batch_id={int(batch_id)}"))
+        self._write(df, self.log_path, batch_id)
         if self.fold is not None and self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            snap = self.fold(self.read()).withColumn("batch_id", F.lit(int(batch_id)))
-            cols = [c for c in snap.columns if c != "batch_id"]
-            snap.select(*cols).write.mode("overwrite").parquet(
-                os.path.join(self.snapshot_path, f"batch_id={int(batch_id)}")
-            )
-
-    def exists(self) -> bool:
-        return path_exists(self.spark, self.log_path)
+            snapshot = self.fold(self.read())
+            self._write(snapshot.drop("batch_id"), self.snapshot_path, batch_id)
+            if self._covered is not None:
+                for number, folder in self._own:
+                    if number < self._covered or (number == self._covered and folder.startswith(self.log_path)):
+                        _delete(self.spark, folder)
+                self._own = [x for x in self._own if path_exists(self.spark, x[1])]
+            self._covered = int(batch_id)
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether the batch was written completely or is part of a snapshot."""
+        return batch_id in self._complete(self.log_path) or any(n >= batch_id for n in self._complete(self.snapshot_path))
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows written by one batch."""
-        return self.spark.read.parquet(os.path.join(self.log_path, f"batch_id={int(batch_id)}"))
+        return self.spark.read.parquet(self._complete(self.log_path)[int(batch_id)])
 
-    def _latest_snapshot(self) -> int | None:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.snapshot_path)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return None
-        ids = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("batch_id=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            ):
-                ids.append(int(name.split("=", 1)[1]))
-        return max(ids) if ids else None
+    def _read(self, root: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.option("basePath", root).parquet(*folders).drop("attempt")
 
     def read(self) -> DataFrame | None:
         """Rows of the newest snapshot (if any) and of every later batch, with batch_id."""
-        if not self.exists():
-            return None
-        log = self.spark.read.option("basePath", self.log_path).parquet(self.log_path)
-        snap_id = self._latest_snapshot()
-        if snap_id is None:
-            return log
-        snap_dir = os.path.join(self.snapshot_path, f"batch_id={snap_id}")
-        snap = self.spark.read.parquet(snap_dir).withColumn("batch_id", F.lit(snap_id))
-        tail = log.filter(F.col("batch_id") > snap_id)
-        return snap.unionByName(tail.select(*snap.columns))
+        snapshots = self._complete(self.snapshot_path)
+        newest = max(snapshots, default=None)
+        later = [f for n, f in sorted(self._complete(self.log_path).items()) if newest is None or n > newest]
+        parts = [self._read(self.snapshot_path, [snapshots[newest]])] if snapshots else []
+        parts += [self._read(self.log_path, later)] if later else []
+        return None if not parts else parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def latest(self, keys, columns) -> DataFrame | None:
         """The row of the latest batch for each key (``columns`` exclude the keys)."""

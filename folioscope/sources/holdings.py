@@ -54,14 +54,13 @@ def export_flags(raw: DataFrame) -> DataFrame:
 def latest_export(raw: DataFrame) -> DataFrame:
     """Lines of each portfolio's latest export, redelivered lines counted once.
 
-    The lines are joined to the small per-portfolio table of latest exports
-    on (portfolio_id, exported_at); adaptive execution broadcasts that table
-    when it is small and otherwise splits a skewed key of the join. Lines
-    equal in (portfolio_id, exported_at, row_seq) are whole copies, so a
-    hash ``distinct`` (combined map-side) removes them. Adds
-    ``has_stop_column``.
+    Lines equal in (portfolio_id, exported_at, row_seq) are whole copies; a hash
+    ``distinct`` over the whole line removes them first. The join to the latest
+    exports comes last, so nothing after it needs a portfolio's lines in
+    one place: adaptive execution broadcasts the small side or splits a
+    portfolio with very many lines over several tasks. Adds ``has_stop_column``.
     """
-    return raw.join(export_flags(raw), ["portfolio_id", "exported_at"]).distinct()
+    return raw.distinct().join(export_flags(raw), ["portfolio_id", "exported_at"])
 
 
 def target_fraction(c, honour_percent_sign: bool = False):
