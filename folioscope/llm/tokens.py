@@ -15,14 +15,16 @@ import numpy as np
 _SPACED = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _UNSPACED = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-# The same in the terms of ``re``, for texts without the characters below.
+# The same in the terms of ``re``, for texts without the unusual characters below.
+_LETTERS = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u017f"
+_CONTRACTIONS = "'(?:[stmd]|re|ve|ll)"
 _SPLITS = {
-    _SPACED: re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+").findall,
-    _UNSPACED: re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+").findall,
+    _SPACED: re.compile(rf" ?[{_LETTERS}]+| ?[0-9]+|{_CONTRACTIONS}| ?[^\s{_LETTERS}0-9]+|\s+(?!\S)|\s+").findall,
+    _UNSPACED: re.compile(rf"[{_LETTERS}]+|[0-9]|{_CONTRACTIONS}|[^\s{_LETTERS}0-9]+").findall,
 }
 
 # Characters that are letters, digits or spaces to one library and not to the other, or may be.
-_UNUSUAL = re.compile("[^\t-\r -~\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u2027\u2030-\u205e]")
+_UNUSUAL = re.compile("[^\t-\r -~\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u017f\u2010-\u2027\u2030-\u205e]")
 
 
 def _byte_letters() -> dict[int, str]:

@@ -201,7 +201,8 @@ def test_encoder_equals_the_tokenizer(texts, name):
     from tokenizers import Tokenizer
 
     plain, fast = Tokenizer.from_file(f"{TOKENIZERS}/{name}"), TextEncoder(f"{TOKENIZERS}/{name}")
-    for text in [*(t or "" for _, t in texts), "a  b \xa0 c \n\n d", "trail  \n", "x½ 3² __a_b don't 'll", "ΣΑΣ à́ ﬁ 日本語"]:
+    sweep = [f"a{chr(c)}b {chr(c)}{chr(c)}1 {chr(c)} " for c in range(32, 0x2070)]
+    for text in [*sweep, *(t or "" for _, t in texts), "a  b \xa0 c \n\n d", "trail  \n", "x½ 3² __a_b don't 'll", "ΣΑΣ à́ ﬁ 日本語"]:
         assert fast.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
