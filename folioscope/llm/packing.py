@@ -67,21 +67,23 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 1, length: int = 20
     kind = narrow_type(max(text_encoder(tokenizer_path).vocab_size, end_id + 1))
 
     def cut(batches):
-        for batch in batches:
-            doc, count, part, before = (batch.column(i).to_numpy(zero_copy_only=False) for i in (1, 2, 3, 4))
+        for batch in (b.slice(at, 100) for b in batches for at in range(0, b.num_rows, 100)):
+            count, part, before = (batch.column(i).to_numpy() for i in (2, 3, 4))
             first = before + np.array([firsts[p] for p in part.tolist()], np.int64)
             last = first + count - 1
             pieces = last // length - first // length + 1
-            row = np.repeat(np.arange(len(doc)), pieces)
+            row = np.repeat(np.arange(len(count)), pieces)
             nth = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             sequence = first[row] // length + nth
             begin = np.maximum(first[row], sequence * length)
             size = np.minimum(last[row] + 1, (sequence + 1) * length) - begin
             start = begin - first[row]
-            ids = [np.frombuffer(x.as_py(), kind).astype("<u4") for x in batch.column(0)]
-            cuts = [ids[r][s : s + n].tobytes() for r, s, n in zip(row.tolist(), start.tolist(), size.tolist(), strict=True)]
+            # The pieces in order are the rows' ids in order, cut elsewhere.
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), kind).astype("<u4")
+            ends = np.concatenate([[0], np.cumsum(4 * size)]).astype(np.int32)
+            cuts = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1).take(pa.array(row)), pa.array(start), pa.array(size), pa.array(cuts, pa.binary()),
+                [batch.column(1).take(pa.array(row)), pa.array(start), pa.array(size), cuts,
                  pa.array(count[row]), pa.array(sequence), pa.array(begin - sequence * length)],
                 ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
             )

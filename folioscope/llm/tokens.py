@@ -64,6 +64,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self._special = [t["content"] for t in spec.get("added_tokens") or []]
@@ -80,7 +81,7 @@ class TextEncoder:
             letters = word.replace(" ", self._letters[32])
         else:
             letters = word.encode().decode("latin-1").translate(self._letters)
-        return array("I", [t.id for t in self._tokenizer.model.tokenize(letters)]).tobytes()
+        return array("I", [t.id for t in self._model.tokenize(letters)]).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` as unsigned 32-bit integers; none for a null or empty text."""
