@@ -15,8 +15,6 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _EMPTY_TOKENS = ["", "nan"]
 # A plain decimal: optional sign, digits, optional fraction, optional exponent.
 _DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-# The same without an exponent.
-_DECIMAL_NO_EXP = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -38,7 +36,7 @@ def clean_text(c, empty_tokens=tuple(_EMPTY_TOKENS)) -> Column:
     return F.when(~s.isin(*empty_tokens), s)
 
 
-def parse_decimal(c, remove: str = ",", allow_exponent: bool = True, trim: bool = False) -> Column:
+def parse_decimal(c, remove: str = ",", trim: bool = False) -> Column:
     """Parse text as a finite double, or null.
 
     Characters in ``remove`` are deleted first (thousands commas by default).
@@ -50,8 +48,7 @@ def parse_decimal(c, remove: str = ",", allow_exponent: bool = True, trim: bool
         s = strip_space(s)
     if remove:
         s = F.regexp_replace(s, "[" + "".join("\\" + ch for ch in remove) + "]", "")
-    pattern = _DECIMAL if allow_exponent else _DECIMAL_NO_EXP
-    v = F.when(s.rlike(pattern), s.try_cast("double"))
+    v = F.when(s.rlike(_DECIMAL), s.try_cast("double"))
     return F.when(F.abs(v) < F.lit(float("inf")), v)
 
 

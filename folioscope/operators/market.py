@@ -124,6 +124,12 @@ def latest_quotes(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
     )
 
 
+def history_dates(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> list[dt.date]:
+    """The trading dates of the history window in order; at most one a day."""
+    closes = usable_closes(prices, policy.as_of, history_start(policy))
+    return sorted(r.price_date for r in closes.select("price_date").distinct().collect())
+
+
 def history_calendar(closes: DataFrame) -> DataFrame:
     """Trading dates of a price window with their index (0-based) and count.
 

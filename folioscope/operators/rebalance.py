@@ -258,3 +258,22 @@ def execution_plan(
         F.lit(None).cast("double").alias("stop_dist_pct"),
     )
     return trims.unionByName(adds).unionByName(stops).unionByName(watch).unionByName(untgt)
+
+
+def block_orders(orders: DataFrame) -> DataFrame:
+    """One order per security from the ADD and TRIM orders of all portfolios.
+
+    ``crossed`` is what buyers and sellers can settle among themselves, ``net`` what is
+    left for the market (positive to buy). Amounts are in the base currency. Sums combine
+    before the shuffle, so a security that most portfolios hold is no burden.
+    """
+    buys, amount = F.col("action") == "ADD", F.col("rebalance")
+    per = orders.filter(F.col("action").isin("ADD", "TRIM")).groupBy("ticker").agg(
+        F.sum(F.when(buys, amount).otherwise(0.0)).alias("buy"),
+        F.sum(F.when(buys, 0.0).otherwise(-amount)).alias("sell"),
+        F.count_if(buys).alias("buyers"),
+        F.count_if(~buys).alias("sellers"),
+    )
+    return per.select(
+        "ticker", "buy", "sell", F.least("buy", "sell").alias("crossed"), (F.col("buy") - F.col("sell")).alias("net"), "buyers", "sellers"
+    )

@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.operators import allocation as alloc
 from folioscope.operators import market
+from folioscope.operators import money_weighted
 from folioscope.operators import performance as perf
 from folioscope.operators import quality as dq
 from folioscope.operators import rebalance as reb
 from folioscope.operators import report as rpt
 from folioscope.operators import risk
+from folioscope.operators import scenarios
 from folioscope.operators import valuation as val
 from folioscope.plans.run import PortfolioRun
 from folioscope.plans.storage import run_folder, write_and_read
@@ -78,6 +80,14 @@ def holdings_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
+def holdings_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each investor changed from one sheet export to the next."""
+    from folioscope.operators.history import holdings_changes as changes
+
+    r = _run(spark, tables_dir)
+    return changes(r.table("holdings"), r.policy)
+
+
 # -- market ------------------------------------------------------------------
 def symbol_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _run(spark, tables_dir)
@@ -102,6 +112,17 @@ def fx_rate_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).fx
 
 
+def daily_close_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price history after the evening job filled its gaps from the live feed."""
+    from folioscope.sources.closes import PriceHistory
+
+    r = _run(spark, tables_dir)
+    history = PriceHistory(spark, run_folder(spark, "closes"))
+    history.load(r.table("prices"))
+    history.update(r.table("ticks"))
+    return history.read()
+
+
 # -- valuation ---------------------------------------------------------------
 def lot_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).valued_lots
@@ -215,6 +236,11 @@ def rebalance_execution_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reb.execution_plan(r.orders(), r.positions, r.policy)
 
 
+def block_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One order per security, netted over the rebalance orders of all portfolios."""
+    return reb.block_orders(_run(spark, tables_dir, "valued_all").orders())
+
+
 # -- allocation --------------------------------------------------------------
 def allocation_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = _run(spark, tables_dir, "valued_all", "positions", "totals")
@@ -322,6 +348,13 @@ def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def value_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each portfolio could lose in a day, by the moves of the past year."""
+    r = _run(spark, tables_dir, "valued_all", "positions")
+    dates = market.history_dates(r.table("prices"), r.policy)
+    return scenarios.value_at_risk(r.positions, r.totals, r.base_series, dates, r.policy)
+
+
 # -- performance -------------------------------------------------------------
 def _series(r: PortfolioRun) -> DataFrame:
     return r.series
@@ -353,6 +386,11 @@ def twr_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_and_read(_twr_periods(_run(spark, tables_dir, "series")), run_folder(spark, "twr_by_period"))
 
 
+def money_weighted_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Return on each investor's own payments since the start."""
+    return money_weighted.money_weighted_return(_series(_run(spark, tables_dir)))
+
+
 def prices_in_base_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).base_series
 

@@ -24,8 +24,8 @@ def _text(x: str) -> str:
     return f"(CASE WHEN {s} IN ('', 'nan') THEN NULL ELSE {s} END)"
 
 
-def _num(x: str, exponent: bool = True) -> str:
-    pattern = r"[+-]?[0-9]+(\.[0-9]+)?" + (r"([eE][+-]?[0-9]+)?" if exponent else "")
+def _num(x: str) -> str:
+    pattern = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
     return (
         f"(CASE WHEN regexp_full_match({x}, '{pattern}') "
         f"AND isfinite(TRY_CAST({x} AS DOUBLE)) THEN TRY_CAST({x} AS DOUBLE) END)"
@@ -209,8 +209,8 @@ lp AS (
   SELECT DISTINCT portfolio_id, row_seq,
     CASE WHEN regexp_full_match({_strip('snap_date')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
          THEN CAST(try_strptime({_strip('snap_date')}, '%Y-%m-%d') AS DATE) END AS snap_date,
-    {_num(_strip("replace(total_value, ',', '')"), exponent=False)} AS total_value,
-    {_num(_strip("replace(capital, ',', '')"), exponent=False)} AS capital
+    {_num(_strip("replace(total_value, ',', '')"))} AS total_value,
+    {_num(_strip("replace(capital, ',', '')"))} AS capital
   FROM ledger),
 snapshots AS (SELECT * FROM lp
   WHERE snap_date IS NOT NULL AND total_value IS NOT NULL AND capital IS NOT NULL)"""

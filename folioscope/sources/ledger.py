@@ -15,8 +15,8 @@ def parse_ledger(raw: DataFrame) -> DataFrame:
     """Typed ledger lines, one per (portfolio_id, row_seq), with a drop reason.
 
     Dates must be ISO ``yyyy-mm-dd`` after trimming; amounts plain decimals
-    after trimming and removing thousands commas (no currency signs, no
-    exponent). ``reason`` is null for a usable line.
+    after trimming and removing thousands commas (an exponent is allowed, as in
+    1.0063e+06; currency signs are not). ``reason`` is null for a usable line.
     """
     raw = conform(raw, LEDGER_RAW_SCHEMA, LEDGER_REQUIRED)
     # Lines equal in (portfolio_id, row_seq) are whole copies.
@@ -24,8 +24,8 @@ def parse_ledger(raw: DataFrame) -> DataFrame:
         "portfolio_id",
         "row_seq",
         parse_iso_date("snap_date").alias("snap_date"),
-        parse_decimal("total_value", allow_exponent=False, trim=True).alias("total_value"),
-        parse_decimal("capital", allow_exponent=False, trim=True).alias("capital"),
+        parse_decimal("total_value", trim=True).alias("total_value"),
+        parse_decimal("capital", trim=True).alias("capital"),
         F.col("snap_date").alias("raw_snap_date"),
         F.col("total_value").alias("raw_total_value"),
         F.col("capital").alias("raw_capital"),
