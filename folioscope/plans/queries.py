@@ -140,6 +140,15 @@ def portfolio_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).totals
 
 
+def valuation_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily account values since each portfolio's first export; writes the series as a table."""
+    from folioscope.operators.backfill import valuation_backfill as backfill
+
+    r = _run(spark, tables_dir)
+    daily = backfill(r.table("holdings"), r.table("prices"), r.fx_fallback, r.policy)
+    return write_and_read(daily, run_folder(spark, "daily_values"))
+
+
 def position_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(spark, tables_dir).positions
 
