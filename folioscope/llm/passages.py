@@ -25,9 +25,17 @@ def _window_keys(hashes: np.ndarray, window: int) -> np.ndarray:
     return least
 
 
-def _key_runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where runs of equal keys begin, and their lengths."""
+def _key_runs(keys: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal keys begin, and their lengths.
+
+    One place in a text gives its hash to no more windows than overlap there. Only words that
+    repeat keep a key for longer; such runs are cut at that length, so that no passage is long.
+    """
     begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    most = window - max(1, window // 5) + 1
+    pieces = -(-np.diff(np.append(begins, len(keys))) // most)
+    nth = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begins = np.repeat(begins, pieces) + most * nth
     return begins, np.diff(np.append(begins, len(keys)))
 
 
@@ -63,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
                 words = text.as_py().split()
                 if len(words) >= window:
                     least = _window_keys(hashes.of(words), window)
-                    begins, sizes = _key_runs(least)
+                    begins, sizes = _key_runs(least, window)
                     for out, x in zip(found, (np.full(len(begins), row), least[begins].view(np.int64), begins), strict=True):
                         out.append(x)
             row, key, begin = (np.concatenate([np.zeros(0, np.int64), *x]) for x in found)
@@ -89,7 +97,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             for doc, h1, h2, text, wanted_begins in zip(*(batch.column(i) for i in (0, 1, 2)), batch.column(3).cast(pa.binary()), batch.column(4), strict=True):
                 words = text.as_py().split()
                 least = _window_keys(hashes.of(words), window)
-                begins, sizes = _key_runs(least)
+                begins, sizes = _key_runs(least, window)
                 take = np.isin(begins, wanted_begins.values.to_numpy())
                 for b, n in zip(begins[take].tolist(), sizes[take].tolist(), strict=True):
                     out.append((int(least[b].view(np.int64)), doc.as_py(), h1.as_py(), h2.as_py(), b, b" ".join(words[b : b + n + window - 1])))

@@ -22,6 +22,7 @@ from folioscope.llm.quality import fit_quality, score_quality
 from folioscope.llm.simhash import drop_near_duplicates, near_duplicates
 from folioscope.llm.tokens import TextEncoder
 from folioscope.llm.warc import BundleReader, parse_records, read_archives, write_archives
+from folioscope.llm.words import WordHashes, run_hashes
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -115,6 +116,15 @@ def test_repeated_passages_go(docs, texts):
     assert counted(remove_repeated_passages(docs).collect()) == want
 
 
+def test_a_long_repetitive_text_shares_keys_with_many_others(spark):
+    # Made-up texts around the letter whose runs have the smallest hash, which therefore is the key of all.
+    same = min("abcdefghijklmnopqrstuvwxyz", key=lambda c: run_hashes(WordHashes().of([c.encode()] * 10), 10)[0])
+    rows = [(1, f"{same} " * 5_000_000), (2, f"{same} " * 60 + "end"), (3, f"{same} " * 49 + "end")]
+    rows += [(10 + i, f"{prose(2 * i, 20)} {f'{same} ' * 10}{prose(2 * i + 1, 20)}") for i in range(4000)]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert counted(got.filter("n_removed > 0").collect()) == Counter([(2, 61, 60, "end"), (3, 50, 50, "")])
+
+
 def test_benchmark_passages_are_found(spark, docs):
     item = prose(50, 40)
     words = item.split()
