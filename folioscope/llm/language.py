@@ -51,38 +51,41 @@ class LanguageIdentifier:
                 zstandard.ZstdCompressor(level=_LEVEL, dict_data=words, write_content_size=False, write_dict_id=False)
             )
 
-    def identify(self, text: str | None) -> tuple[str, float]:
-        """The language and its margin: how much longer the second smallest result is, from 0 to 1."""
+    def identify(self, text: str | None) -> tuple[str, float, int]:
+        """The language, and how much longer the second smallest result is: as a share of it, and in bytes."""
         if not text or not self.languages or not any(map(str.isalpha, text)):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, 0
         data = text.lower().encode("utf-8", "replace")
         step = ceil(len(data) / ceil(len(data) / _BLOCK))
         blocks = [data[i : i + step] for i in range(0, len(data), step)]
         sizes = sorted((sum(len(c.compress(b)) for b in blocks), k) for k, c in enumerate(self._compressors))
-        margin = 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
-        return self.languages[sizes[0][1]], margin
+        best, winner = sizes[0]
+        if len(sizes) == 1:
+            return self.languages[winner], 1.0, best
+        return self.languages[winner], 1 - best / sizes[1][0], sizes[1][0] - best
 
 
-def identify_languages(docs: DataFrame, profiles: dict[str, bytes], min_margin: float = 0.002) -> DataFrame:
+def identify_languages(docs: DataFrame, profiles: dict[str, bytes], min_margin: float = 0.002, min_lead: int = 3) -> DataFrame:
     """``row`` (the input row), ``lang_pred``, ``score`` and ``rejected`` for every row of ``docs``.
 
     The whole text is compressed with the dictionary of each language. ``score``
     is the winner's margin over the runner-up as a share of the latter's size.
-    Rows are ``rejected`` if that margin is under ``min_margin`` or if the text
-    is null or has no letter; only the latter are of language ``und``. Ties go to the
+    Rows are ``rejected`` if that margin is under ``min_margin`` or under ``min_lead`` bytes, or if
+    the text is null or has no letter; only the latter are of language ``und``. The bytes
+    matter for short texts, where one byte is a large share but says little. Ties go to the
     language first in the alphabet. With no profile, every row is ``und``.
     """
     wide = docs.select(F.struct("*").alias("row"))
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, lead long")
     def predict(texts):
         import pandas as pd
 
         if not hasattr(shared, "identifier"):
             shared.identifier = LanguageIdentifier(shared.value)
-        return pd.DataFrame([shared.identifier.identify(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([shared.identifier.identify(t) for t in texts], columns=["lang_pred", "score", "lead"])
 
     found = wide.withColumn("found", predict(F.col("row.text").cast("string")))
-    rejected = (F.col("found.lang_pred") == UNKNOWN) | (F.col("found.score") < min_margin)
+    rejected = (F.col("found.lang_pred") == UNKNOWN) | (F.col("found.score") < min_margin) | (F.col("found.lead") < min_lead)
     return found.select("row", "found.lang_pred", "found.score", rejected.alias("rejected"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from folioscope.llm.archive import read_token_files, write_token_files
 from folioscope.llm.components import connected_components
-from folioscope.llm.language import UNKNOWN, identify_languages, language_profiles
+from folioscope.llm.language import UNKNOWN, LanguageIdentifier, identify_languages, language_profiles
 from folioscope.llm.leaks import find_leaks
 from folioscope.llm.lines import drop_shared_lines
 from folioscope.llm.neighbours import nearest_neighbours
@@ -146,6 +146,12 @@ def test_languages_are_told_apart_and_unclear_texts_rejected(spark, docs):
     profiles = language_profiles(known)
     new = spark.createDataFrame([(i, text(k, 500 + i), k) for i in range(20) for k in ("aa", "bb")], "doc_id long, text string, lang string")
     assert identify_languages(new, profiles).filter("lang_pred = row.lang and not rejected").count() == 40
+    # Made-up short texts, half in each language: a lead of one or two bytes is too little.
+    mixed = [f"{text('aa', i)[:20]} {text('bb', i)[:20]}" for i in range(600, 900)]
+    one, two = LanguageIdentifier(profiles)._compressors
+    narrow = {t for t in mixed if 0 < abs(len(one.compress(t.encode())) - len(two.compress(t.encode()))) < 3}
+    found = identify_languages(spark.createDataFrame([(t,) for t in mixed], "text string"), profiles).filter("rejected").collect()
+    assert narrow and narrow <= {r.row.text for r in found}
     odd = {r.row.doc_id: r for r in identify_languages(docs, profiles).collect()}
     assert {odd[i].lang_pred for i in (4, 5, 6)} == {UNKNOWN} and odd[4].rejected
     assert identify_languages(docs, {}).filter("lang_pred <> 'und'").isEmpty()
