@@ -12,15 +12,15 @@ UNKNOWN = "und"
 
 _LEVEL = 6
 _BLOCK = 1000  # bytes; longer texts are compressed in equal blocks, so that their own words don't replace the dictionary's
-_DICTIONARY = 110_000  # bytes
 
 
-def language_profiles(labelled: DataFrame, texts: int = 400, chars: int = 2000) -> dict[str, bytes]:
+def language_profiles(labelled: DataFrame, texts: int = 400, chars: int = 2000, size: int = 110_000) -> dict[str, bytes]:
     """A raw-content dictionary for each language of ``labelled(doc_id, text, lang)``.
 
     The sample is bounded: the first ``chars`` characters of at most ``texts``
-    documents of each language, chosen by a hash of ``doc_id``. Rows with a null
-    or blank text or a null ``lang`` are left out.
+    documents of each language, chosen by a hash of ``doc_id``, and of those joined the
+    first ``size`` bytes. That usually leaves fewer texts: some 75 of 1,500 bytes each. Rows with
+    a null or blank text or a null ``lang`` are left out.
     """
     known = labelled.select(F.col("doc_id").alias("doc"), F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"))
     known = known.filter("lang is not null and trim(text) <> ''")
@@ -35,7 +35,7 @@ def language_profiles(labelled: DataFrame, texts: int = 400, chars: int = 2000)
         got = profiles.setdefault(row.lang, [])
         if len(got) < texts:
             got.append(row.first.text.lower().encode())
-    return {lang: b"\n".join(got)[:_DICTIONARY] for lang, got in profiles.items()}
+    return {lang: b"\n".join(got)[:size] for lang, got in profiles.items()}
 
 
 class LanguageIdentifier:

@@ -144,6 +144,7 @@ def test_languages_are_told_apart_and_unclear_texts_rejected(spark, docs):
 
     known = spark.createDataFrame([(i, text(k, i), k) for i in range(40) for k in ("aa", "bb")] + [(90, None, "aa"), (91, "x", None)], "doc_id long, text string, lang string")
     profiles = language_profiles(known)
+    assert {k: v[:700] for k, v in profiles.items()} == language_profiles(known, size=700)
     new = spark.createDataFrame([(i, text(k, 500 + i), k) for i in range(20) for k in ("aa", "bb")], "doc_id long, text string, lang string")
     assert identify_languages(new, profiles).filter("lang_pred = row.lang and not rejected").count() == 40
     # Made-up short texts, half in each language: a lead of one or two bytes is too little.
