@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -11,9 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.llm.words import WordHashes, run_hashes
+from folioscope.plans.storage import run_folder, write_and_read
 
 SHINGLE = 5
 
+_BLOCK_BYTES = 20_000_000
+
 _LEAKS = "array<struct<item_id:long,start:long,similarity:double>>"
 _ARROW = pa.list_(pa.struct([("item_id", pa.int64()), ("start", pa.int64()), ("similarity", pa.float64())]))
 
@@ -111,18 +115,41 @@ def find_leaks(
     five-word shingles, and count from ``min_similarity`` on. Case and ASCII punctuation are
     ignored. Each leak has the item's id, the word where its best match starts and the similarity.
 
-    The items go to all tasks in blocks of about ``block_items``, one column each, so a large
-    benchmark takes more columns rather than more memory. Items with a
+    The items go to all tasks in blocks of about ``block_items``, or fewer if their texts are long.
+    Each block is a pass of its own over the documents, so a large benchmark takes more
+    time rather than more memory. Items with a
     null id or fewer than five words match nothing. A null, empty or short text has no leaks.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna()
-    blocks = ceil(items.count() / block_items)
-    found = [F.array().cast(_LEAKS)]
+    spark = docs.sparkSession
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().distinct()
+    count, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = ceil(max(count / block_items, size / _BLOCK_BYTES))
+    rows, text = docs.select(F.struct("*").alias("row")), F.col("row.text").cast("string")
+
+    def share(block: int):
+        part = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        return spark.sparkContext.broadcast([(r.item_id, r.text.encode()) for r in part.toLocalIterator()])
+
+    if blocks == 0:
+        return rows.withColumn("leaks", F.array().cast(_LEAKS))
+    if blocks == 1:
+        return rows.withColumn("leaks", _finder(share(0), min_similarity, max_bits)(text))
+
+    # Equal texts have equal leaks, so two hashes of the text stand for the document.
+    keys = {"h1": F.xxhash64(text), "h2": F.xxhash64(F.lit(1), text)}
+    folder, found = run_folder(spark, "leaks"), []
     for block in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        shared = docs.sparkSession.sparkContext.broadcast([(r.item_id, r.text.encode()) for r in rows])
-        found.append(_finder(shared, min_similarity, max_bits)(F.col("row.text").cast("string")))
-    return docs.select(F.struct("*").alias("row")).select("row", F.concat(*found).alias("leaks"))
+        shared = share(block)
+        leaks = rows.select(*(k.alias(n) for n, k in keys.items()), _finder(shared, min_similarity, max_bits)(text).alias("leaks"))
+        found.append(write_and_read(leaks.select("h1", "h2", F.inline("leaks")), f"{folder}/block-{block}"))
+        shared.destroy()
+    best = (
+        reduce(DataFrame.union, found).groupBy("h1", "h2", "item_id")
+        .agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best"))
+        .select("h1", "h2", F.struct("item_id", (-F.col("best.back")).alias("start"), "best.similarity").alias("leak"))
+        .groupBy("h1", "h2").agg(F.sort_array(F.collect_list("leak")).alias("leaks"))
+    )
+    return rows.withColumns(keys).join(best, ["h1", "h2"], "left").select("row", F.coalesce("leaks", F.array().cast(_LEAKS)).alias("leaks"))
 
 
 def _finder(items, min_similarity: float, max_bits: int):

@@ -137,6 +137,19 @@ def test_benchmark_passages_are_found(spark, docs):
     assert find_leaks(docs, benchmark.limit(0)).filter("size(leaks) > 0").isEmpty()
 
 
+def test_each_block_of_a_benchmark_is_a_pass_of_its_own(spark):
+    items = [(i, prose(600 + i, 30)) for i in range(6)]
+    twice = items[0][1].split()
+    items += [(0, " ".join([*twice[:3], "other", *twice[4:]]))]
+    text = " ".join(t for _, t in items[:6])
+    docs = spark.createDataFrame([(1, text), (1, text), (None, items[3][1]), (2, None)], "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), block_items=2)
+    assert "ArrowEvalPython" not in found._jdf.queryExecution().executedPlan().toString()
+    every = tuple((i, 30 * i, 1.0) for i in range(6))
+    got = Counter((r.row.doc_id, tuple(map(tuple, r.leaks))) for r in found.collect())
+    assert got == Counter({(1, every): 2, (None, ((3, 0, 1.0),)): 1, (2, ()): 1})
+
+
 def test_languages_are_told_apart_and_unclear_texts_rejected(spark, docs):
     # Made-up languages: each has its own syllables.
     def text(lang, seed):
