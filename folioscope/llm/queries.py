@@ -7,15 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioscope.llm.alignment import align_tokens
 from folioscope.llm.archive import read_token_files, write_token_files
 from folioscope.llm.language import identify_languages, language_profiles
 from folioscope.llm.leaks import find_leaks
 from folioscope.llm.lines import drop_shared_lines
+from folioscope.llm.manifest import folded, read_proofs, row_digest, write_manifest
 from folioscope.llm.neighbours import nearest_neighbours as find_neighbours
 from folioscope.llm.packing import pack
 from folioscope.llm.passages import remove_repeated_passages
 from folioscope.llm.quality import fit_quality, score_quality
 from folioscope.llm.simhash import near_duplicates
+from folioscope.llm.similar import similar_documents
 from folioscope.llm.warc import read_archives, write_archives
 from folioscope.plans.storage import run_folder
 
@@ -107,3 +110,37 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without runs of 50 words that an earlier one has."""
     left = remove_repeated_passages(_table(spark, tables_dir, "documents"), window=50)
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in a hash tree of the table, and whether it still leads to the root.
+
+    To show that a change is noticed, every seventh document or so is checked with one character more in ``n_chars``.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    columns = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = [F.col("n_chars").cast("decimal(20,0)") + 1 if i == 3 else c for i, c in enumerate(columns)]
+    leaf = row_digest(*columns)
+    leaves = docs.select(
+        F.col("lang").alias("group"), F.col("doc_id").alias("key"), leaf.alias("digest"),
+        F.when(_remainder(7) == 0, row_digest(*changed)).otherwise(leaf).alias("found"),
+    )
+    folder = run_folder(spark, "manifest")
+    write_manifest(leaves, folder)
+    return read_proofs(spark, folder).select(
+        F.col("key").alias("doc_id"), F.col("digest").alias("leaf"), "subroot", "root",
+        F.sha2(F.replace(F.array_join("proof", ""), F.lit("*"), F.lit("")).cast("binary"), 256).alias("proof_sha256"),
+        folded(F.col("found"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def similar_document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of documents that each document shares at least 85 % of its runs of four words with."""
+    return similar_documents(_table(spark, tables_dir, "documents"), shingle=4, percent=85)
+
+
+def token_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece model meet in each document."""
+    found = align_tokens(_table(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+    groups = F.when(F.col("n_a") == 0, "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return found.withColumn("groups_sha256", groups).drop("groups")
