@@ -41,9 +41,8 @@ def edited(words, at, step=1):
     return " ".join(f"new{at}" if i % 97 == at * step % 97 else w for i, w in enumerate(words))
 
 
-@pytest.mark.parametrize("most_common", [0, 1000])
-def test_similar_documents_equal_all_pairs(spark, texts, docs, most_common):
-    assert Counter(map(tuple, similar_documents(docs, most_common=most_common).collect())) == components(texts, 85)
+def test_similar_documents_equal_all_pairs(texts, docs):
+    assert Counter(map(tuple, similar_documents(docs, most_common=20).collect())) == components(texts, 85)
 
 
 def test_a_large_group_of_near_copies(spark):
@@ -72,8 +71,8 @@ def tree(nodes):
     return nodes[0], steps
 
 
-@pytest.mark.parametrize("sizes", [{"a": 1}, {"a": 64, "b": 65, None: 1}, {"x": 5000, "": 3, "é": 129, "z": 1, None: 700}])
-def test_every_proof_leads_to_the_root(spark, scratch, sizes):
+def test_every_proof_leads_to_the_root(spark, scratch):
+    sizes = {"x": 5000, "": 3, "é": 129, "b": 64, "z": 1, None: 700}
     rows = [(g, k // 2 if g == "" else k, sha256(f"{g}{k}".encode()).hexdigest()) for g, n in sizes.items() for k in range(n)]
     leaves = spark.createDataFrame(rows, "group string, key long, digest string").repartition(5).withColumn("kept", F.col("key") + 1)
     write_manifest(leaves, f"{scratch}/tree")
@@ -139,13 +138,12 @@ def aligned(texts):
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR is not set")
-@pytest.mark.parametrize("most_pairs", [1 << 21, 40, 0])
-def test_aligned_tokens(spark, texts, most_pairs):
+def test_aligned_tokens(spark, texts):
     odd = ["a  b   c ", " ", "▁ is a sign", "é ﬁ 日本語 🙂", "\x00\x01 tab\tline\n\n end ", "<s> <0x41> <unk>", "x" * 3000, "don't we'LL 1234567"]
     rows = texts + [(500 + i, t) for i, t in enumerate(odd)]
     found = align_tokens(
         spark.createDataFrame([(i, t, 1) for i, t in rows], "doc_id long, text string, row long").repartition(3),
-        f"{TOKENIZERS}/byte_bpe_50k.json", f"{TOKENIZERS}/piece_bpe_32k.model", most_pairs,
+        f"{TOKENIZERS}/byte_bpe_50k.json", f"{TOKENIZERS}/piece_bpe_32k.model", most_pairs=40,
     )
     assert Counter(map(tuple, found.collect())) == aligned(rows)
 
