@@ -110,7 +110,7 @@ def reporting_periods(series: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     return first.select("portfolio_id", F.inline(rows))
 
 
-def _steps(series: DataFrame) -> DataFrame:
+def growth_steps(series: DataFrame) -> DataFrame:
     """Series rows with their growth factor (null on the first row) and first date."""
     w = Window.partitionBy("portfolio_id").orderBy("step")
     prev_cap = F.lag("capital").over(w)
@@ -151,7 +151,7 @@ def _chain(rows: DataFrame, keys) -> DataFrame:
 
 def twr_from_date(series: DataFrame, start: dt.date) -> DataFrame:
     """Time-weighted return per portfolio from ``start`` to the end of its series."""
-    rows = _steps(series).withColumn("start", F.lit(start))
+    rows = growth_steps(series).withColumn("start", F.lit(start))
     return _chain(rows, ["portfolio_id"])
 
 
@@ -167,7 +167,7 @@ def twr_by_period(series: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
         *[F.struct(F.lit(p).alias("period"), F.lit(starts[p]).alias("start")) for p in PRICE_PERIODS],
         F.struct(F.lit(SINCE_START).alias("period"), F.col("_first").alias("start")),
     )
-    rows = _steps(series).select("portfolio_id", "step", "snap_date", "growth", F.inline(periods))
+    rows = growth_steps(series).select("portfolio_id", "step", "snap_date", "growth", F.inline(periods))
     chained = _chain(rows, ["portfolio_id", "period", "start"])
     late = F.when(
         F.col("twr_pct").isNotNull(),

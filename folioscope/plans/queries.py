@@ -1,8 +1,8 @@
 """Entry points: one function per report, each taking ``(spark, tables_dir)``.
 
 ``tables_dir`` holds the input tables as ``<name>.parquet``. Every function
-builds a :class:`PortfolioRun` with the default policy and returns the report
-as a DataFrame with its documented columns. Reports that are jobs (ingest,
+builds a :class:`PortfolioRun` with the given ``policy`` (report date, basis, band,
+list lengths and thresholds) and returns the report as a DataFrame with its documented columns. Reports that are jobs (ingest,
 orders, scorecard, TWR, CSV export, nightly refresh) also write their tables
 into a fresh run folder under the shared work folder and return what they
 wrote, so a returned DataFrame never reads files another call replaced.
@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.operators import allocation as alloc
+from folioscope.operators import crossing
+from folioscope.operators import drawdowns
 from folioscope.operators import market
 from folioscope.operators import money_weighted
 from folioscope.operators import performance as perf
@@ -35,13 +37,13 @@ SEARCH_PATTERN = "fund|^b"
 FILTER_ROLE = "Core"
 
 
-def _run(spark: SparkSession, tables_dir: str, *stored: str, policy: Policy = DEFAULT_POLICY) -> PortfolioRun:
+def _run(spark: SparkSession, tables_dir: str, *stored: str, policy: Policy) -> PortfolioRun:
     """A run over the tables; ``stored`` names the stages that the report reads several times."""
     return PortfolioRun(spark, tables_dir, policy, stored=stored)
 
 
 # -- ingest ------------------------------------------------------------------
-def holdings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def holdings_ingest(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Clean the latest holdings export per portfolio into a typed lots table.
 
     Writes ``lots`` and ``quarantine`` (lines without a ticker) into a fresh
@@ -50,26 +52,26 @@ def holdings_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from folioscope.sources.holdings import write_holdings_ingest
 
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, policy=policy)
     return write_holdings_ingest(r.table("holdings"), run_folder(spark, "holdings"), r.policy)
 
 
-def ledger_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ledger_ingest(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Parse account-history lines into typed snapshots, quarantining bad lines."""
     from folioscope.sources.ledger import write_ledger_ingest
 
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, policy=policy)
     return write_ledger_ingest(r.table("ledger"), run_folder(spark, "ledger"))
 
 
-def holdings_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+def holdings_current_merge(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Stream the holdings exports into the current-holdings table and return it."""
     import os
 
     from folioscope.sources.current import CurrentHoldings
     from folioscope.sources.tables import read_table_stream
 
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, policy=policy)
     root = run_folder(spark, "current_holdings")
     store = CurrentHoldings(spark, os.path.join(root, "table"), r.policy)
     exports = read_table_stream(spark, tables_dir, "holdings")
@@ -80,43 +82,43 @@ def holdings_current_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read()
 
 
-def holdings_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def holdings_changes(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What each investor changed from one sheet export to the next."""
     from folioscope.operators.history import holdings_changes as changes
 
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, policy=policy)
     return changes(r.table("holdings"), r.policy)
 
 
 # -- market ------------------------------------------------------------------
-def symbol_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+def symbol_universe(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, policy=policy)
     return market.symbol_universe(r.lots, r.policy.base_currency)
 
 
-def latest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).quotes
+def latest_quotes(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return _run(spark, tables_dir, policy=policy).quotes
 
 
-def forward_filled_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+def forward_filled_prices(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, policy=policy)
     return market.forward_filled_prices(r.table("prices"), r.policy)
 
 
-def price_history_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+def price_history_window(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, policy=policy)
     return market.price_history_window(r.table("prices"), r.lots, r.policy)
 
 
-def fx_rate_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).fx
+def fx_rate_resolution(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return _run(spark, tables_dir, policy=policy).fx
 
 
-def daily_close_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_close_update(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The price history after the evening job filled its gaps from the live feed."""
     from folioscope.sources.closes import PriceHistory
 
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, policy=policy)
     history = PriceHistory(spark, run_folder(spark, "closes"))
     history.load(r.table("prices"))
     history.update(r.table("ticks"))
@@ -124,67 +126,67 @@ def daily_close_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # -- valuation ---------------------------------------------------------------
-def lot_valuation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).valued_lots
+def lot_valuation(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return _run(spark, tables_dir, policy=policy).valued_lots
 
 
-def value_at_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return val.value_at_cost(_run(spark, tables_dir).lots)
+def value_at_cost(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return val.value_at_cost(_run(spark, tables_dir, policy=policy).lots)
 
 
-def contributed_capital(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return val.contributed_capital(_run(spark, tables_dir).lots)
+def contributed_capital(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return val.contributed_capital(_run(spark, tables_dir, policy=policy).lots)
 
 
-def portfolio_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).totals
+def portfolio_totals(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return _run(spark, tables_dir, policy=policy).totals
 
 
-def valuation_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def valuation_backfill(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Daily account values since each portfolio's first export; writes the series as a table."""
     from folioscope.operators.backfill import valuation_backfill as backfill
 
-    r = _run(spark, tables_dir)
+    r = _run(spark, tables_dir, policy=policy)
     daily = backfill(r.table("holdings"), r.table("prices"), r.fx_fallback, r.policy)
     return write_and_read(daily, run_folder(spark, "daily_values"))
 
 
-def position_consolidation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).positions
+def position_consolidation(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return _run(spark, tables_dir, policy=policy).positions
 
 
-def position_weights(spark: SparkSession, tables_dir: str, basis: str | None = None) -> DataFrame:
-    return _run(spark, tables_dir, "valued_all").weights(basis).select(
+def position_weights(spark: SparkSession, tables_dir: str, basis: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return _run(spark, tables_dir, "valued_all", policy=policy).weights(basis).select(
         "portfolio_id", "ticker", "basis", "denominator", "mv", "weight_pct"
     )
 
 
 # -- rebalancing and screens -------------------------------------------------
-def rebalance_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rebalance_orders(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """From raw tables to orders in one call; writes the orders table of the run."""
-    orders = _run(spark, tables_dir, "valued_all").orders().select(*reb.ORDER_COLUMNS)
+    orders = _run(spark, tables_dir, "valued_all", policy=policy).orders().select(*reb.ORDER_COLUMNS)
     return write_and_read(orders, run_folder(spark, "orders"))
 
 
-def rebalance_orders_invested(spark: SparkSession, tables_dir: str) -> DataFrame:
+def rebalance_orders_invested(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Drift and orders against invested equity instead of total value.
 
     Investors who treat cash as outside the plan size positions against what
     is invested; targets are not rescaled, so the same target fraction asks
     for a smaller order when the portfolio holds cash.
     """
-    return _run(spark, tables_dir, "valued_all").orders("invested").select(*reb.ORDER_COLUMNS)
+    return _run(spark, tables_dir, "valued_all", policy=policy).orders("invested").select(*reb.ORDER_COLUMNS)
 
 
-def position_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all")
+def position_notes(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", policy=policy)
     return reb.position_notes(r.orders(), r.policy)
 
 
 def filter_positions(
-    spark: SparkSession, tables_dir: str, role: str | None = FILTER_ROLE, currency: str | None = None
+    spark: SparkSession, tables_dir: str, role: str | None = FILTER_ROLE, currency: str | None = None, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    orders = _run(spark, tables_dir, "valued_all").orders()
+    orders = _run(spark, tables_dir, "valued_all", policy=policy).orders()
     return reb.filter_positions(orders, role=role, currency=currency).select(
         "portfolio_id",
         "ticker",
@@ -199,81 +201,86 @@ def filter_positions(
     )
 
 
-def search_positions(spark: SparkSession, tables_dir: str, pattern: str = SEARCH_PATTERN) -> DataFrame:
-    return reb.search_positions(_run(spark, tables_dir, "valued_all").orders(), pattern).select(
+def search_positions(spark: SparkSession, tables_dir: str, pattern: str = SEARCH_PATTERN, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return reb.search_positions(_run(spark, tables_dir, "valued_all", policy=policy).orders(), pattern).select(
         "portfolio_id", "ticker", "name", "mv", "weight_pct", "drift_pct", "action"
     )
 
 
-def watchlist_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reb.watchlist(_run(spark, tables_dir, "valued_all").orders()).select(
+def watchlist_positions(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return reb.watchlist(_run(spark, tables_dir, "valued_all", policy=policy).orders()).select(
         "portfolio_id", "ticker", "shares", "target_pct", "rebalance", "rebalance_native", "order_label"
     )
 
 
-def untargeted_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reb.untargeted(_run(spark, tables_dir, "valued_all").orders()).select(
+def untargeted_positions(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return reb.untargeted(_run(spark, tables_dir, "valued_all", policy=policy).orders()).select(
         "portfolio_id", "ticker", "mv", "weight_pct"
     )
 
 
-def position_facets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reb.position_facets(_run(spark, tables_dir).positions)
+def position_facets(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return reb.position_facets(_run(spark, tables_dir, policy=policy).positions)
 
 
-def trim_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all")
+def trim_candidates(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", policy=policy)
     return reb.trim_candidates(r.orders(), r.policy)
 
 
-def add_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all")
+def add_candidates(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", policy=policy)
     return reb.add_candidates(r.orders(), r.policy)
 
 
-def near_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+def near_stop(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, policy=policy)
     return reb.near_stop(r.positions, r.policy)
 
 
-def drift_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reb.drift_ranking(_run(spark, tables_dir, "valued_all").orders())
+def drift_ranking(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return reb.drift_ranking(_run(spark, tables_dir, "valued_all", policy=policy).orders())
 
 
-def rebalance_execution_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
+def rebalance_execution_plan(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy)
     return reb.execution_plan(r.orders(), r.positions, r.policy)
 
 
-def block_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def block_orders(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One order per security, netted over the rebalance orders of all portfolios."""
-    return reb.block_orders(_run(spark, tables_dir, "valued_all").orders())
+    return reb.block_orders(_run(spark, tables_dir, "valued_all", policy=policy).orders())
+
+
+def cross_allocation(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Who buys how much of each security from whom, before anything goes to the market."""
+    return crossing.cross_allocation(_run(spark, tables_dir, "valued_all", "orders", policy=policy).orders())
 
 
 # -- allocation --------------------------------------------------------------
-def allocation_by_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
+def allocation_by_dimension(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy)
     return alloc.allocation_by_dimension(r.weights(), r.totals, r.policy.basis)
 
 
-def allocation_by_dimension_invested(spark: SparkSession, tables_dir: str) -> DataFrame:
+def allocation_by_dimension_invested(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Allocation per dimension against invested equity; no cash group."""
-    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy)
     return alloc.allocation_by_dimension(r.weights("invested"), r.totals, "invested")
 
 
-def holdings_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
+def holdings_allocation(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy)
     return alloc.holdings_allocation(r.weights(), r.totals, r.policy, r.policy.basis)
 
 
-def allocation_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
+def allocation_hierarchy(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy)
     return alloc.allocation_hierarchy(r.weights(), r.totals, r.policy.basis)
 
 
-def theme_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return alloc.theme_concentration(_run(spark, tables_dir, "valued_all").weights()).select(
+def theme_concentration(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return alloc.theme_concentration(_run(spark, tables_dir, "valued_all", policy=policy).weights()).select(
         "portfolio_id", "theme", "mv", "weight_pct", "positions", "rank"
     )
 
@@ -283,57 +290,57 @@ def _buckets(r: PortfolioRun, basis: str | None = None) -> DataFrame:
     return alloc.bucket_rollup(r.orders(basis), r.totals, r.bucket_targets, basis)
 
 
-def bucket_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _buckets(_run(spark, tables_dir, "valued_all", "positions", "totals"))
+def bucket_rollup(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return _buckets(_run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy))
 
 
-def total_dry_powder(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
+def total_dry_powder(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy)
     return alloc.total_dry_powder(_buckets(r, "total"), r.totals, r.policy)
 
 
 # -- risk --------------------------------------------------------------------
-def largest_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all")
+def largest_position(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", policy=policy)
     return risk.largest_position(r.positions, r.totals)
 
 
-def top_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all")
+def top_positions(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", policy=policy)
     return risk.top_positions(r.weights(), r.policy)
 
 
-def risk_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all")
+def risk_status(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", policy=policy)
     return risk.risk_status(r.positions, r.totals, r.policy)
 
 
-def risk_exposures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return risk.risk_exposures(_run(spark, tables_dir, "valued_all").weights())
+def risk_exposures(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return risk.risk_exposures(_run(spark, tables_dir, "valued_all", policy=policy).weights())
 
 
-def cash_band(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+def cash_band(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, policy=policy)
     return risk.cash_band(r.totals, r.policy)
 
 
-def concentration_hhi(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all")
+def concentration_hhi(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", policy=policy)
     return risk.concentration_hhi(r.positions, r.totals, r.policy)
 
 
-def day_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all")
+def day_pnl(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", policy=policy)
     return risk.day_pnl(r.positions, r.totals)
 
 
-def daily_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir)
+def daily_movers(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, policy=policy)
     return risk.daily_movers(r.positions, r.policy)
 
 
-def portfolio_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
+def portfolio_kpis(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy)
     return risk.portfolio_kpis(
         r.totals,
         risk.day_pnl(r.positions, r.totals),
@@ -342,8 +349,8 @@ def portfolio_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
+def risk_report(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy)
     w = r.weights()
     return risk.risk_report(
         r.totals,
@@ -357,9 +364,9 @@ def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def value_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+def value_at_risk(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """What each portfolio could lose in a day, by the moves of the past year."""
-    r = _run(spark, tables_dir, "valued_all", "positions")
+    r = _run(spark, tables_dir, "valued_all", "positions", policy=policy)
     dates = market.history_dates(r.table("prices"), r.policy)
     return scenarios.value_at_risk(r.positions, r.totals, r.base_series, dates, r.policy)
 
@@ -369,82 +376,87 @@ def _series(r: PortfolioRun) -> DataFrame:
     return r.series
 
 
-def ledger_with_live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _series(_run(spark, tables_dir))
+def ledger_with_live(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return _series(_run(spark, tables_dir, policy=policy))
 
 
-def ledger_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return perf.ledger_flows(_series(_run(spark, tables_dir, "series")))
+def ledger_flows(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return perf.ledger_flows(_series(_run(spark, tables_dir, "series", policy=policy)))
 
 
-def reporting_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "series")
+def reporting_periods(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "series", policy=policy)
     return perf.reporting_periods(_series(r), r.policy)
 
 
-def twr_from_date(spark: SparkSession, tables_dir: str, start: dt.date = TWR_START) -> DataFrame:
-    return perf.twr_from_date(_series(_run(spark, tables_dir, "series")), start)
+def twr_from_date(spark: SparkSession, tables_dir: str, start: dt.date = TWR_START, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return perf.twr_from_date(_series(_run(spark, tables_dir, "series", policy=policy)), start)
 
 
 def _twr_periods(r: PortfolioRun) -> DataFrame:
     return perf.twr_by_period(_series(r), r.policy)
 
 
-def twr_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+def twr_by_period(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """TWR per portfolio and period; writes the result table of the run."""
-    return write_and_read(_twr_periods(_run(spark, tables_dir, "series")), run_folder(spark, "twr_by_period"))
+    return write_and_read(_twr_periods(_run(spark, tables_dir, "series", policy=policy)), run_folder(spark, "twr_by_period"))
+
+
+def drawdown_periods(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Every fall of each account from its highest point, with its depth and recovery."""
+    return drawdowns.drawdown_periods(_series(_run(spark, tables_dir, policy=policy)))
 
 
-def money_weighted_return(spark: SparkSession, tables_dir: str) -> DataFrame:
+def money_weighted_return(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Return on each investor's own payments since the start."""
-    return money_weighted.money_weighted_return(_series(_run(spark, tables_dir)))
+    return money_weighted.money_weighted_return(_series(_run(spark, tables_dir, policy=policy)))
 
 
-def prices_in_base_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, tables_dir).base_series
+def prices_in_base_series(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return _run(spark, tables_dir, policy=policy).base_series
 
 
 def _position_returns(r: PortfolioRun) -> DataFrame:
     return r.position_returns
 
 
-def position_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _position_returns(_run(spark, tables_dir))
+def position_returns(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return _position_returns(_run(spark, tables_dir, policy=policy))
 
 
-def returns_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return perf.returns_matrix(_position_returns(_run(spark, tables_dir)))
+def returns_matrix(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return perf.returns_matrix(_position_returns(_run(spark, tables_dir, policy=policy)))
 
 
 def _pulse(r: PortfolioRun) -> DataFrame:
     return perf.price_pulse(r.positions, r.totals, _position_returns(r), r.policy)
 
 
-def price_pulse(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _pulse(_run(spark, tables_dir, "valued_all", "positions", "totals"))
+def price_pulse(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return _pulse(_run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy))
 
 
-def performance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all", "positions", "totals", "series", "position_returns")
+def performance_report(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals", "series", "position_returns", policy=policy)
     return perf.performance_report(_twr_periods(r), _pulse(r))
 
 
 # -- data quality ------------------------------------------------------------
-def dq_missing_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dq.dq_missing_fields(_run(spark, tables_dir).positions)
+def dq_missing_fields(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return dq.dq_missing_fields(_run(spark, tables_dir, policy=policy).positions)
 
 
-def dq_duplicate_lots(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dq.dq_duplicate_lots(_run(spark, tables_dir).lots)
+def dq_duplicate_lots(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    return dq.dq_duplicate_lots(_run(spark, tables_dir, policy=policy).lots)
 
 
-def dq_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all")
+def dq_reconciliation(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", policy=policy)
     return dq.dq_reconciliation(r.positions, r.totals)
 
 
-def dq_target_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all")
+def dq_target_budget(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", policy=policy)
     return dq.dq_target_budget(r.positions, r.totals, r.bucket_targets)
 
 
@@ -457,20 +469,20 @@ def _scorecard(r: PortfolioRun) -> DataFrame:
     )
 
 
-def dq_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dq_scorecard(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The data-quality scorecard; writes the scorecard table of the run."""
-    return write_and_read(_scorecard(_run(spark, tables_dir, "valued_all", "positions", "totals")), run_folder(spark, "dq_scorecard"))
+    return write_and_read(_scorecard(_run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy)), run_folder(spark, "dq_scorecard"))
 
 
 # -- reports -----------------------------------------------------------------
-def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
+def export_report(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy)
     return rpt.export_report(r.orders(), r.totals)
 
 
-def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_csv_export(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Write one CSV per portfolio into a run-stamped folder and read it back."""
-    r = _run(spark, tables_dir, "valued_all", "positions", "totals")
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy)
     path = rpt.write_report_csv(
         rpt.export_report(r.orders(), r.totals), run_folder(spark, "reports"), rpt.run_stamp()
     )
@@ -479,8 +491,8 @@ def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_refresh(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The nightly batch; returns the manifest of tables it wrote."""
     from folioscope.plans.refresh import run_daily_refresh
 
-    return run_daily_refresh(spark, tables_dir, run_folder(spark, "daily"))
+    return run_daily_refresh(spark, tables_dir, run_folder(spark, "daily"), policy)

@@ -54,13 +54,12 @@ def export_flags(raw: DataFrame) -> DataFrame:
 def latest_export(raw: DataFrame) -> DataFrame:
     """Lines of each portfolio's latest export, redelivered lines counted once.
 
-    Lines equal in (portfolio_id, exported_at, row_seq) are whole copies; a hash
-    ``distinct`` over the whole line removes them first. The join to the latest
-    exports comes last, so nothing after it needs a portfolio's lines in
-    one place: adaptive execution broadcasts the small side or splits a
-    portfolio with very many lines over several tasks. Adds ``has_stop_column``.
+    Older exports go first, by a join with one row per portfolio that is broadcast while it is
+    small, so their texts are not shuffled. Lines equal in (portfolio_id, exported_at, row_seq) are
+    whole copies; a hash ``distinct`` over the whole line then removes them, which spreads
+    a portfolio with very many lines over all tasks. Adds ``has_stop_column``.
     """
-    return raw.distinct().join(export_flags(raw), ["portfolio_id", "exported_at"])
+    return raw.join(export_flags(raw), ["portfolio_id", "exported_at"]).distinct()
 
 
 def target_fraction(c, honour_percent_sign: bool = False):

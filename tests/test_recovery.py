@@ -22,7 +22,8 @@ from folioscope.streaming.ticks import TickIngest
 
 def test_a_replaced_table_changes_the_next_result(spark, sf0001, scratch):
     tables = os.path.join(scratch, "tables")
-    shutil.copytree(sf0001, tables)
+    shutil.copytree(sf0001, tables, copy_function=shutil.copyfile)
+    os.chmod(tables, 0o755)  # copytree gives the folder the rights of its source, which may be read-only
 
     def equity():
         return queries.portfolio_totals(spark, tables).agg(F.sum("equity")).first()[0]

@@ -264,3 +264,21 @@ def test_search_ignores_case_for_unicode_letters_and_skips_null_names(spark):
     hits = {r.ticker for r in search_positions(df, "école|^B|ölwerk").collect()}
     assert hits == {"ZZZ", "bank", "YYY"}
     assert {r.ticker for r in search_positions(df, "none").collect()} == set()
+
+
+def test_positions_whose_role_is_cash_share_the_cash_group(spark):
+    # A money-market fund worth 300 beside 100 in cash and 600 in a core fund.
+    run = make_run(spark, [
+        {"ticker": "MMF", "shares": "3", "avg_cost": "100", "strategy_role": "Cash", "target_weight": "0.2"},
+        {"ticker": "FUND", "shares": "6", "avg_cost": "100", "strategy_role": "Core"},
+        {"ticker": "Cash", "shares": "100", "avg_cost": "1"},
+    ], closes={"MMF": [(AS_OF, 100)], "FUND": [(AS_OF, 100)]})
+    tree = alloc.allocation_hierarchy(run.weights(), run.totals).collect()
+    assert sorted((r.level, r.role, r.ticker or "", r.mv, round(r.parent_pct, 6)) for r in tree) == [
+        (1, "Cash", "", 400.0, 40.0), (1, "Core", "", 600.0, 60.0), (2, "Cash", "MMF", 300.0, 75.0), (2, "Core", "FUND", 600.0, 100.0),
+    ]
+    groups = alloc.allocation_by_dimension(run.weights(), run.totals).filter("dimension = 'role'").collect()
+    assert [(r.grp, r.mv, r.positions, r.rank) for r in sorted(groups, key=lambda r: r.rank)] == [("Core", 600.0, 1, 1), ("Cash", 400.0, 2, 2)]
+    buckets = {r.bucket: r for r in alloc.bucket_rollup(run.orders(), run.totals, run.bucket_targets).collect()}
+    assert len(buckets) == 2 and (buckets["Cash"].mv, buckets["Cash"].positions) == (400.0, 2)
+    assert buckets["Cash"].targets_pct == pytest.approx(20) and buckets["Cash"].gap_pct == pytest.approx(30)
