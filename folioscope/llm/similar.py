@@ -16,6 +16,8 @@ from folioscope.llm.words import WordHashes, run_hashes
 from folioscope.plans.storage import run_folder, write_and_read
 
 _CHUNK = 4_000_000
+_LARGE = 3000
+_FEW_SHINGLES = 2_000_000
 
 
 def shingle_set(hashes: WordHashes, text: bytes | None, size: int) -> np.ndarray:
@@ -24,6 +26,16 @@ def shingle_set(hashes: WordHashes, text: bytes | None, size: int) -> np.ndarray
     return np.unique(run_hashes(hashes.of(words), min(size, len(words)))) if words else np.zeros(0, np.uint64)
 
 
+def parity(found: np.ndarray) -> np.ndarray:
+    """Which of 1,024 places get an odd number of the set's hashes, as 64-bit integers; 16,384 for a large set.
+
+    Two sets differ in at least as many shingles as their places differ.
+    """
+    places = 1024 if len(found) < _LARGE else 16_384
+    odd = np.bincount((found % np.uint64(places)).astype(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _common_shingles(texts: DataFrame, shingle: int, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles, at most ``most`` of them, and how often each was seen.
 
@@ -58,14 +70,14 @@ def _common_shingles(texts: DataFrame, shingle: int, most: int) -> tuple[np.ndar
 
 
 def _describe(texts: DataFrame, shingle: int, percent: int, most: int) -> DataFrame:
-    """Each row's shingles, a digest of the set, and the prefix that a similar set must share a shingle with."""
+    """For each row, a digest of its set of shingles, and the prefix that a similar set must share a shingle with."""
     common, times = _common_shingles(texts, shingle, most)
 
     def run(batches):
         hashes = WordHashes()
         for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
-            sets, digests, starts, prefixes = [], [], [], []
-            for text in batch.column(2).cast(pa.binary()):
+            sizes, digests, starts, prefixes, parities = [], [], [], [], []
+            for text in batch.column(0).cast(pa.binary()):
                 found = shingle_set(hashes, text.as_py(), shingle)
                 weight = np.zeros(len(found), np.int64)
                 if len(common):
@@ -73,18 +85,18 @@ def _describe(texts: DataFrame, shingle: int, percent: int, most: int) -> DataFr
                     weight = np.where(common[at] == found, times[at], 0)
                 length = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
                 prefix = found[np.lexsort((found, weight))[:length]]
-                sets.append(found.view(np.int64))
+                sizes.append(len(found))
                 prefixes.append(prefix.view(np.int64))
+                parities.append(parity(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
                 starts.append(xxhash.xxh3_128_digest(np.append(prefix, np.uint64(len(found))).tobytes()))
-            sizes = pa.array([len(s) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), sizes, pa.array(digests, pa.binary()), pa.array(starts, pa.binary()), _lists(prefixes), _lists(sets)],
-                ["row", "doc_id", "n_shingles", "digest", "start", "prefix", "shingles"],
+                [*batch.columns[1:], pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(starts, pa.binary()), _lists(prefixes), _lists(parities)],
+                [*batch.schema.names[1:], "n_shingles", "digest", "start", "prefix", "parity"],
             )
 
-    return texts.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, n_shingles long, digest binary, start binary, prefix array<long>, shingles array<long>"
+    return texts.select("text", F.monotonically_increasing_id().alias("row"), "doc_id", "h1", "h2").mapInArrow(
+        run, "row long, doc_id long, h1 long, h2 long, n_shingles long, digest binary, start binary, prefix array<long>, parity array<long>"
     )
 
 
@@ -100,10 +112,30 @@ def _may_match(percent: int):
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * F.least(n - i, m - j) >= needed)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` of rows whose sets are similar enough, compared shingle by shingle."""
-    needed = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
-    known = sets.select("row", "shingles").join(needed, "row", "left_semi")
+def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int, folder: str) -> DataFrame:
+    """The pairs ``a, b`` of rows whose sets are similar enough, compared shingle by shingle.
+
+    Pairs whose parities differ too much go first. Only the texts of the others are read, and their sets made again.
+    """
+    total = F.col("n_shingles") + F.col("other_shingles")
+    differing = F.aggregate(F.zip_with("parity", "other", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    near = (F.size("parity") != F.size("other")) | ((100 + percent) * differing <= (100 - percent) * total)
+    known = sets.select(F.col("row").alias("a"), "n_shingles", "parity")
+    pairs = write_and_read(
+        pairs.join(known, "a").join(known.toDF("b", "other_shingles", "other"), "b").filter(near).select("a", "b"), f"{folder}-near"
+    )
+
+    def run(batches):
+        hashes = WordHashes()
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
+            found = [shingle_set(hashes, text.as_py(), shingle).view(np.int64) for text in batch.column(1).cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found)], ["row", "shingles"])
+
+    rows = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
+    needed = write_and_read(sets.select("row", "h1", "h2").join(rows, "row"), f"{folder}-rows")
+    # Copies of a text are told apart no further: any of them gives the set.
+    chosen = texts.join(needed, ["h1", "h2"]).select("row", "text").dropDuplicates(["row"])
+    known = write_and_read(chosen.mapInArrow(run, "row long, shingles array<long>"), f"{folder}-sets")
     both = pairs.join(known.select(F.col("row").alias("a"), F.col("shingles").alias("left")), "a").join(
         known.select(F.col("row").alias("b"), F.col("shingles").alias("right")), "b"
     )
@@ -112,11 +144,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return enough.filter((100 + percent) * F.col("shared") >= percent * F.col("total")).select("a", "b")
 
 
-def _links(sets: DataFrame, members: DataFrame, index: DataFrame, percent: int, folder: str) -> DataFrame | None:
+def _links(members: DataFrame, index: DataFrame, percent: int, verified, folder: str) -> DataFrame | None:
     """Links ``a, b`` between rows that connect all similar sets; None if no two share a prefix shingle.
 
-    ``members`` has ``member, group``; ``index`` lists the groups under each shingle of their prefixes. A
-    turn compares one member of each list with the others. Those found similar become
+    ``members`` has ``member, group``; ``index`` lists the groups under each shingle of their prefixes;
+    ``verified`` takes pairs and a folder and returns the similar ones. A turn compares one member of each list with the others. Those found similar become
     one component, and a list matters only as long as it holds several. Once few pairs between
     components are left, all of them are compared. A large group of near copies thus
     costs about as many comparisons as it has members.
@@ -159,7 +191,7 @@ def _links(sets: DataFrame, members: DataFrame, index: DataFrame, percent: int,
         else:
             close = close.select(F.col("member").alias("a"), F.col("other").alias("b"))
         pairs = write_and_read(close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"{folder}/pairs-{turn}")
-        found = write_and_read(_verified(pairs, sets, percent), f"{folder}/links-{turn}")
+        found = write_and_read(verified(pairs, f"{folder}/compared-{turn}"), f"{folder}/links-{turn}")
         links = found if links is None else links.union(found)
         if last:
             return links
@@ -188,7 +220,9 @@ def similar_documents(docs: DataFrame, shingle: int = 4, percent: int = 85, most
     empty table gives an empty result. Other columns are ignored.
     """
     folder = run_folder(docs.sparkSession, "similar")
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").alias("text")).withColumns(
+        {"h1": F.xxhash64("text"), "h2": F.xxhash64(F.lit(1), "text")}
+    )
     sets = write_and_read(_describe(texts, shingle, percent, most_common), f"{folder}/sets")
     filled = sets.filter("n_shingles > 0")
     distinct = write_and_read(filled.groupBy("digest", "start").agg(F.min("row").alias("member"), F.min("doc_id").alias("smallest")), f"{folder}/distinct")
@@ -198,8 +232,10 @@ def similar_documents(docs: DataFrame, shingle: int = 4, percent: int = 85, most
         F.col("row").alias("group"), "members", "n_shingles", F.posexplode("prefix").alias("place", "shingle")
     )
     shared = write_and_read(begun.groupBy("shingle").agg(F.sum("members").alias("n")).filter("n > 1").select("shingle"), f"{folder}/shared")
-    index = write_and_read(begun.drop("members").join(shared, "shingle"), f"{folder}/index")
-    links = _links(sets, members, index, percent, folder)
+    # Nearly all shingles are in one set only and go here, without a shuffle while the others are few.
+    few = F.broadcast(shared) if shared.count() <= _FEW_SHINGLES else shared
+    index = write_and_read(begun.drop("members").join(few, "shingle"), f"{folder}/index")
+    links = _links(members, index, percent, lambda pairs, to: _verified(pairs, sets, texts, shingle, percent, to), folder)
     named = distinct.select("digest", "member", "smallest")
     if links is not None:
         merged = connected_components(links)
