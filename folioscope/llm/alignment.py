@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.llm.frequent import most_frequent
-from folioscope.llm.tokens import TextEncoder, _Remembered, _UNUSUAL
+from folioscope.llm.tokens import TextEncoder, _Remembered, _UNUSUAL, narrow_type
 from folioscope.plans.storage import run_folder, write_and_read
 
-_PAIRS_HELD = 4_000_000
+_PAIRS_HELD = 1_000_000
 
 
 # Stands among the ids of a word whose tokens are not its bytes.
@@ -24,6 +24,8 @@ _CHANGED = np.uint32(0xFFFFFFFF)
 class ByteLevelTokens(TextEncoder):
     """Encodes a space and the text with a byte-level model; special tokens in a text are plain text."""
 
+    _MAX_WORDS = 250_000
+
     def __init__(self, path: str):
         super().__init__(path)
         self._tokenizer.encode_special_tokens = True
@@ -55,7 +57,7 @@ class PieceTokens:
     encoded once and then looked up. Texts with unusual characters are encoded whole.
     """
 
-    _MAX_WORDS = 500_000
+    _MAX_WORDS = 250_000
 
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
@@ -134,11 +136,13 @@ def _encoded(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
 
     def run(batches):
         first, second = _tokens(ByteLevelTokens, path_a), _tokens(PieceTokens, path_b)
+        kinds = narrow_type(first.vocab_size), narrow_type(second.vocab_size)
         for batch in (b.slice(at, 500) for b in batches for at in range(0, b.num_rows, 500)):
             ids = []
             for text in batch.column(2).to_pylist():
                 a, b = (first.ids(text), second.ids(text)) if text else ((), ())
-                ids.append((b"", b"") if _CHANGED in a or _CHANGED in b else (np.array(a, np.uint32).tobytes(), np.array(b, np.uint32).tobytes()))
+                changed = _CHANGED in a or _CHANGED in b
+                ids.append((b"", b"") if changed else tuple(np.array(i, kind).tobytes() for i, kind in zip((a, b), kinds, strict=True)))
             columns = [pa.array([i[k] for i in ids], pa.binary()) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["row", "doc_id", "a", "b"])
 
@@ -152,12 +156,13 @@ class _Aligner:
     def __init__(self, path_a: str, path_b: str):
         first, second = _tokens(ByteLevelTokens, path_a), _tokens(PieceTokens, path_b)
         self.width = second.vocab_size
+        self._kinds = narrow_type(first.vocab_size), narrow_type(second.vocab_size)
         self.numerals = _numerals(max(first.vocab_size, second.vocab_size))
         self._lengths = [np.array([len(b) for b in t.bytes]) for t in (first, second)]
 
     def read(self, stored_a: bytes, stored_b: bytes):
         """Ids of both kinds, the places of overlapping tokens, and each such pair of ids as one number."""
-        a, b = (np.frombuffer(x, np.uint32) for x in (stored_a, stored_b))
+        a, b = (np.frombuffer(x, kind) for x, kind in zip((stored_a, stored_b), self._kinds, strict=True))
         at_a, at_b = overlaps(*(np.cumsum(n[i]) for n, i in zip(self._lengths, (a, b), strict=True)))
         return a, b, at_a, at_b, a[at_a].astype(np.int64) * self.width + b[at_b]
 
