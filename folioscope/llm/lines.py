@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folioscope.plans.storage import run_folder, write_and_read
+
 _SPACE = " \t\n\x0b\f\r"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -18,7 +20,8 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
 
     Lines are exploded and hashed to 128 bits, so only hashes and positions are
     shuffled to count documents and to find each text's dropped positions. The
-    texts themselves move once, to meet those positions.
+    texts themselves move once, to meet those positions. The shared hashes are written to a
+    table first: a short one is then broadcast, and beyond that size Spark can split a line that very many texts hold.
 
     Returns ``row`` (the input row, all its columns), ``text`` (the lines left,
     in order), ``n_lines`` (before) and ``n_dropped``.
@@ -38,11 +41,10 @@ def drop_shared_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
         .filter(F.char_length("form") >= min_chars)
         .select("doc", "digest", "position", F.xxhash64("form").alias("h1"), F.xxhash64(F.lit(1), "form").alias("h2"))
     )
-    shared = (
-        lines.select("h1", "h2", "doc").distinct().groupBy("h1", "h2").count().filter(F.col("count") >= min_docs)
-    )
+    common = lines.select("h1", "h2", "doc").distinct().groupBy("h1", "h2").count().filter(F.col("count") >= min_docs)
+    shared = write_and_read(common.select("h1", "h2"), f"{run_folder(docs.sparkSession, 'lines')}/shared")
     dropped = (
-        lines.join(shared.select("h1", "h2"), ["h1", "h2"])
+        lines.join(shared, ["h1", "h2"])
         .groupBy("doc", "digest")
         .agg(F.collect_set("position").alias("dropped"))
         .select(F.col("doc").alias("of_doc"), F.col("digest").alias("of_digest"), "dropped")
