@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioscope.llm.files import read_files, write_files
+from folioscope.plans.storage import run_folder, write_and_read
 
 # The seekable format's numbers: the kind of frame that decoders skip, and the end of the seek table.
 _SKIPPED_INDEX, _SKIPPED_SEEK_TABLE = 0x184D2A50, 0x184D2A5E
@@ -130,6 +131,9 @@ def write_archives(
     target; they are responses if no copy has an id. Repeated rows give
     repeated records. An empty table gives no bundle.
 
+    The targets are written to a table first: a short one is broadcast, and beyond that size
+    Spark can split a payload that very many pages have.
+
     Records are grouped into independent frames of about ``frame_bytes``; a
     bundle is closed at ``bundle_bytes``, which bounds a task's memory.
     """
@@ -137,11 +141,12 @@ def write_archives(
     known = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"), F.sha2(payload, 256).alias("digest")
     )
-    first = (
+    repeated = (
         pages.select(F.col("page_id").cast("long"), payload.alias("payload")).filter(F.octet_length("payload") >= min_revisit)
         .groupBy(F.sha2("payload", 256).alias("digest")).agg(F.min("page_id").alias("target"), F.count("*").alias("copies"))
         .filter("copies > 1").select("digest", "target")
     )
+    first = write_and_read(repeated, f"{run_folder(pages.sparkSession, 'payloads')}/first")
     rows = known.join(first, "digest", "left").select(
         "page_id", "url", "payload", "digest",
         F.when(~F.col("target").eqNullSafe(F.col("page_id")), F.col("target")).alias("refers_to"),
