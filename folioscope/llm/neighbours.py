@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -79,8 +80,8 @@ def nearest_neighbours(
     Euclidean distance in double precision, and ties go to the smaller ``vec_id``. A
     query never finds its own id.
 
-    Centroids of about ``list_size`` vectors each come from a sample of at most
-    ``sample_rows``; all vectors are indexed. A vector near a border is put on
+    Centroids of about ``list_size`` vectors each come from a sample of about ``sample_rows``
+    at most, drawn by hash, so that all tasks together send no more than that; all vectors are indexed. A vector near a border is put on
     up to ``copies`` lists whose centroids are at most ``border`` times as far as the nearest.
     A query reads up to ``probes`` lists whose centroids are at most ``ratio`` times as far
     as the nearest, and at least eight. Lists and queries meet in a shuffle by list.
@@ -103,10 +104,13 @@ def nearest_neighbours(
     folder = run_folder(vectors.sparkSession, "neighbours")
     listed = write_and_read(rows.distinct().withColumn("copy", copy).filter(F.col("copy") <= k + 1).drop("copy"), f"{folder}/vectors")
     count = listed.count()
-    sample = [r.embedding for r in listed.orderBy(F.xxhash64("vec_id"), "vec_id").limit(min(sample_rows, 32 * (count // list_size + 32))).collect()]
-    sizes = [len(x) for x in sample]
-    dimension = max(set(sizes), key=lambda s: (sizes.count(s), s)) if sizes else 0
-    points = np.array([x for x in sample if len(x) == dimension], float).reshape(-1, max(dimension, 1))
+    wanted = min(sample_rows, 32 * (count // list_size + 32))
+    drawn = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(max(count, 1))) < wanted
+    sample = listed.filter(drawn).select("vec_id", F.col("embedding").cast("array<float>")).toArrow().sort_by("vec_id").column(1)
+    sizes = pc.list_value_length(sample)
+    modes = pc.value_counts(sizes).to_pylist()
+    dimension = max(((m["counts"], m["values"]) for m in modes), default=(0, 0))[1]
+    points = _matrix(sample.filter(pc.equal(sizes, dimension)).combine_chunks()).astype(float) if dimension else np.zeros((0, 1))
     lists = 1
     while lists * 2 <= min(max_lists, count / list_size, len(points) / 4):
         lists *= 2
