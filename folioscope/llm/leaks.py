@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
 from math import ceil
 
@@ -30,79 +31,137 @@ def plain_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_PLAIN).split()
 
 
-def similarity(a: list[bytes], b: list[bytes]) -> float:
+def _shingles(words: list[bytes]) -> Counter:
+    return Counter(tuple(words[i : i + SHINGLE]) for i in range(len(words) - SHINGLE + 1))
+
+
+def similarity(a: Counter, b: Counter) -> float:
     """Shared share of two texts' shingles, each weighted by how often it occurs."""
-    one, two = (Counter(tuple(w[i : i + SHINGLE]) for i in range(len(w) - SHINGLE + 1)) for w in (a, b))
-    return (one & two).total() / max(1, (one | two).total())
+    return (a & b).total() / max(1, (a | b).total())
 
 
-def _prints(sums: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Fingerprints from how many of ``counts`` hashes set each of the 64 bits."""
-    return np.packbits(2 * sums > counts[:, None], axis=1).view(">u8")[:, 0].astype(np.uint64)
+def _prints(sums: np.ndarray, count: int) -> np.ndarray:
+    """Fingerprints from how many of ``count`` hashes set each of the 64 bits."""
+    return np.packbits(2 * sums > count, axis=1).view(">u8")[:, 0].astype(np.uint64)
 
 
 def _bits(hashes: np.ndarray) -> np.ndarray:
     return np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
 
 
+def _blocks(prints: np.ndarray) -> np.ndarray:
+    return prints.astype(">u8").view(np.uint8).reshape(-1, 8)
+
+
+class FingerprintIndex:
+    """Finds all fingerprints within ``max_bits`` of others, by their eight blocks of eight bits.
+
+    Each block has a radius of its own, and the radii add up to ``max_bits - 7``. Two fingerprints
+    that are further apart than that in every block differ in more than ``max_bits`` in all, so
+    looking up each block's value in lists of the fingerprints near it misses none.
+    """
+
+    _PAIRS = 1 << 21
+
+    def __init__(self, prints: np.ndarray, max_bits: int):
+        self._all, self._max_bits, self._lists = prints, max_bits, []
+        values, (radius, wider) = np.arange(256, dtype=np.uint8), divmod(max_bits - 7, 8)
+        for b, block in enumerate(_blocks(prints).T):
+            near = np.bitwise_count(values[:, None] ^ block).astype(int) <= radius + (b < wider)
+            self._lists.append((np.concatenate([[0], np.cumsum(near.sum(axis=1))]), np.nonzero(near)[1]))
+
+    def near(self, prints: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs of positions, in ``prints`` and in the index, in ascending order."""
+        step = max(1, self._PAIRS // len(self._all))
+        for at in range(0, len(prints), step):
+            part = prints[at : at + step]
+            listed = np.zeros(len(part) * len(self._all), bool)
+            for (begins, members), block in zip(self._lists, _blocks(part).T.astype(int), strict=True):
+                sizes = begins[block + 1] - begins[block]
+                skipped = np.cumsum(sizes) - sizes
+                place = np.arange(sizes.sum()) + np.repeat(begins[block] - skipped, sizes)
+                listed[members[place] + np.repeat(np.arange(len(part)) * len(self._all), sizes)] = True
+            one, other = np.divmod(np.flatnonzero(listed), len(self._all))
+            close = np.bitwise_count(part[one] ^ self._all[other]) <= self._max_bits
+            yield from zip((one[close] + at).tolist(), other[close].tolist(), strict=True)
+
+
 class LeakFinder:
     """Finds where texts hold something like one of the given items.
 
-    Items with equal numbers of words share an index: the 64 bits of a
-    fingerprint fall into eight blocks, and two fingerprints within
-    ``max_bits`` differ by at most an eighth of that in some block. Looking up
-    each block therefore misses none within the radius.
+    Items with equal numbers of words share an index of fingerprints. Items too short
+    for a shingle are one sequence each, found where a text has the same words.
     """
 
+    _STEP = 1 << 16
+
     def __init__(self, items: list[tuple[int, bytes]], min_similarity: float = 0.8, max_bits: int = 20):
-        self._least, self._max_bits, self._hashes = min_similarity, max_bits, WordHashes()
+        self._least, self._hashes = min_similarity, WordHashes()
         by_length: dict[int, list] = {}
         for item_id, text in items:
             words = plain_words(text)
-            if len(words) >= SHINGLE:
-                by_length.setdefault(len(words), []).append((item_id, words, run_hashes(self._hashes.of(words), SHINGLE)))
+            if words:
+                hashes = run_hashes(self._hashes.of(words), min(SHINGLE, len(words)))
+                by_length.setdefault(len(words), []).append((item_id, words, hashes))
+        self._short = {n: by_length.pop(n) for n in range(1, SHINGLE) if n in by_length}
         self._known = np.unique(np.concatenate([h for group in by_length.values() for *_, h in group] or [np.zeros(0, np.uint64)]))
-        values, near = np.arange(256, dtype=np.uint8), max_bits // 8
         self._groups = []
         for length, group in sorted(by_length.items()):
-            prints = _prints(np.stack([_bits(h).sum(axis=0, dtype=np.int64) for *_, h in group]), np.array([len(h) for *_, h in group]))
-            blocks = prints.astype(">u8").view(np.uint8).reshape(-1, 8)
-            tables = [np.bitwise_count(values[:, None] ^ blocks[:, b]) <= near for b in range(8)]
-            self._groups.append((length, group, prints, tables))
+            sums = np.stack([_bits(h).sum(axis=0, dtype=np.int64) for *_, h in group])
+            index = FingerprintIndex(_prints(sums, length - SHINGLE + 1), max_bits)
+            self._groups.append((length, [(item_id, _shingles(words)) for item_id, words, _ in group], index))
 
     def find(self, text: bytes | None) -> list[dict]:
-        """Each item in ``text`` with the place (in words) and similarity of its best match."""
+        """Each item in ``text`` with the place (in words) and similarity of its best match, the earliest of equal ones."""
         words = plain_words(text)
-        if len(words) < SHINGLE or not len(self._known):
-            return []
-        hashes = run_hashes(self._hashes.of(words), SHINGLE)
+        hashes = self._hashes.of(words)
+        found: dict[int, tuple[float, int]] = {}
+        for item_id, start, score in (*self._same(words, hashes), *self._similar(words, run_hashes(hashes, SHINGLE))):
+            found[item_id] = max(found.get(item_id, (0.0, 0)), (score, -start))
+        return [{"item_id": k, "start": -s, "similarity": v} for k, (v, s) in sorted(found.items())]
+
+    def _same(self, words: list[bytes], hashes: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        for length, group in self._short.items():
+            runs = run_hashes(hashes, length)
+            held = np.flatnonzero(np.isin(runs, np.concatenate([h for *_, h in group])))
+            values, first = np.unique(runs[held], return_index=True)
+            starts = dict(zip(values.tolist(), held[first].tolist(), strict=True))
+            for item_id, item, (value,) in group:
+                start = starts.get(int(value))
+                if start is not None and words[start : start + length] == item:
+                    yield item_id, start, 1.0
+
+    def _similar(self, words: list[bytes], hashes: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        if not len(hashes) or not len(self._known):
+            return
         at = np.minimum(np.searchsorted(self._known, hashes), len(self._known) - 1)
         shared = np.concatenate([[0], np.cumsum(self._known[at] == hashes)])
         if not shared[-1]:
-            return []
-        found: dict[int, tuple[float, int]] = {}
-        sums = None
-        for length, group, prints, tables in self._groups:
-            # Windows of the item's size, or the whole of a shorter text. To be similar
-            # enough, a window needs that share of the item's shingles.
-            size = min(length, len(words)) - SHINGLE + 1
-            starts = np.flatnonzero(shared[size:] - shared[:-size] >= self._least * (length - SHINGLE + 1) - 1e-9)
-            if not len(starts):
-                continue
-            if sums is None:
-                sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_bits(hashes), axis=0, dtype=np.int32)])
-            windows = _prints(sums[starts + size] - sums[starts], np.full(len(starts), size))
-            blocks = windows.astype(">u8").view(np.uint8).reshape(-1, 8)
-            close = np.zeros((len(windows), len(group)), bool)
-            for b, table in enumerate(tables):
-                close |= table[blocks[:, b]]
-            for w, i in np.argwhere(close & (np.bitwise_count(windows[:, None] ^ prints) <= self._max_bits)).tolist():
-                item_id, item, _ = group[i]
-                start = int(starts[w])
-                score = similarity(words[start : start + length], item)
-                if score >= self._least and score > found.get(item_id, (0.0, 0))[0]:
-                    found[item_id] = (score, start)
-        return [{"item_id": k, "start": s, "similarity": v} for k, (v, s) in sorted(found.items())]
+            return
+        longest = self._groups[-1][0]
+        # Bits are added up for a slice of the text at a time, which bounds the memory of long ones.
+        for begin in range(0, len(hashes), self._STEP):
+            sums = None
+            for length, items, index in self._groups:
+                # Windows of the item's size, or the whole of a shorter text. To be similar
+                # enough, a window needs that share of the item's shingles.
+                size = min(length, len(words)) - SHINGLE + 1
+                held = shared[begin + size : begin + size + self._STEP]
+                least = self._least * (length - SHINGLE + 1) - 1e-9
+                starts = np.flatnonzero(held - shared[begin : begin + len(held)] >= least)
+                if not len(starts):
+                    continue
+                if sums is None:
+                    bits = _bits(hashes[begin : begin + self._STEP + longest])
+                    sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(bits, axis=0, dtype=np.int32)])
+                last = None
+                for window, item in index.near(_prints(sums[starts + size] - sums[starts], size)):
+                    if window != last:
+                        start = begin + int(starts[window])
+                        last, window_shingles = window, _shingles(words[start : start + length])
+                    score = similarity(window_shingles, items[item][1])
+                    if score >= self._least:
+                        yield items[item][0], start, score
 
 
 def find_leaks(
@@ -117,8 +176,8 @@ def find_leaks(
 
     The items go to all tasks in blocks of about ``block_items``, or fewer if their texts are long.
     Each block is a pass of its own over the documents, so a large benchmark takes more
-    time rather than more memory. Items with a
-    null id or fewer than five words match nothing. A null, empty or short text has no leaks.
+    time rather than more memory. Items of fewer than five words match where a text has just these
+    words in a row. Items with a null id or without words match nothing. A null or empty text has no leaks.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).dropna().distinct()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from folioscope.llm.archive import read_token_files, write_token_files
 from folioscope.llm.components import connected_components
 from folioscope.llm.language import UNKNOWN, LanguageIdentifier, identify_languages, language_profiles
-from folioscope.llm.leaks import find_leaks
+from folioscope.llm.leaks import FingerprintIndex, LeakFinder, find_leaks
 from folioscope.llm.lines import drop_shared_lines
 from folioscope.llm.neighbours import nearest_neighbours
 from folioscope.llm.packing import pack
@@ -137,6 +137,47 @@ def test_benchmark_passages_are_found(spark, docs):
     assert find_leaks(docs, benchmark.limit(0)).filter("size(leaks) > 0").isEmpty()
 
 
+def shingles(words):
+    return Counter(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4)))
+
+
+def test_leaks_equal_a_comparison_of_every_window():
+    items = [(i, prose(700 + i, n)) for i, n in enumerate([1, 2, 3, 4, 5, 6, 9, 20, 20, 20, 45, 300])]
+    items += [(7, " ".join(items[7][1].split()[1:])), (20, ""), (21, items[8][1])]
+    texts = ["", "one", items[3][1], items[11][1][: len(items[11][1]) * 9 // 10]]
+    for seed in range(12):
+        draw, words = np.random.default_rng(seed), prose(800 + seed, 60).split()
+        for _, item in items:
+            copy = item.split()
+            if len(copy) > 15 and seed % 3:
+                copy[int(draw.integers(len(copy)))] = "other"
+            words += copy + prose(int(draw.integers(1 << 30)), 5).split()
+        texts.append(" ".join(words * (1 + seed % 2)))
+    finder = LeakFinder([(i, t.encode()) for i, t in items])
+    finder._STEP = 100
+    for text in texts:
+        words, best = text.split(), {}
+        for item_id, item in items:
+            item = item.split()
+            whole = min(len(item), len(words)) if len(item) >= 5 else len(item)
+            for start in range(len(words) - whole + 1 if item and words else 0):
+                one, two = shingles(words[start : start + whole]), shingles(item)
+                score = (one & two).total() / (one | two).total()
+                if score >= 0.8:
+                    best[item_id] = max(best.get(item_id, (0, 0)), (score, -start))
+        assert [(x["item_id"], x["similarity"], x["start"]) for x in finder.find(text.encode())] == [(i, s, -b) for i, (s, b) in sorted(best.items())]
+
+
+def test_fingerprints_within_the_radius_are_all_found():
+    draw = np.random.default_rng(9)
+    known = draw.integers(0, 2**64, 300, dtype=np.uint64)
+    flips = [sum(1 << int(b) for b in draw.choice(64, n % 30, replace=False)) for n in range(300)]
+    asked = known ^ np.array(flips, np.uint64)
+    for most in (3, 12, 20):
+        want = np.argwhere(np.bitwise_count(asked[:, None] ^ known) <= most).tolist()
+        assert [list(x) for x in FingerprintIndex(known, most).near(asked)] == want
+
+
 def test_each_block_of_a_benchmark_is_a_pass_of_its_own(spark):
     items = [(i, prose(600 + i, 30)) for i in range(6)]
     twice = items[0][1].split()
