@@ -37,7 +37,8 @@ def _shingles(words: list[bytes]) -> Counter:
 
 def similarity(a: Counter, b: Counter) -> float:
     """Shared share of two texts' shingles, each weighted by how often it occurs."""
-    return (a & b).total() / max(1, (a | b).total())
+    both = sum(min(a[s], b[s]) for s in a.keys() & b.keys())
+    return both / max(1, a.total() + b.total() - both)
 
 
 def _prints(sums: np.ndarray, count: int) -> np.ndarray:
