@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.operators import allocation as alloc
+from folioscope.operators import audit
 from folioscope.operators import crossing
 from folioscope.operators import drawdowns
 from folioscope.operators import market
@@ -151,6 +152,12 @@ def valuation_backfill(spark: SparkSession, tables_dir: str, policy: Policy = DE
     return write_and_read(daily, run_folder(spark, "daily_values"))
 
 
+def ledger_audit(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Investors' own account-history entries beside the values rebuilt for those days."""
+    snapshots = ledger_ingest(spark, tables_dir, policy)
+    return audit.ledger_audit(snapshots, valuation_backfill(spark, tables_dir, policy), policy)
+
+
 def position_consolidation(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     return _run(spark, tables_dir, policy=policy).positions
 
@@ -371,6 +378,13 @@ def value_at_risk(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT
     return scenarios.value_at_risk(r.positions, r.totals, r.base_series, dates, r.policy)
 
 
+def risk_contributions(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Which positions cause each portfolio's ups and downs, by the moves of the past year."""
+    r = _run(spark, tables_dir, "valued_all", "positions", policy=policy)
+    dates = market.history_dates(r.table("prices"), r.policy)
+    return scenarios.risk_contributions(r.positions, r.totals, r.base_series, dates, r.policy)
+
+
 # -- performance -------------------------------------------------------------
 def _series(r: PortfolioRun) -> DataFrame:
     return r.series

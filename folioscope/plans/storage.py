@@ -158,6 +158,14 @@ class BatchLog:
                 self._own = [x for x in self._own if path_exists(self.spark, x[1])]
             self._covered = int(batch_id)
 
+    def replace(self, df: DataFrame, batch_id: int) -> None:
+        """Let ``df`` stand for all batches up to ``batch_id``, once it is written completely."""
+        self._write(df, self.snapshot_path, batch_id)
+
+    def next_batch(self) -> int:
+        """The number after those of all complete batches and snapshots."""
+        return max([*self._complete(self.log_path), *self._complete(self.snapshot_path)], default=-1) + 1
+
     def has_batch(self, batch_id: int) -> bool:
         """Whether the batch was written completely or is part of a snapshot."""
         return batch_id in self._complete(self.log_path) or any(n >= batch_id for n in self._complete(self.snapshot_path))

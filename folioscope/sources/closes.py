@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioscope.functions.exprs import utc_date
+from folioscope.plans.storage import BatchLog
 
 HISTORY, FEED = "history", "feed"
 
@@ -23,43 +24,35 @@ def feed_closes(ticks: DataFrame) -> DataFrame:
 
 
 class PriceHistory:
-    """Daily closes under ``path``, one folder per month: symbol, price_date, close, source.
+    """Daily closes under ``path``: symbol, price_date, close, source.
 
-    Only closes above 0 are kept. A write replaces whole months, and only those it
-    has rows for, when its last task is done: a failed run leaves the history as it was,
-    and a repeated one leaves it unchanged.
+    Only closes above 0 are kept. Every write adds a folder beside the earlier ones, and readers see it once it
+    is complete. So a run that stops at any moment leaves the history as it was, and a repeated one adds nothing.
     """
 
     COLUMNS = ("symbol", "price_date", "close", "source")
-    _SCHEMA = "symbol string, price_date date, close double, source string, month string"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+        self._log = BatchLog(spark, path, fold=lambda rows: rows, compact_every=100)
 
     def read(self) -> DataFrame:
-        return self._stored().select(*self.COLUMNS)
-
-    def _stored(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(self.path)
-
-    def _write(self, closes: DataFrame) -> None:
-        months = closes.withColumn("month", F.date_format("price_date", "yyyy-MM")).hint("rebalance", "month")
-        months.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(self.path)
+        return self._log.read().select(*self.COLUMNS)
 
     def load(self, prices: DataFrame) -> None:
-        """Take in the usable closes of ``prices(symbol, price_date, close)``."""
+        """Begin the history anew with the usable closes of ``prices(symbol, price_date, close)``."""
         usable = prices.filter("close > 0").select("symbol", "price_date", "close").distinct()
-        self._write(usable.withColumn("source", F.lit(HISTORY)))
+        self._log.replace(usable.withColumn("source", F.lit(HISTORY)), self._log.next_batch())
 
     def update(self, ticks: DataFrame) -> None:
         """Fill days without a usable close from ``ticks``; stored closes stay.
 
-        Reads and rewrites only the months in which the feed has quotes.
+        Writes only the closes it adds, and looks only at stored ones from the feed's first day on.
         """
         quoted = feed_closes(ticks)
-        months = [r.month for r in quoted.select(F.date_format("price_date", "yyyy-MM").alias("month")).distinct().collect()]
-        stored = self._stored().filter(F.col("month").isin(months)).select(*self.COLUMNS)
+        first = quoted.agg(F.min("price_date")).first()[0]
+        if first is None:
+            return
         keys = ["symbol", "price_date"]
-        new = quoted.join(stored.select(*keys), keys, "left_anti").withColumn("source", F.lit(FEED))
-        self._write(stored.unionByName(new))
+        stored = self.read().filter(F.col("price_date") >= first).select(*keys)
+        new = quoted.join(stored, keys, "left_anti").select(*keys, "close", F.lit(FEED).alias("source"))
+        self._log.write(new, self._log.next_batch())
