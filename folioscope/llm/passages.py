@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +14,9 @@ from folioscope.plans.storage import run_folder, write_and_read
 
 _SHARD_WORDS = 500_000
 
+# Changes word hashes so that other runs have the smallest hash.
+_OTHER = np.uint64(0x5851F42D4C957F2D)
+
 
 def _window_keys(hashes: np.ndarray, window: int) -> np.ndarray:
     """The smallest hash of a tenth of each window's words: equal windows have equal keys."""
@@ -39,7 +43,7 @@ def _key_runs(keys: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     return begins, np.diff(np.append(begins, len(keys)))
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 50, heavy: int = 2_000) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` for every row of ``docs(doc_id, text)``.
 
     Removes each word that lies in a run of ``window`` words which also occurs in a
@@ -53,6 +57,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     that are equal as a whole, the one with the smallest id stands for all; the others
     lose all their words if they have a full run.
 
+    A common phrase can be the key of runs in very many contexts. Keys of more than ``heavy`` passages are therefore split by
+    a second one. What still meets under one key is searched in blocks by ascending ``doc_id``, of which only
+    passages with runs not seen before are kept, so a passage of very many documents takes no more memory than one of a few.
+
     A null or empty text has no words. Rows with a null ``doc_id`` neither lose words
     nor make others lose them. Repeated rows share an id and so don't affect each other. An empty table gives
     an empty result. Other columns are ignored.
@@ -78,16 +86,19 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             columns = [batch.column(i).take(pa.array(row)) for i in range(3)]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(key), pa.array(begin)], ["doc_id", "h1", "h2", "key", "begin"])
 
+    folder = run_folder(docs.sparkSession, "passages")
     marked = write_and_read(
         named.select("doc_id", "h1", "h2", "text").mapInArrow(keys, "doc_id long, h1 long, h2 long, key long, begin long"),
-        run_folder(docs.sparkSession, "passages"),
+        f"{folder}/marked",
     )
-    repeated = (
-        marked.groupBy("key").agg(F.min("h1").alias("a"), F.max("h1").alias("b")).filter("a <> b").select("key")
+    counted = marked.groupBy("key").agg(F.min("h1").alias("a"), F.max("h1").alias("b"), F.count("*").alias("passages"))
+    # From a table of its own, Spark can split the join for a very common key.
+    repeated = write_and_read(
+        counted.filter("a <> b").select("key", (F.col("passages") > heavy).alias("heavy")), f"{folder}/repeated"
     )
     wanted = (
         marked.join(repeated, "key").groupBy("h1", "h2")
-        .agg(F.min("doc_id").alias("doc_id"), F.collect_set("begin").alias("begins"))
+        .agg(F.min("doc_id").alias("doc_id"), F.collect_set(F.struct("begin", "heavy")).alias("begins"))
     )
 
     def cut(batches):
@@ -96,39 +107,48 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             out = []
             for doc, h1, h2, text, wanted_begins in zip(*(batch.column(i) for i in (0, 1, 2)), batch.column(3).cast(pa.binary()), batch.column(4), strict=True):
                 words = text.as_py().split()
-                least = _window_keys(hashes.of(words), window)
-                begins, sizes = _key_runs(least, window)
-                take = np.isin(begins, wanted_begins.values.to_numpy())
-                for b, n in zip(begins[take].tolist(), sizes[take].tolist(), strict=True):
-                    out.append((int(least[b].view(np.int64)), doc.as_py(), h1.as_py(), h2.as_py(), b, b" ".join(words[b : b + n + window - 1])))
+                hashed = hashes.of(words)
+                keys = _window_keys(hashed, window)
+                begins, sizes = _key_runs(keys, window)
+                marks = {x["begin"]: x["heavy"] for x in wanted_begins.as_py()}
+                if any(marks.values()):
+                    begins, sizes, keys = _split_runs(begins, sizes, keys, _window_keys(hashed ^ _OTHER, window), marks)
+                else:
+                    take = np.isin(begins, list(marks))
+                    begins, sizes = begins[take], sizes[take]
+                for b, n in zip(begins.tolist(), sizes.tolist(), strict=True):
+                    out.append((int(keys[b].view(np.int64)), doc.as_py(), h1.as_py(), h2.as_py(), b, b" ".join(words[b : b + n + window - 1])))
                 if len(out) >= 20_000:
                     yield _passages(out)
                     out = []
             yield _passages(out)
 
     def search(batches):
-        held, size = [], 0
+        held, size, known, limit = [], 0, 0, _SHARD_WORDS
         for batch in batches:
             at = 0
             keys_ = batch.column(0).to_numpy()
             cuts = np.append(np.flatnonzero(np.diff(keys_)) + 1, len(keys_))
             while at < len(keys_):
-                # The shard goes on to the end of the key under which it becomes full.
-                if held and size >= _SHARD_WORDS and keys_[at] != last:
-                    yield from _search_shard(held, window)
-                    held, size = [], 0
+                if held and size >= limit:
+                    found, firsts = _search_shard(held, known, window)
+                    yield from found
+                    # If the last key goes on, its later passages still have to meet the first ones.
+                    held = firsts.filter(pc.equal(firsts.column(0), int(keys_[at]))).to_batches()
+                    known, size = sum(x.num_rows for x in held), sum(map(_word_count, held))
+                    limit = max(_SHARD_WORDS, 2 * size)
                 end = int(cuts[np.searchsorted(cuts, at, side="right")])
                 held.append(batch.slice(at, end - at))
-                size += sum(len(x) for x in held[-1].column(5).cast(pa.binary()).to_pylist()) // 6
-                last, at = keys_[end - 1], end
+                size += _word_count(held[-1])
+                at = end
         if held:
-            yield from _search_shard(held, window)
+            yield from _search_shard(held, known, window)[0]
 
     passages = named.join(wanted, ["h1", "h2", "doc_id"]).select("doc_id", "h1", "h2", "text", "begins").mapInArrow(
         cut, "key long, doc_id long, h1 long, h2 long, begin long, words string"
     )
     covered = (
-        passages.repartition("key").sortWithinPartitions("key")
+        passages.repartition("key").sortWithinPartitions("key", "doc_id")
         .mapInArrow(search, "doc_id long, h1 long, h2 long, begin long, end long")
         .groupBy("doc_id", "h1", "h2").agg(F.collect_set(F.struct("begin", "end")).alias("cuts"))
     )
@@ -173,8 +193,30 @@ def _passages(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*columns, pa.array([r[5] for r in rows], pa.binary()).cast(pa.string())], [*names, "words"])
 
 
-def _search_shard(held: list[pa.RecordBatch], window: int):
-    """The stretches of words in the shard's passages that an earlier document has."""
+def _split_runs(begins, sizes, keys, second, marks: dict[int, bool]):
+    """The marked runs, the heavy ones cut where the second key changes, and the keys that they then have."""
+    keys, places, lengths = keys.copy(), [], []
+    for b, n in zip(begins.tolist(), sizes.tolist(), strict=True):
+        if b in marks:
+            inner = np.flatnonzero(np.diff(second[b : b + n])) + 1 if marks[b] else np.zeros(0, np.int64)
+            if marks[b]:
+                keys[b : b + n] ^= second[b : b + n]
+            edges = np.concatenate([[0], inner, [n]])
+            places.append(b + edges[:-1])
+            lengths.append(np.diff(edges))
+    return np.concatenate(places), np.concatenate(lengths), keys
+
+
+def _word_count(passages: pa.RecordBatch) -> int:
+    """About how many words the passages have."""
+    return (pc.sum(pc.binary_length(passages.column(5))).as_py() or 0) // 6
+
+
+def _search_shard(held: list[pa.RecordBatch], known: int, window: int) -> tuple[list[pa.RecordBatch], pa.Table]:
+    """The stretches of words in the shard's passages that an earlier document has.
+
+    The first ``known`` passages were searched before. Also returns the passages that are the first to have some run.
+    """
     table = pa.Table.from_batches(held)
     docs, begins = table.column(1).to_numpy(), table.column(4).to_numpy()
     numbers: dict[bytes, int] = {}
@@ -185,7 +227,7 @@ def _search_shard(held: list[pa.RecordBatch], window: int):
     np.minimum.at(owners, which, docs)
     first = PassageIndex(texts, owners, window).first_owners(texts)
     rows, starts, ends = [], [], []
-    for row, (text, doc, begin) in enumerate(zip(which.tolist(), docs.tolist(), begins.tolist(), strict=True)):
+    for row, (text, doc, begin) in enumerate(zip(which[known:].tolist(), docs[known:].tolist(), begins[known:].tolist(), strict=True), known):
         hit = np.flatnonzero(np.diff(np.concatenate([[False], first[text] < doc, [False]])))
         for a, b in hit.reshape(-1, 2).tolist():
             rows.append(row)
@@ -194,4 +236,7 @@ def _search_shard(held: list[pa.RecordBatch], window: int):
     found = table.select([1, 2, 3]).take(pa.array(rows, pa.int64()))
     for name, values in (("begin", starts), ("end", ends)):
         found = found.append_column(name, pa.array(values, pa.int64()))
-    yield from found.to_batches()
+    new = np.array([(f == owner).any() for f, owner in zip(first, owners.tolist(), strict=True)])
+    own = np.flatnonzero(new[which] & (docs == owners[which]))
+    own = own[np.unique(which[own], return_index=True)[1]]
+    return found.to_batches(), table.take(pa.array(own))

@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from made_up import prose
@@ -17,7 +18,7 @@ from folioscope.llm.leaks import FingerprintIndex, LeakFinder, find_leaks
 from folioscope.llm.lines import drop_shared_lines
 from folioscope.llm.neighbours import nearest_neighbours
 from folioscope.llm.packing import pack
-from folioscope.llm.passages import remove_repeated_passages
+from folioscope.llm.passages import _search_shard, remove_repeated_passages
 from folioscope.llm.quality import fit_quality, score_quality
 from folioscope.llm.simhash import drop_near_duplicates, near_duplicates
 from folioscope.llm.tokens import TextEncoder
@@ -102,7 +103,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert len(set(found.values())) == 3
 
 
-def test_repeated_passages_go(docs, texts):
+@pytest.mark.parametrize("heavy", [0, 3, 2000])
+def test_repeated_passages_go(docs, texts, heavy):
     first = {}
     for doc_id, text in sorted((x for x in texts if x[0] is not None), key=lambda x: x[0]):
         words = WORDS.findall(text or "")
@@ -113,7 +115,28 @@ def test_repeated_passages_go(docs, texts):
         words = WORDS.findall(text or "")
         gone = {j for i in range(len(words) - 49) if doc_id is not None and first[tuple(words[i : i + 50])] < doc_id for j in range(i, i + 50)}
         want[doc_id, len(words), len(gone), " ".join(w for j, w in enumerate(words) if j not in gone)] += 1
-    assert counted(remove_repeated_passages(docs).collect()) == want
+    assert counted(remove_repeated_passages(docs, heavy=heavy).collect()) == want
+
+
+def test_passages_of_one_key_are_searched_in_blocks():
+    phrase, shared, window = prose(900, 12), prose(901, 70).split(), 50
+    texts = [f"{prose(902 + i, 45)} {phrase} {prose(2000 + i, 45)}" if i % 3 else " ".join(shared[i % 7 : 60 + i % 11]) for i in range(300)]
+    first, want = {}, set()
+    for doc, text in enumerate(texts):
+        words = text.split()
+        for i in range(len(words) - window + 1):
+            if first.setdefault(tuple(words[i : i + window]), doc) < doc:
+                want |= {(doc, j) for j in range(i, i + window)}
+    names, got, held, known = ["key", "doc_id", "h1", "h2", "begin", "words"], set(), [], 0
+    for at in range(0, len(texts), 40):
+        docs = list(range(at, min(at + 40, len(texts))))
+        numbers = [pa.array(x, pa.int64()) for x in ([7] * len(docs), docs, docs, docs, [0] * len(docs))]
+        held.append(pa.RecordBatch.from_arrays([*numbers, pa.array([texts[d] for d in docs])], names))
+        found, firsts = _search_shard(held, known, window)
+        got |= {(r["doc_id"], j) for b in found for r in b.to_pylist() for j in range(r["begin"], r["end"])}
+        held, known = firsts.to_batches(), len(firsts)
+        assert sum(d % 3 == 0 for d in firsts.column(1).to_pylist()) <= 77
+    assert got == want
 
 
 def test_a_long_repetitive_text_shares_keys_with_many_others(spark):
