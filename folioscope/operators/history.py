@@ -66,3 +66,27 @@ def holdings_changes(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFra
         change.alias("change"),
         kind.alias("change_type"),
     ).filter("change_type is not null")
+
+
+def open_positions(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Securities held now, with the export since which every export lists them.
+
+    ``portfolio_id, ticker, opened, shares`` of each portfolio's latest export, shares above 0. A ticker that was
+    missing from one export counts as opened anew in the next.
+    """
+    lines = raw.select("portfolio_id", "exported_at", "row_seq", "ticker", "shares").distinct()
+    newest_first = Window.partitionBy("portfolio_id").orderBy(F.desc("exported_at"))
+    exports = lines.select("portfolio_id", "exported_at").distinct().withColumn("back", F.row_number().over(newest_first))
+    listed = Window.partitionBy("portfolio_id", "ticker").orderBy("back")
+    return (
+        lines.withColumn("ticker", clean_text("ticker", policy.empty_text_tokens))
+        .filter(~F.col("ticker").isin(CAPITAL_TICKER, CASH_TICKER))
+        .groupBy("portfolio_id", "exported_at", "ticker")
+        .agg(F.sum(F.coalesce(parse_decimal("shares"), F.lit(0.0))).alias("shares"))
+        .join(exports, ["portfolio_id", "exported_at"])
+        .withColumn("nth", F.row_number().over(listed))
+        .filter("nth = back")
+        .groupBy("portfolio_id", "ticker")
+        .agg(F.min("exported_at").alias("opened"), F.max_by("shares", "exported_at").alias("shares"))
+        .filter("shares > 0")
+    )
