@@ -18,6 +18,7 @@ from folioscope.operators import allocation as alloc
 from folioscope.operators import audit
 from folioscope.operators import crossing
 from folioscope.operators import drawdowns
+from folioscope.operators import drift
 from folioscope.operators import market
 from folioscope.operators import money_weighted
 from folioscope.operators import performance as perf
@@ -27,6 +28,7 @@ from folioscope.operators import report as rpt
 from folioscope.operators import risk
 from folioscope.operators import scenarios
 from folioscope.operators import valuation as val
+from folioscope.operators.backfill import daily_lots
 from folioscope.plans.run import PortfolioRun
 from folioscope.plans.storage import run_folder, write_and_read
 from folioscope.policy import DEFAULT_POLICY, Policy
@@ -249,6 +251,15 @@ def drift_ranking(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT
     return reb.drift_ranking(_run(spark, tables_dir, "valued_all", policy=policy).orders())
 
 
+def drift_distribution(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """How far positions of all portfolios strayed from their targets, by day and month."""
+    r = _run(spark, tables_dir, policy=policy)
+    folder = run_folder(spark, "drift")
+    lots = daily_lots(r.table("holdings"), r.table("prices"), r.fx_fallback, r.policy, targets=True)
+    drifts = drift.daily_drift(write_and_read(drift.daily_positions(lots), f"{folder}/positions"), r.policy)
+    return drift.drift_distribution(write_and_read(drift.daily_summaries(drifts), f"{folder}/days"))
+
+
 def rebalance_execution_plan(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     r = _run(spark, tables_dir, "valued_all", "positions", "totals", policy=policy)
     return reb.execution_plan(r.orders(), r.positions, r.policy)
