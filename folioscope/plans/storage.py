@@ -77,6 +77,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """The table at ``path``, written from ``df`` unless an earlier start of the job has completed it."""
+    if not path_exists(df.sparkSession, os.path.join(path, "_SUCCESS")):
+        write_table(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def run_folder(spark: SparkSession, *parts: str) -> str:
     """A fresh folder for one run of a job: ``<work>/<parts>/run-<unique id>``."""
     import uuid

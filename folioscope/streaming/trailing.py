@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from folioscope.functions.exprs import utc_date
 from folioscope.operators.common import QUOTE_TABLE_ROWS, bounded_broadcast
-from folioscope.plans.storage import BatchLog, fold_latest, path_exists
+from folioscope.plans.storage import BatchLog, fold_latest, write_once
 from folioscope.streaming.live import COMPACT_EVERY
 from folioscope.streaming.ticks import TickIngest, usable_price
 
@@ -94,17 +94,12 @@ class TrailingStops:
         self, spark: SparkSession, root: str, positions: DataFrame, prices: DataFrame,
         pct: float = FALL_PCT, feed_start: dt.date = FEED_START, compact_every: int = COMPACT_EVERY,
     ):
-        self.spark, self.pct = spark, pct
+        self.pct = pct
         self.ticks = TickIngest(spark, os.path.join(root, "ticks"), os.path.join(root, "quarantine"))
         self.points = BatchLog(spark, os.path.join(root, "points"), lambda log: fold_latest(log, _HOUR, ["points"]), compact_every)
         self.alerts = BatchLog(spark, os.path.join(root, "alerts"), lambda log: fold_latest(log, _WATCH, ["alerts"]), compact_every)
-        watched, watches = os.path.join(root, "positions"), os.path.join(root, "watches")
-        if not path_exists(spark, os.path.join(watched, "_SUCCESS")):
-            watched_positions(positions, prices, feed_start).write.mode("overwrite").parquet(watched)
-        self.positions = spark.read.parquet(watched)
-        if not path_exists(spark, os.path.join(watches, "_SUCCESS")):
-            self.positions.select(*_WATCH).distinct().write.mode("overwrite").parquet(watches)
-        self.watches = spark.read.parquet(watches)
+        self.positions = write_once(watched_positions(positions, prices, feed_start), os.path.join(root, "positions"))
+        self.watches = write_once(self.positions.select(*_WATCH).distinct(), os.path.join(root, "watches"))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.ticks.process_batch(batch, batch_id)
