@@ -147,32 +147,27 @@ def history_calendar(closes: DataFrame) -> DataFrame:
     )
 
 
-def forward_filled_prices(prices: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def forward_filled_prices(
+    prices: DataFrame, policy: Policy = DEFAULT_POLICY, symbols: DataFrame | None = None
+) -> DataFrame:
     """Daily closes on the shared calendar of the history window, gaps filled.
 
-    Each close is carried over the calendar dates up to the symbol's next
-    close (or the last calendar date). Instead of building a symbols x dates
-    grid and filling it with a window, every close row emits its own run of
-    calendar indexes, so the only shuffle is the one clustering by symbol.
-    Columns: symbol, price_date, close.
+    Each close is repeated for the calendar dates up to the symbol's next
+    close (or the last date). The calendar has at most one date a day and comes first, as a literal; the only
+    shuffle clusters closes by symbol. ``symbols`` (one column, symbol) restricts the series, not the
+    calendar. Columns: symbol, price_date, close.
     """
+    days = F.array(*[F.lit(d) for d in history_dates(prices, policy)]).cast("array<date>")
+    closes = usable_closes(prices, policy.as_of, history_start(policy))
+    if symbols is not None:
+        closes = closes.join(symbols, "symbol", "left_semi")
     # Repeated rows are whole copies; collapsing them map-side first keeps a
     # heavily repeated row from piling into its symbol's window partition.
-    closes = usable_closes(prices, policy.as_of, history_start(policy)).distinct()
-    calendar = history_calendar(closes)
-    indexed = closes.join(F.broadcast(calendar), "price_date")
-    by_symbol = Window.partitionBy("symbol").orderBy("cal_idx")
-    last_idx = F.coalesce(F.lead("cal_idx").over(by_symbol) - 1, F.col("cal_last"))
-    runs = indexed.select(
-        "symbol",
-        "close",
-        F.when(
-            last_idx >= F.col("cal_idx"), F.sequence(F.col("cal_idx"), last_idx)
-        ).alias("_run"),
-    )
-    filled = runs.select("symbol", "close", F.explode("_run").alias("cal_idx"))
-    dates = F.broadcast(calendar.select("cal_idx", "price_date"))
-    return filled.join(dates, "cal_idx").select("symbol", "price_date", "close")
+    by_symbol = Window.partitionBy("symbol").orderBy("price_date")
+    runs = closes.distinct().withColumn("_next", F.lead("price_date").over(by_symbol))
+    at = F.array_position(days, F.col("price_date"))
+    until = F.coalesce(F.array_position(days, F.col("_next")), F.size(days) + 1)
+    return runs.select("symbol", F.explode(F.slice(days, at.cast("int"), (until - at).cast("int"))).alias("price_date"), "close")
 
 
 def price_history_window(

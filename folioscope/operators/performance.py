@@ -13,7 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioscope.operators.market import fx_symbol
+from folioscope.operators.common import bounded_broadcast
+from folioscope.operators.market import fx_symbol, is_fx_symbol
 from folioscope.policy import DEFAULT_POLICY, Policy
 
 PRICE_PERIODS = ("WTD", "MTD", "QTD", "YTD", "1Y")
@@ -193,39 +194,36 @@ def prices_in_base(
     A foreign instrument is divided by its FX pair's close on the same date,
     dropping dates where the pair has no close or a close of 0; when the pair
     has no series at all the native series is used. Fallback rates are never
-    used. Joins are left to adaptive execution, which broadcasts the small
-    side when its measured size allows and splits skewed tickers otherwise.
+    used. A pair's whole series is one small row, so neither currencies nor dates are
+    shuffled; ``pairs`` should come as a size-checked broadcast dimension.
     Columns: ticker, currency, price_date, close_base.
     """
-    series = filled.join(pairs.withColumnRenamed("ticker", "symbol"), "symbol").withColumnRenamed(
-        "symbol", "ticker"
+    fx = (
+        filled.filter(is_fx_symbol("symbol", base_currency))
+        .groupBy(F.col("symbol").alias("_pair"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("price_date", "close"))).alias("_rates"))
     )
-    fx_series = filled.filter(
-        F.col("symbol").startswith(base_currency) & F.col("symbol").endswith("=X")
-    ).select(F.col("symbol").alias("_pair"), "price_date", F.col("close").alias("_fx"))
-    has_series = fx_series.select(F.col("_pair").alias("_has")).distinct()
-    s = (
-        series.withColumn("_pair", fx_symbol("currency", base_currency))
-        .join(has_series, F.col("_pair") == F.col("_has"), "left")
-        .join(fx_series, ["_pair", "price_date"], "left")
-    )
-    native = (F.col("currency") == base_currency) | F.col("_has").isNull()
-    close_base = F.when(native, F.col("close")).when(
-        F.col("_fx").isNotNull() & (F.col("_fx") != 0), F.col("close") / F.col("_fx")
+    series = (
+        filled.withColumnRenamed("symbol", "ticker").join(pairs, "ticker")
+        .withColumn("_pair", fx_symbol("currency", base_currency))
+        .join(bounded_broadcast(fx), "_pair", "left")
     )
+    rate = F.col("_rates")[F.col("price_date")]
+    native = (F.col("currency") == base_currency) | F.col("_rates").isNull()
+    close_base = F.when(native, F.col("close")).when(rate != 0, F.col("close") / rate)
     return (
-        s.select("ticker", "currency", "price_date", close_base.alias("close_base"))
+        series.select("ticker", "currency", "price_date", close_base.alias("close_base"))
         .filter(F.col("close_base").isNotNull())
     )
 
 
 def instrument_returns(base_series: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per (ticker, currency) and price period: return from the last close before the start.
+    """Per (ticker, currency), the return of each price period from the last close before its start.
 
     The base is the last close strictly before the period start, else the
     first close of the series; the end is the final close. One aggregate per
-    instrument computes all five periods. Columns: ticker, currency, period,
-    return_pct.
+    instrument computes all five periods. Columns: ticker, currency, and ``returns``
+    with a (period, return_pct) for each of ``PRICE_PERIODS``, in that order.
     """
     starts = period_starts(policy.as_of)
     aggs = [
@@ -241,17 +239,24 @@ def instrument_returns(base_series: DataFrame, policy: Policy = DEFAULT_POLICY)
         base = F.coalesce(F.col(f"_b{i}"), F.col("_first"))
         ret = F.when(base > 0, (F.col("_last") / base - 1) * 100).otherwise(F.lit(0.0))
         rows.append(F.struct(F.lit(p).alias("period"), ret.alias("return_pct")))
-    return per.select("ticker", "currency", F.inline(F.array(*rows)))
+    return per.select("ticker", "currency", F.array(*rows).alias("returns"))
+
+
+def _with_returns(positions: DataFrame, returns: DataFrame, base_currency: str, how: str = "inner") -> DataFrame:
+    """Positions with the returns of their instrument, a null currency read as the base."""
+    currency = F.coalesce(F.col("currency"), F.lit(base_currency))
+    return positions.select("portfolio_id", "ticker", currency.alias("currency"), "mv").join(returns, ["ticker", "currency"], how)
 
 
 def position_returns(
     positions: DataFrame, returns: DataFrame, base_currency: str = "AUD"
 ) -> DataFrame:
-    """Instrument returns attached to every position holding the instrument."""
-    p = positions.select(
-        "portfolio_id", "ticker", F.coalesce(F.col("currency"), F.lit(base_currency)).alias("currency")
-    )
-    return p.join(returns, ["ticker", "currency"]).select("portfolio_id", "ticker", "period", "return_pct")
+    """Instrument returns attached to every position holding the instrument, one row per period.
+
+    ``returns`` should come as a size-checked broadcast dimension, so that a fund in most portfolios is no hot key.
+    """
+    held = _with_returns(positions, returns, base_currency)
+    return held.select("portfolio_id", "ticker", F.inline("returns"))
 
 
 def returns_matrix(returns: DataFrame) -> DataFrame:
@@ -268,22 +273,20 @@ def price_pulse(
 ) -> DataFrame:
     """Value-weighted price return of priced positions per period, with coverage.
 
-    w = mv / equity over positions with a return; the pulse needs the
-    weights to sum above ``min_pulse_coverage``.
+    ``returns`` are those of instruments. w = mv / equity over positions with a return; the pulse needs the
+    weights to sum above ``min_pulse_coverage``. A position's five returns are summed side by side.
     """
     eq = totals.filter(F.col("equity") != 0).select("portfolio_id", "equity")
-    weights = positions.join(eq, "portfolio_id").select(
-        "portfolio_id", "ticker", (F.col("mv") / F.col("equity")).alias("w")
-    )
-    periods = F.array(*[F.lit(p) for p in PRICE_PERIODS])
-    grid = weights.select("portfolio_id", "ticker", "w", F.explode(periods).alias("period"))
-    joined = grid.join(returns, ["portfolio_id", "ticker", "period"], "left")
-    priced = F.col("return_pct").isNotNull()
-    agg = joined.groupBy("portfolio_id", "period").agg(
-        F.coalesce(F.sum(F.when(priced, F.col("w"))), F.lit(0.0)).alias("_w"),
-        F.sum(F.when(priced, F.col("w") * F.col("return_pct"))).alias("_wr"),
-    )
-    return agg.select(
+    weights = _with_returns(positions, returns, policy.base_currency, "left").join(eq, "portfolio_id").withColumn("w", F.col("mv") / F.col("equity"))
+    sums = []
+    for i in range(len(PRICE_PERIODS)):
+        pct = F.col("returns")[i]["return_pct"]
+        sums += [F.sum(F.when(pct.isNotNull(), F.col("w"))).alias(f"_w{i}"), F.sum(F.col("w") * pct).alias(f"_wr{i}")]
+    periods = [
+        F.struct(F.lit(p).alias("period"), F.coalesce(f"_w{i}", F.lit(0.0)).alias("_w"), F.col(f"_wr{i}").alias("_wr"))
+        for i, p in enumerate(PRICE_PERIODS)
+    ]
+    return weights.groupBy("portfolio_id").agg(*sums).select("portfolio_id", F.inline(F.array(*periods))).select(
         "portfolio_id",
         "period",
         F.when(F.col("_w") > policy.min_pulse_coverage, F.col("_wr") / F.col("_w")).alias("pulse_pct"),

@@ -441,20 +441,16 @@ def prices_in_base_series(spark: SparkSession, tables_dir: str, policy: Policy =
     return _run(spark, tables_dir, policy=policy).base_series
 
 
-def _position_returns(r: PortfolioRun) -> DataFrame:
-    return r.position_returns
-
-
 def position_returns(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    return _position_returns(_run(spark, tables_dir, policy=policy))
+    return _run(spark, tables_dir, "positions", policy=policy).position_returns
 
 
 def returns_matrix(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    return perf.returns_matrix(_position_returns(_run(spark, tables_dir, policy=policy)))
+    return perf.returns_matrix(_run(spark, tables_dir, "positions", policy=policy).position_returns)
 
 
 def _pulse(r: PortfolioRun) -> DataFrame:
-    return perf.price_pulse(r.positions, r.totals, _position_returns(r), r.policy)
+    return perf.price_pulse(r.positions, r.totals, r.instrument_returns, r.policy)
 
 
 def price_pulse(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -462,7 +458,7 @@ def price_pulse(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_P
 
 
 def performance_report(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    r = _run(spark, tables_dir, "valued_all", "positions", "totals", "series", "position_returns", policy=policy)
+    r = _run(spark, tables_dir, "valued_all", "positions", "totals", "series", policy=policy)
     return perf.performance_report(_twr_periods(r), _pulse(r))
 
 

@@ -18,7 +18,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.operators import allocation as alloc
-from folioscope.operators import market
 from folioscope.operators import performance as perf
 from folioscope.operators import quality as dq
 from folioscope.operators import rebalance as reb
@@ -97,13 +96,7 @@ def run_daily_refresh(
 
     def performance():
         twr = perf.twr_by_period(perf.ledger_with_live(snapshots, totals, policy), policy)
-        filled = market.forward_filled_prices(run.table("prices"), policy)
-        base = perf.prices_in_base(
-            filled, perf.instrument_pairs(positions, policy.base_currency), policy.base_currency
-        )
-        returns = perf.position_returns(
-            positions, perf.instrument_returns(base, policy), policy.base_currency
-        )
+        returns = run.use(positions=positions).instrument_returns
         return perf.performance_report(twr, perf.price_pulse(positions, totals, returns, policy))
 
     reports["performance_report"] = performance

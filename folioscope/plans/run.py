@@ -18,9 +18,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folioscope.operators import market, positions as pos, rebalance as reb, valuation as val
-from folioscope.operators.common import SMALL_TABLE_ROWS, bounded_broadcast
+from folioscope.operators.common import QUOTE_TABLE_ROWS, SMALL_TABLE_ROWS, bounded_broadcast
 from folioscope.plans.storage import run_folder, write_and_read
 from folioscope.policy import DEFAULT_POLICY, Policy
 from folioscope.sources.holdings import ingest_holdings
@@ -49,7 +50,7 @@ class PortfolioRun:
         self._given = dict(tables or {})
         self._tables = Tables(spark, tables_dir) if tables_dir else None
         self._stored = stored
-        self._folder = run_folder(spark, "stages") if stored else None
+        self._folder = run_folder(spark, "stages")
         self._orders: dict[str, DataFrame] = {}
 
     def _keep(self, name: str, df: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ class PortfolioRun:
             raise ValueError(f"no table {name!r} given and no tables_dir")
         return getattr(self._tables, name)
 
-    _STAGES = ("lots", "snapshots", "quotes", "positions", "totals", "position_returns")
+    _STAGES = ("lots", "snapshots", "quotes", "positions", "totals")
 
     def use(self, **stages: DataFrame) -> "PortfolioRun":
         """Start later stages from stored tables, e.g. ``use(lots=spark.read...)``."""
@@ -179,16 +180,23 @@ class PortfolioRun:
         """Filled daily closes of held instruments in the base currency."""
         from folioscope.operators import performance as perf
 
-        filled = market.forward_filled_prices(self.table("prices"), self.policy)
         base = self.policy.base_currency
-        return perf.prices_in_base(filled, perf.instrument_pairs(self.positions, base), base)
+        held = write_and_read(perf.instrument_pairs(self.positions, base), f"{self._folder}/instruments")
+        symbols = held.select(F.col("ticker").alias("symbol")).union(held.select(market.fx_symbol("currency", base))).distinct()
+        filled = market.forward_filled_prices(self.table("prices"), self.policy, bounded_broadcast(symbols, QUOTE_TABLE_ROWS))
+        return perf.prices_in_base(filled, bounded_broadcast(held, QUOTE_TABLE_ROWS), base)
 
     @cached_property
+    def instrument_returns(self) -> DataFrame:
+        """Price returns of each held instrument, stored and size-checked as a dimension."""
+        from folioscope.operators import performance as perf
+
+        returns = write_and_read(perf.instrument_returns(self.base_series, self.policy), f"{self._folder}/returns")
+        return bounded_broadcast(returns, QUOTE_TABLE_ROWS)
+
+    @property
     def position_returns(self) -> DataFrame:
         """Price return per position and period, in the base currency."""
         from folioscope.operators import performance as perf
 
-        returns = perf.instrument_returns(self.base_series, self.policy)
-        return self._keep(
-            "position_returns", perf.position_returns(self.positions, returns, self.policy.base_currency)
-        )
+        return perf.position_returns(self.positions, self.instrument_returns, self.policy.base_currency)

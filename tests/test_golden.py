@@ -246,7 +246,7 @@ def test_holdings_allocation_folds_small_positions(run):
 def test_price_pulse(run):
     filled = market.forward_filled_prices(run.table("prices"), run.policy)
     base = perf.prices_in_base(filled, perf.instrument_pairs(run.positions))
-    returns = perf.position_returns(run.positions, perf.instrument_returns(base, run.policy))
+    returns = perf.instrument_returns(base, run.policy)
     pulse = by(perf.price_pulse(run.positions, run.totals, returns, run.policy), "period")
     assert pulse["WTD"]["pulse_pct"] == pytest.approx(22.222222, abs=1e-5)
     assert pulse["MTD"]["pulse_pct"] == pytest.approx(82.584795, abs=1e-5)

@@ -204,7 +204,7 @@ def test_pulse_needs_more_than_half_coverage(spark):
     from folioscope.operators import market
 
     base = perf.prices_in_base(market.forward_filled_prices(run.table("prices"), run.policy), perf.instrument_pairs(run.positions))
-    returns = perf.position_returns(run.positions, perf.instrument_returns(base, run.policy))
+    returns = perf.instrument_returns(base, run.policy)
     pulse = perf.price_pulse(run.positions, run.totals, returns, run.policy).collect()
     assert {p.coverage_pct for p in pulse} == {50.0}
     assert {p.pulse_pct for p in pulse} == {None}
