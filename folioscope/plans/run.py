@@ -175,24 +175,37 @@ class PortfolioRun:
 
         return self._keep("series", perf.ledger_with_live(self.snapshots, self.totals, self.policy))
 
+    @cached_property
+    def instruments(self) -> DataFrame:
+        """Held tickers with their currencies, stored once."""
+        from folioscope.operators import performance as perf
+
+        return write_and_read(perf.instrument_pairs(self.positions, self.policy.base_currency), f"{self._folder}/instruments")
+
+    @cached_property
+    def _few_instruments(self) -> bool:
+        return self.instruments.count() <= QUOTE_TABLE_ROWS // 2
+
+    def _by_instrument(self, df: DataFrame) -> DataFrame:
+        """Mark a table of at most two rows per held instrument for broadcast if there are few enough of them."""
+        return F.broadcast(df) if self._few_instruments else df
+
     @cached_property
     def base_series(self) -> DataFrame:
         """Filled daily closes of held instruments in the base currency."""
         from folioscope.operators import performance as perf
 
-        base = self.policy.base_currency
-        held = write_and_read(perf.instrument_pairs(self.positions, base), f"{self._folder}/instruments")
+        held, base = self.instruments, self.policy.base_currency
         symbols = held.select(F.col("ticker").alias("symbol")).union(held.select(market.fx_symbol("currency", base))).distinct()
-        filled = market.forward_filled_prices(self.table("prices"), self.policy, bounded_broadcast(symbols, QUOTE_TABLE_ROWS))
-        return perf.prices_in_base(filled, bounded_broadcast(held, QUOTE_TABLE_ROWS), base)
+        filled = market.forward_filled_prices(self.table("prices"), self.policy, self._by_instrument(symbols))
+        return perf.prices_in_base(filled, self._by_instrument(held), base)
 
     @cached_property
     def instrument_returns(self) -> DataFrame:
-        """Price returns of each held instrument, stored and size-checked as a dimension."""
+        """Price returns of each held instrument, as a dimension."""
         from folioscope.operators import performance as perf
 
-        returns = write_and_read(perf.instrument_returns(self.base_series, self.policy), f"{self._folder}/returns")
-        return bounded_broadcast(returns, QUOTE_TABLE_ROWS)
+        return self._by_instrument(perf.instrument_returns(self.base_series, self.policy))
 
     @property
     def position_returns(self) -> DataFrame:
