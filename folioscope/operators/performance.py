@@ -112,7 +112,7 @@ def reporting_periods(series: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
 
 
 def growth_steps(series: DataFrame) -> DataFrame:
-    """Series rows with their growth factor (null on the first row) and first date."""
+    """Series rows with value, capital, growth factor (null on the first row) and first date."""
     w = Window.partitionBy("portfolio_id").orderBy("step")
     prev_cap = F.lag("capital").over(w)
     denom = F.lag("total_value").over(w) + F.col("capital") - prev_cap
@@ -120,6 +120,8 @@ def growth_steps(series: DataFrame) -> DataFrame:
         "portfolio_id",
         "step",
         "snap_date",
+        "total_value",
+        "capital",
         F.when(denom > 0, F.col("total_value") / denom).alias("growth"),
         F.min("snap_date").over(Window.partitionBy("portfolio_id")).alias("_first"),
     )

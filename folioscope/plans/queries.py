@@ -27,6 +27,7 @@ from folioscope.operators import rebalance as reb
 from folioscope.operators import report as rpt
 from folioscope.operators import risk
 from folioscope.operators import scenarios
+from folioscope.operators import statements
 from folioscope.operators import valuation as val
 from folioscope.operators.backfill import daily_lots
 from folioscope.plans.run import PortfolioRun
@@ -409,6 +410,12 @@ def ledger_flows(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_
     return perf.ledger_flows(_series(_run(spark, tables_dir, "series", policy=policy)))
 
 
+def account_statements(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Monthly statements of every account, written as a table of the run."""
+    monthly = statements.account_statements(_series(_run(spark, tables_dir, policy=policy)))
+    return write_and_read(monthly, run_folder(spark, "statements"))
+
+
 def reporting_periods(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     r = _run(spark, tables_dir, "series", policy=policy)
     return perf.reporting_periods(_series(r), r.policy)
