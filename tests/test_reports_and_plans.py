@@ -48,6 +48,25 @@ def test_csv_quotes_commas_and_quotes(spark, scratch):
     assert back.ticker == 'A "B", C' and back.sector == "x,y" and back.role is None
 
 
+def test_reports_are_the_same_in_a_store(spark, scratch, monkeypatch):
+    # Made-up report lines with nulls, an empty text, quotes and a line break.
+    rows = [(p, n, t, None, "x,y", "", "p", 1.0, None, 0.1, 3e10, 4.0, 5.0, 0.1, 1.0, None, None, None) for p in (1, 2) for n, t in ((1, ' "A"'), (2, "B"))]
+    df = spark.createDataFrame(rows, rpt.REPORT_SCHEMA)
+
+    def texts(path):
+        found = {}
+        for at, _, names in os.walk(path):
+            for name in names:
+                if name.endswith(".csv"):
+                    with open(os.path.join(at, name), "rb") as f:
+                        found[os.path.basename(at)] = f.read()
+        return found
+
+    mounted = texts(rpt.write_report_csv(df, scratch, "mounted"))
+    monkeypatch.setattr(rpt, "mounted_folder", lambda *_: None)
+    assert len(mounted) == 2 and mounted == texts(rpt.write_report_csv(df, scratch, "store"))
+
+
 # Reports that only build a plan (the job-style ones write tables first).
 WRITING = {
     "holdings_ingest",
