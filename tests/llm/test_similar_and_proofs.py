@@ -4,6 +4,7 @@ import os
 from collections import Counter
 from hashlib import sha256
 
+import numpy as np
 import pytest
 from made_up import prose
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from folioscope.llm.alignment import align_tokens
 from folioscope.llm.frequent import most_frequent
 from folioscope.llm.manifest import folded, read_proofs, row_digest, write_manifest
-from folioscope.llm.similar import similar_documents
+from folioscope.llm.similar import part_keys, similar_documents
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 
@@ -54,6 +55,20 @@ def test_a_large_group_of_near_copies(spark):
     assert Counter(map(tuple, found.collect())) == components(rows, 85)
 
 
+@pytest.mark.parametrize("size", [7, 13, 40, 147, 1000, 5000])
+def test_similar_sets_meet_and_a_shared_shingle_is_not_enough(size):
+    draw, chance = np.random.default_rng(size), 0
+    for _ in range(50):
+        # Hashes made up for the test: a set, the same with as many changed or left out as 85 % allows, and another set.
+        one, other = draw.integers(0, 1 << 64, (2, size), np.uint64)
+        changed = np.append(one[15 * size // 185 :], other[: 15 * size // 185])
+        other[0] = one[0]
+        keys, *rest = (set(part_keys(np.sort(s), 85).tolist()) for s in (one, changed, one[15 * size // 100 :], other))
+        assert keys & rest[0] and keys & rest[1]
+        chance += bool(keys & rest[2])
+    assert size < 40 or chance <= 5
+
+
 def test_no_similar_documents(spark, no_docs):
     assert similar_documents(no_docs).count() == 0
     assert similar_documents(spark.createDataFrame([(3, "a b"), (4, None)], "doc_id long, text string")).count() == 2
