@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,11 +22,13 @@ TOLERANCE = 1e-9
 
 _HOUR = ["symbol", "hour"]
 _WATCH = ["symbol", "since", "first_high"]
+_SPANS = {"day": 86_400, "hour": 3_600, "minute": 60, "second": 1}
 
 
-def hour_start(ts: str = "ts"):
-    """Start of the UTC clock hour that holds the time."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / 3600) * 3600)
+def span_start(span: str, ts: str = "ts"):
+    """Start of the UTC day, hour, minute or second that holds the time."""
+    seconds = _SPANS[span]
+    return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(ts)) / seconds) * seconds)
 
 
 def falls(ticks: DataFrame, keys: list[str], pct: float = FALL_PCT, first_high=0.0) -> DataFrame:
@@ -79,13 +82,45 @@ def watched_positions(positions: DataFrame, prices: DataFrame, feed_start: dt.da
     return held.join(highs, ["symbol", "day"]).select("portfolio_id", "symbol", F.greatest("opened", feed).alias("since"), "first_high")
 
 
+def began_within(watches: DataFrame, span: str) -> DataFrame:
+    """The watches that began within a day, hour, minute or second and not at its start, with that start."""
+    return watches.withColumn(span, span_start(span, "since")).filter(F.col(span) < F.col("since"))
+
+
+def in_first(ticks: DataFrame, watches: DataFrame, span: str) -> DataFrame:
+    """The ticks of those spans within which watches on their symbol began."""
+    spans = began_within(watches, span).select("symbol", span).distinct()
+    return ticks.withColumn(span, span_start(span)).join(bounded_broadcast(spans, QUOTE_TABLE_ROWS), ["symbol", span], "left_semi")
+
+
+def ticks_since(watches: DataFrame, hours: DataFrame, ticks: DataFrame, pct: float = FALL_PCT) -> DataFrame:
+    """For each watch, the ticks from ``since`` on that can matter to it.
+
+    ``hours`` are the turning points of all hours, ``ticks`` all ticks of first hours, both with their ``hour``. A watch takes
+    the turning points of each whole day since it began, of the whole hours left of its first day, of the whole minutes left of its
+    first hour and of the whole seconds left of its first minute, then the ticks left of its first second.
+    So it takes few rows, however many ticks its first hour has.
+    """
+    hours = hours.withColumn("day", span_start("day"))
+    minutes = turning_points(ticks.withColumn("minute", span_start("minute")), ["symbol", "hour", "minute"], pct)
+    seconds = turning_points(in_first(ticks, watches, "minute").withColumn("second", span_start("second")), ["symbol", "minute", "second"], pct)
+    steps = [
+        turning_points(hours, ["symbol", "day"], pct).join(watches, "symbol").filter("day >= since"),
+        hours.join(began_within(watches, "day"), ["symbol", "day"]).filter("hour >= since"),
+        minutes.join(began_within(watches, "hour"), ["symbol", "hour"]).filter("minute >= since"),
+        seconds.join(began_within(watches, "minute"), ["symbol", "minute"]).filter("second >= since"),
+        in_first(ticks, watches, "second").join(began_within(watches, "second"), ["symbol", "second"]).filter("ts >= since"),
+    ]
+    return reduce(DataFrame.union, [step.select(*_WATCH, "ts", "tick_id", "price") for step in steps])
+
+
 class TrailingStops:
     """Keeps the alerts of a tick stream under ``root``.
 
     Each batch lands its ticks, which drops copies, makes the turning points of the hours anew that it touches,
     and from them the alerts of the securities in the batch. Late ticks so correct earlier alerts, and a
-    batch that is repeated after a stop changes nothing. Of earlier hours only turning points are read, and of the hour
-    in which a position was opened the ticks since then.
+    batch that is repeated after a stop changes nothing. Of earlier hours only turning points are read, and all ticks
+    only of hours in which positions were opened.
 
     Alerts are kept once for all positions that share them. The positions are those given at the first start.
     """
@@ -103,27 +138,28 @@ class TrailingStops:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.ticks.process_batch(batch, batch_id)
-        hours = batch.filter(usable_price()).select("symbol", hour_start().alias("hour"), utc_date("ts").alias("day")).distinct().persist()
+        hours = batch.filter(usable_price()).select("symbol", span_start("hour").alias("hour"), utc_date("ts").alias("day")).distinct().persist()
         try:
             days = [r.day for r in hours.select("day").distinct().collect()]
-            landed = self.ticks.read().select("symbol", "ts", "tick_id", "price", "trade_date", hour_start().alias("hour"))
+            landed = self.ticks.read().select("symbol", "ts", "tick_id", "price", "trade_date", span_start("hour").alias("hour"))
             touched = landed.filter(F.col("trade_date").isin(days)).join(hours, _HOUR, "left_semi").drop("trade_date")
             points = turning_points(touched, _HOUR, self.pct).groupBy(*_HOUR).agg(F.collect_list(F.struct("ts", "tick_id", "price")).alias("points"))
             self.points.write(points, batch_id)
-            self.alerts.write(self._alerts(landed, hours.select("symbol").distinct()), batch_id)
+            self._write_alerts(landed, hours.select("symbol").distinct(), batch_id)
         finally:
             hours.unpersist()
 
-    def _alerts(self, landed: DataFrame, symbols: DataFrame) -> DataFrame:
+    def _write_alerts(self, landed: DataFrame, symbols: DataFrame, batch_id: int) -> None:
         """The alerts of all watches on the symbols, as an array each."""
         watches = bounded_broadcast(self.watches.join(symbols, "symbol", "left_semi"), QUOTE_TABLE_ROWS)
-        columns = [*_WATCH, "ts", "tick_id", "price"]
-        full_hours = self.points.latest(_HOUR, ["points"]).select("symbol", "hour", F.inline("points"))
-        later = full_hours.join(watches, "symbol").filter("hour >= since").select(*columns)
-        opened = watches.withColumn("hour", hour_start("since")).filter("hour < since")
-        first_hour = landed.join(opened, _HOUR).filter("ts >= since").select(*columns)
-        found = falls(later.unionByName(first_hour), _WATCH, self.pct, F.col("first_high"))
-        return found.groupBy(*_WATCH).agg(F.collect_list(F.when(F.col("fall"), F.struct("tick_id", "ts", "price", "high"))).alias("alerts"))
+        hours = self.points.latest(_HOUR, ["points"]).select("symbol", "hour", F.inline("points"))
+        first_hours = in_first(landed, watches, "hour").select(*_HOUR, "ts", "tick_id", "price").persist()
+        try:
+            found = falls(ticks_since(watches, hours, first_hours, self.pct), _WATCH, self.pct, F.col("first_high"))
+            alert = F.when(F.col("fall"), F.struct("tick_id", "ts", "price", "high"))
+            self.alerts.write(found.groupBy(*_WATCH).agg(F.collect_list(alert).alias("alerts")), batch_id)
+        finally:
+            first_hours.unpersist()
 
     def run(self, ticks: DataFrame, checkpoint: str, available_now: bool = True):
         """Start the stream; with ``available_now`` it drains and stops."""

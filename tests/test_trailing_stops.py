@@ -9,7 +9,7 @@ import pytest
 
 from folioscope.operators.history import open_positions
 from folioscope.sources.tables import TICKS_SCHEMA
-from folioscope.streaming.trailing import TrailingStops
+from folioscope.streaming.trailing import TrailingStops, falls, span_start, ticks_since, turning_points
 
 START = dt.datetime(2025, 6, 23)
 PRICES = "symbol string, price_date date, close double"
@@ -59,6 +59,25 @@ def test_alerts_equal_a_plain_loop(spark, scratch, batches):
     assert len(want) > 20 and len(got) == len(set(got)) and set(got) == want
 
 
+def test_positions_opened_in_a_busy_hour_take_few_ticks(spark):
+    draw, price, ticks = random.Random(3), 100.0, []
+    for i in range(20_000):
+        price = min(300.0, max(20.0, price * draw.choice([0.98, 0.99, 1.0, 1.01, 1.02])))
+        ts = START + dt.timedelta(hours=5, milliseconds=180 * i)
+        ticks.append((i, "A", ts, price, ts))
+    after = [0, 1, 60, 61.5, 600, 725.04, 1800, 3599.9, 3600] + [draw.uniform(0, 3600) for _ in range(31)]
+    opened = [START + dt.timedelta(hours=5, seconds=s) for s in after]
+    watches = spark.createDataFrame([("A", o, 0.0) for o in opened], "symbol string, since timestamp, first_high double")
+    landed = spark.createDataFrame(ticks, TICKS_SCHEMA).drop("received_at").withColumn("hour", span_start("hour"))
+    taken = ticks_since(watches, turning_points(landed, ["symbol", "hour"]), landed).persist()
+    found = falls(taken, ["symbol", "since", "first_high"]).filter("fall")
+    got = [(opened.index(r.since), "A", r.tick_id, r.ts, r.price, r.high) for r in found.collect()]
+    want = plain_alerts(ticks, [(i, "A", o) for i, o in enumerate(opened)], [])
+    assert len(want) > 100 and len(got) == len(want) and set(got) == want
+    left = sum(t[2] >= o for t in ticks for o in opened)
+    assert 5 * taken.count() < left
+
+
 def test_a_position_is_open_since_every_export_lists_it(spark):
     first, second, third = (dt.datetime(2025, m, 1) for m in (1, 2, 3))
     raw = spark.createDataFrame(
