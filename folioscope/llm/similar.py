@@ -133,7 +133,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int,
     differing = F.aggregate(F.zip_with("parity", "other", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
     near = (F.size("parity") != F.size("other")) | ((100 + percent) * differing <= (100 - percent) * total)
     near &= 100 * F.least("n_shingles", "other_shingles") >= percent * F.greatest("n_shingles", "other_shingles")
-    known = sets.select(F.col("row").alias("a"), "n_shingles", "parity")
+    paired = bounded_broadcast(pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct(), _FEW_ROWS)
+    known = sets.join(paired, "row", "left_semi").select(F.col("row").alias("a"), "n_shingles", "parity")
     pairs = write_and_read(
         pairs.join(known, "a").join(known.toDF("b", "other_shingles", "other"), "b").filter(near).select("a", "b"), f"{folder}-near"
     )
@@ -240,8 +241,11 @@ def similar_documents(docs: DataFrame, shingle: int = 4, percent: int = 85, most
         F.col("row").alias("member"), F.explode("keys").alias("key")
     )
     # Nearly all parts are in one set only and end here.
-    met = parts.withColumn("sets", F.count("*").over(Window.partitionBy("key"))).filter("sets > 1")
-    met = write_and_read(met.select("key", "member"), f"{folder}/met")
+    of_part = Window.partitionBy("key")
+    met = parts.withColumn("sets", F.count("*").over(of_part)).filter("sets > 1")
+    # Near copies have many parts in common. Parts found in the same sets are put together under a hash of these sets.
+    met = met.withColumn("met", F.bit_xor(F.xxhash64("member")).over(of_part)).select(F.col("met").alias("key"), "member")
+    met = write_and_read(met.distinct(), f"{folder}/met")
     index = write_and_read(met.join(sets.select(F.col("row").alias("member"), "n_shingles", *_ODD), "member"), f"{folder}/index")
     links = _links(index, percent, most_common, lambda pairs, to: _verified(pairs, sets, texts, shingle, percent, to), folder)
     named = distinct

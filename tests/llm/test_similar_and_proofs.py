@@ -167,3 +167,13 @@ def test_most_frequent_stays_under_its_bound(spark):
     counts = spark.createDataFrame([(i, n) for i, n in enumerate([1] * 50 + [2, 3] * 10 + [900, 1000, 5000])], "id long, n long")
     assert [most_frequent(counts, "n", most).count() for most in (0, 2, 3, 22, 23, 73, 80)] == [0, 1, 3, 3, 23, 73, 73]
     assert most_frequent(counts.limit(0), "n", 5).count() == 0
+
+
+def test_each_meeting_of_near_copies_is_kept_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr("folioscope.llm.similar.run_folder", lambda *_: scratch)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(words), " ".join([*words, "end"]), " ".join(["start", *words]), " ".join(reversed(words))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in similar_documents(docs).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 3}
+    assert spark.read.parquet(f"{scratch}/met").count() < 20  # the three share over a hundred parts
