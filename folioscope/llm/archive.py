@@ -85,9 +85,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         vocabulary = max(encoder.vocab_size, end_id + 1)
         held = _File(vocabulary)
         for batch in batches:
-            texts = batch.column(1)
-            for doc_id, text in zip(batch.column(0), texts, strict=True):
-                held.add(doc_id.as_py(), np.append(encoder.encode(text.as_py()), np.uint32(end_id)))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1)), strict=True):
+                held.add(doc_id, np.append(ids, np.uint32(end_id)))
                 if held.ids >= file_ids:
                     yield pa.RecordBatch.from_arrays([pa.array([held.finish(part, number)], pa.binary())], ["content"])
                     held, number = _File(vocabulary), number + 1

@@ -43,11 +43,12 @@ class _Model:
 
     def __init__(self, vocabulary: int, lanes: int):
         self._counts = np.zeros(vocabulary, np.int64)
+        self._owners = None
         self._step = 0
         self._last = np.zeros(lanes, np.int64)
         self._before = np.zeros(lanes, np.int64)
         # An expected id, then its trust in the lowest bits, by the ids before.
-        self._first, self._second = np.zeros(vocabulary, np.int64), np.zeros(1 << _HISTORY, np.int64)
+        self._first, self._second = np.zeros(vocabulary, np.int32), np.zeros(1 << _HISTORY, np.int32)
         self._outcomes = np.tile([30.0, 1.0, 1.0, 0.0], (1 << 2 * _TRUST, 1))
         self._frequencies()
 
@@ -58,6 +59,7 @@ class _Model:
         self._below = np.zeros(len(total) + 1, np.int64)
         self._below[1:] = total * (room / total[-1])
         self._below[1:] += np.arange(1, len(total) + 1)
+        self._owners = None
 
     def predict(self) -> None:
         """Set what orders 1 and 2 expect in each lane, and their shares."""
@@ -75,7 +77,8 @@ class _Model:
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where each id's part of the distribution begins, and its size."""
         one, two = self._share
-        self._hit = self._guess[0] == ids, self._guess[1] == ids
+        self._ids = ids.astype(np.int32)
+        self._hit = self._guess[0] == self._ids, self._guess[1] == self._ids
         low = self._rest * self._below[ids] >> _BASE
         size = (self._rest * self._below[ids + 1] >> _BASE) - low
         low = np.where(self._hit[1], 0, np.where(self._hit[0], two, low + one + two))
@@ -87,17 +90,19 @@ class _Model:
         plain = np.maximum(point - one - two, 0)
         # The last id that begins at or under the point. Both numbers are exact as floats.
         target = (((plain + 1 << _BASE) - 1) / self._rest).astype(np.int64)
-        ids = np.searchsorted(self._below[:-1], target, side="right") - 1
+        if self._owners is None:  # the id of each part of the order-0 frequencies
+            self._owners = np.repeat(np.arange(len(self._counts), dtype=np.int32), np.diff(self._below))
+        ids = self._owners[np.minimum(target, len(self._owners) - 1)]
         return np.where(point < two, self._guess[1], np.where(point < one + two, self._guess[0], ids))
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids last passed to ``interval``."""
         result = np.where(self._hit[1], 2, self._hit[0])
         self._outcomes += np.bincount(self._kind << 2 | result, minlength=self._outcomes.size).reshape(-1, 4)
-        mask = (1 << _TRUST) - 1
+        mask, fresh = (1 << _TRUST) - 1, self._ids << _TRUST
         for table, at, old, hit in zip((self._first, self._second), (self._last, self._place), self._expected, self._hit, strict=True):
             trust = old & mask
-            table[at] = np.where(hit, old + (trust < mask), np.where(trust < 2, ids << _TRUST, old - 1))
+            table[at] = np.where(hit, old + (trust < mask), np.where(trust < 2, fresh, old - 1))
         np.add.at(self._counts, ids, 1)
         self._before, self._last = self._last, ids
         self._step += 1
@@ -172,7 +177,7 @@ def decode_block(data: bytes, at: int = 0) -> np.ndarray:
     for step in range(steps):
         model.predict()
         unit = span >> _U(_SCALE)
-        now = model.find(np.minimum(code // unit, _U((1 << _SCALE) - 1)).astype(np.int64))
+        now = model.find(np.minimum((code / unit).astype(np.int64), (1 << _SCALE) - 1)).astype(np.int64)
         begin, size = model.interval(now)
         code -= unit * begin.astype(_U)
         span = unit * size.astype(_U)

@@ -6,9 +6,12 @@ import json
 import re
 import unicodedata
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # How byte-level tokenizers split a text unless their file says otherwise, and a
 # common pattern of tokenizers that drop white space.
@@ -23,6 +26,9 @@ _SPLITS = {
     _UNSPACED: re.compile(rf"[{_LETTERS}]+|[0-9]|{_CONTRACTIONS}|[^\s{_LETTERS}0-9]+").findall,
 }
 
+# Runs of signs, which are words of their own, but not apostrophes alone, which may begin a contraction.
+_SIGNS = "'*[^'{0}][^{0}]*".format(f"\t-\r \xa0{_LETTERS}0-9")
+
 # Characters that are letters, digits or spaces to one library and not to the other, or may be.
 _UNUSUAL = re.compile("[^\t-\r -~\xa0-\xb1\xb4-\xb8\xba\xbb\xbf-\u017f\u2010-\u2027\u2030-\u205e]")
 
@@ -59,6 +65,7 @@ class TextEncoder:
     """
 
     _MAX_WORDS = 500_000  # remembered at a time, which bounds the memory
+    _BYTES = 8 << 20  # of texts whose words are looked up together
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -70,12 +77,20 @@ class TextEncoder:
         self._special = [t["content"] for t in spec.get("added_tokens") or []]
         self._split, self._lower = _splitter(spec)
         self._letters = _byte_letters()
-        self._words = _Remembered(self._learn)
+        self._words, self._older = _Remembered(self._recall), {}
 
     @property
     def vocab_size(self) -> int:
         return self._tokenizer.get_vocab_size()
 
+    def _make_room(self) -> None:
+        """Forget words not seen for long, once there are many."""
+        if len(self._words) > self._MAX_WORDS // 2:
+            self._words, self._older = _Remembered(self._recall), self._words
+
+    def _recall(self, word: str) -> bytes:
+        return self._older.get(word) or self._learn(word)
+
     def _learn(self, word: str) -> bytes:
         if word.isascii() and word.isprintable():
             letters = word.replace(" ", self._letters[32])
@@ -89,10 +104,43 @@ class TextEncoder:
             return np.zeros(0, np.uint32)
         if self._split is None or _UNUSUAL.search(text) or any(s in text for s in self._special):
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        if len(self._words) > self._MAX_WORDS:
-            self._words.clear()
-        words = self._split(unicodedata.normalize("NFC", text).lower() if self._lower else text)
-        return np.frombuffer(b"".join(map(self._words.__getitem__, words)), np.uint32)
+        self._make_room()
+        return np.frombuffer(b"".join(map(self._words.__getitem__, self._parts(text))), np.uint32)
+
+    def _parts(self, text: str) -> list[str]:
+        return self._split(unicodedata.normalize("NFC", text).lower() if self._lower else text)
+
+    def encode_all(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text of an Arrow array, as by ``encode``.
+
+        If words never hold white space, equal runs between white space are encoded once for many texts.
+        """
+        step = max(1, len(texts) * self._BYTES // max(texts.nbytes, 1))
+        for at in range(0, len(texts), step):
+            some = texts.slice(at, step)
+            yield from self._encode_runs(some) if self._split is _SPLITS[_UNSPACED] else map(self.encode, some.to_pylist())
+
+    def _encode_runs(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, _UNUSUAL.pattern)
+        for special in self._special:
+            whole = pc.or_(whole, pc.match_substring(texts, special))
+        plain = pc.if_else(whole, pa.scalar("", texts.type), texts)
+        plain = pc.replace_substring(plain, "\u0130", "i\u0307")  # the one letter that gets a sign when lowered
+        runs = pc.ascii_split_whitespace(pc.replace_substring_regex(plain, _SIGNS, r" \0 "))
+        found = runs.flatten().dictionary_encode()
+        distinct = self._look_up(found.dictionary.to_numpy(zero_copy_only=False).tolist())
+        _, ends, data = pa.array(distinct, pa.large_binary()).take(found.indices).buffers()
+        cuts = np.frombuffer(ends, np.int64)[runs.offsets.to_numpy()] // 4
+        ids = np.frombuffer(data or b"", np.uint32, cuts[-1])
+        for i, alone in enumerate(whole.to_pylist()):
+            yield self.encode(texts[i].as_py()) if alone else ids[cuts[i] : cuts[i + 1]]
+
+    def _look_up(self, runs: list[str]) -> list[bytes]:
+        """The ids of each run of characters without white space; most runs are single words."""
+        self._make_room()
+        known, words = self._words.get, self._words.__getitem__
+        return [known(run) or b"".join(map(words, self._parts(run))) for run in runs]
 
 
 def _splitter(spec: dict):

@@ -300,6 +300,26 @@ def test_encoder_equals_the_tokenizer(texts, name):
         assert fast.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_encoded_together_equal_single_ones(texts, name, monkeypatch):
+    monkeypatch.setattr(TextEncoder, "_BYTES", 5000)
+    encoder = TextEncoder(f"{TOKENIZERS}/{name}")
+    rows = [t for _, t in texts] + ["The the,THE 'still it's\xa0don't''s", "42nd\tÉTÉ\r\n", "\u0130!'s '.'\u0130 ''x,'t", "e\u0301t\u00e9"]
+    together = list(encoder.encode_all(pa.array(rows, pa.string())))
+    assert [ids.tolist() for ids in together] == [encoder._tokenizer.encode(t or "", add_special_tokens=False).ids for t in rows]
+    assert not list(encoder.encode_all(pa.array([], pa.string())))
+
+
+def test_common_words_stay_known_when_many_new_ones_come(monkeypatch):
+    monkeypatch.setattr(TextEncoder, "_MAX_WORDS", 40)
+    learned, learn = [], TextEncoder._learn
+    monkeypatch.setattr(TextEncoder, "_learn", lambda self, word: learned.append(word) or learn(self, word))
+    encoder = TextEncoder(f"{TOKENIZERS}/word_bpe_49k.json")
+    for i in range(100):
+        encoder.encode("common " + "".join(chr(97 + int(d)) for d in str(i)))
+    assert learned.count("common") == 1
+
+
 def test_packed_pieces_join_to_the_documents(docs, no_docs, texts):
     path = f"{TOKENIZERS}/byte_bpe_50k.json"
     encoder = TextEncoder(path)
