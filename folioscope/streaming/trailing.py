trailing_stops: find falls with one sort and gather only falls into alerts

Symptom: Tasks that look for falls keep their ticks in memory twice, and spill to disk once a partition outgrows it.
Evidence: Each search sorted ticks by time, then again by the high reached; gathering alerts sorted all ticks a third time, though few are falls. At 6.2 million ticks the largest such task held 186 MB, and the one stepping through first hours 102 MB.
Fix: The high only rises, so a fall is new if earlier falls came from a lower high, which the sort by time already tells. Only falls and one tick per watch are gathered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2831 -> 2796 s, shuffle 7.70 -> 7.70 GB, spill 0.42 -> 0.00 GB, read 16.47 -> 16.47 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 805 -> 537 MB; at 6 GB of input CPU 12722 -> 12229 s, shuffle 60.44 -> 60.44 GB, spill 11.98 -> 0.00 GB, read 94.80 -> 94.40 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 1244 -> 774 MB; with hot keys, at 1 GB of input CPU 3055 -> 2276 s, shuffle 7.32 -> 7.32 GB, spill 0.36 -> 0.00 GB, read 15.71 -> 15.70 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 810 -> 537 MB.

@@ -34,18 +34,20 @@ def span_start(span: str, ts: str = "ts"):
 def falls(ticks: DataFrame, keys: list[str], pct: float = FALL_PCT, first_high=0.0) -> DataFrame:
     """Add each tick's ``high`` so far and whether it is the first ``fall`` by ``pct`` below that high.
 
-    The high starts at ``first_high`` and only rises, so one value of it stands for one stretch of ticks.
+    The high starts at ``first_high`` and only rises. So a low tick is the first below its high if all low ticks before it
+    had a lower one, and one sort by time serves both steps.
     """
-    order = ["ts", "tick_id"]
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stretch = Window.partitionBy(*keys, "high").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_time = Window.partitionBy(*keys).orderBy("ts", "tick_id")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = in_time.rowsBetween(Window.unboundedPreceding, -1)
     low = F.col("price") <= F.col("high") * ((100 - pct) / 100 * (1 + TOLERANCE))
     start = F.lit(first_high) if isinstance(first_high, float) else first_high
     return (
         ticks.withColumn("high", F.greatest(F.max("price").over(so_far), start))
-        .withColumn("low", low.cast("int"))
-        .withColumn("fall", (F.col("low") == 1) & (F.sum("low").over(stretch) == 1))
-        .drop("low")
+        .withColumn("fallen_from", F.when(low, F.col("high")))
+        .withColumn("last_fallen_from", F.max("fallen_from").over(before))
+        .withColumn("fall", F.coalesce(F.col("fallen_from") > F.coalesce("last_fallen_from", F.lit(0.0)), F.lit(False)))
+        .drop("fallen_from", "last_fallen_from")
     )
 
 
@@ -155,7 +157,10 @@ class TrailingStops:
         hours = self.points.latest(_HOUR, ["points"]).select("symbol", "hour", F.inline("points"))
         first_hours = in_first(landed, watches, "hour").select(*_HOUR, "ts", "tick_id", "price").persist()
         try:
+            # Falls are few. The first tick of each watch stays too, so that one without alerts is written as well.
+            first = F.row_number().over(Window.partitionBy(*_WATCH).orderBy("ts", "tick_id")) == 1
             found = falls(ticks_since(watches, hours, first_hours, self.pct), _WATCH, self.pct, F.col("first_high"))
+            found = found.withColumn("first", first).filter("fall or first")
             alert = F.when(F.col("fall"), F.struct("tick_id", "ts", "price", "high"))
             self.alerts.write(found.groupBy(*_WATCH).agg(F.collect_list(alert).alias("alerts")), batch_id)
         finally:

@@ -78,6 +78,25 @@ def test_positions_opened_in_a_busy_hour_take_few_ticks(spark):
     assert 5 * taken.count() < left
 
 
+def test_falls_take_one_sort(spark):
+    ticks = spark.createDataFrame(quotes(1), TICKS_SCHEMA)
+    for found in (falls(ticks, ["symbol"]), turning_points(ticks, ["symbol"])):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Window" in plan and plan.count("Sort [") == 1
+
+
+def test_a_wider_limit_takes_back_alerts(spark, scratch):
+    held = spark.createDataFrame([(1, "A", START)], "portfolio_id long, ticker string, opened timestamp")
+    closes = spark.createDataFrame([], PRICES)
+    ticks = [(i, "A", START + dt.timedelta(minutes=i), price, START) for i, price in enumerate((100.0, 89.0, 95.0))]
+    job = TrailingStops(spark, scratch, held, closes)
+    job.process_batch(spark.createDataFrame(ticks[:2], TICKS_SCHEMA), 0)
+    assert [r.tick_id for r in job.read().collect()] == [1]
+    job = TrailingStops(spark, scratch, held, closes, pct=20.0)
+    job.process_batch(spark.createDataFrame(ticks[2:], TICKS_SCHEMA), 1)
+    assert job.read().isEmpty()
+
+
 def test_a_position_is_open_since_every_export_lists_it(spark):
     first, second, third = (dt.datetime(2025, m, 1) for m in (1, 2, 3))
     raw = spark.createDataFrame(
