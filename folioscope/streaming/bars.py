@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from folioscope.functions.exprs import utc_date
 from folioscope.plans.storage import BatchLog, fold_latest
 from folioscope.streaming.live import COMPACT_EVERY
-from folioscope.streaming.ticks import TickIngest, usable_price
+from folioscope.streaming.ticks import TickIngest
 
 MINUTES = 5
 KEYS = ["symbol", "bar_start"]
@@ -45,12 +45,11 @@ class TickBars:
         self.log = BatchLog(spark, os.path.join(root, "bars"), fold=lambda log: fold_latest(log, KEYS, COLUMNS), compact_every=compact_every)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.ticks.process_batch(batch, batch_id)
-        touched = batch.filter(usable_price()).select("symbol", bar_start().alias("bar_start"), utc_date("ts").alias("day")).distinct().persist()
+        touched = self.ticks.process_batch(batch, batch_id, bar_start().alias("bar_start"))
         try:
-            days = [r.day for r in touched.select("day").distinct().collect()]
+            days = [r.day for r in touched.select(utc_date("bar_start").alias("day")).distinct().collect()]
             landed = self.ticks.read().filter(F.col("trade_date").isin(days)).withColumn("bar_start", bar_start())
-            self.log.write(price_bars(landed.join(touched.select(*KEYS), KEYS, "left_semi")), batch_id)
+            self.log.write(price_bars(landed.join(touched, KEYS, "left_semi")), batch_id)
         finally:
             touched.unpersist()
 

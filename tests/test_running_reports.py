@@ -7,6 +7,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from folioscope.operators.crossing import cross_allocation
 from folioscope.operators.drawdowns import drawdown_periods
@@ -124,6 +125,22 @@ def test_late_ticks_correct_their_bar(spark, scratch):
     assert found == {k: (v[0], max(v), min(v), v[-1], len(v)) for k, v in want.items()}
 
 
+def test_bars_read_each_batch_once(spark, scratch):
+    noon = dt.datetime(2025, 6, 30, 12)
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(symbol):
+        read.add(1)
+        return symbol
+
+    ticks = [(i, "A", noon + dt.timedelta(minutes=i), 1.0 + i, noon) for i in range(20)]
+    batch = spark.createDataFrame(ticks + ticks[:5], TICKS_SCHEMA).withColumn("symbol", F.udf(counted)("symbol"))
+    bars = TickBars(spark, scratch)
+    bars.process_batch(batch, 0)
+    assert read.value == 25
+    assert sorted((r.open, r.close, r.ticks) for r in bars.read().collect()) == [(1.0 + i, 5.0 + i, 5) for i in range(0, 20, 5)]
+
+
 def test_reports_take_a_policy(spark, sf0001):
     def orders(**changes):
         found = queries.rebalance_orders(spark, sf0001, policy=Policy(**changes)).collect()
